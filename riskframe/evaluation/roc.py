@@ -22,7 +22,7 @@ def exact_auc(scores: Scores, sums: Mapping[str, Column] | None = None) -> DataF
     good, bad = F.col("good"), F.col("bad")
     totals = [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in ("good", "bad", "wins", *sums)]
 
-    within = Window.partitionBy(*by, RANGE).orderBy("score")
+    within = Window.partitionBy(RANGE, *by).orderBy("score")
     wins_within = good * (sum_so_far("bad", within) - bad / 2)
     per_range = scores.ranked().rows.withColumns({"wins": wins_within, **sums}).groupBy(*by, RANGE).agg(*totals)
 
@@ -76,8 +76,10 @@ def best_cutoffs(scores: Scores) -> DataFrame:
     return (
         accumulated(scores)
         .where("good_total > 0 AND bad_total > 0")
-        .groupBy(*scores.by)
+        .groupBy(RANGE, *scores.by)
         .agg(F.max(F.struct(gap, "score", "good_so_far", "bad_so_far", "good_total", "bad_total")).alias("best"))
+        .groupBy(*scores.by)
+        .agg(F.max("best").alias("best"))
         .where("best IS NOT NULL")
         .select(
             *scores.by,

@@ -29,9 +29,17 @@ class Scores:
     @classmethod
     def of(cls, scored: DataFrame, score: str, by: Sequence[str] = (), label: str = "label") -> Scores:
         """The rows of a table that have a score and a label of 0 or 1."""
-        usable = scored.where(has_label(label) & ~is_missing(score))
+        return cls._labelled(scored.where(~is_missing(score)), score, by, label)
+
+    @classmethod
+    def of_margins(cls, scored: DataFrame, by: Sequence[str] = (), label: str = "label") -> Scores:
+        """The labelled rows that a model has scored. Testing each ``margin`` for null would compute it twice."""
+        return cls._labelled(scored, "margin", by, label)
+
+    @classmethod
+    def _labelled(cls, scored: DataFrame, score: str, by: Sequence[str], label: str) -> Scores:
         outcomes = [f"double(`{score}`) AS score", f"bigint(`{label}`) AS good", f"bigint(1 - `{label}`) AS bad"]
-        return cls(usable.select(*by, *map(F.expr, outcomes)), tuple(by))
+        return cls(scored.where(has_label(label)).select(*by, *map(F.expr, outcomes)), tuple(by))
 
     def count_by(self, key: Column | str, *aggregates: Column) -> DataFrame:
         """The ``good`` and ``bad`` outcomes per group and key, with any further aggregates."""

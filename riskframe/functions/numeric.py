@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -21,11 +20,6 @@ def is_finite(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND abs(double(`{name}`)) < double('inf')" for name in columns))
 
 
-def is_infinite(column: str) -> Column:
-    """True for positive and negative infinity."""
-    return F.col(column).isin(math.inf, -math.inf)
-
-
 def as_double(column: str) -> Column:
     """The column as a double, under its own name."""
     return F.expr(f"double(`{column}`) AS `{column}`")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -36,12 +37,19 @@ class KeyedSplit:
 
     def is_training(self) -> Column:
         """True for training rows and false for held-out ones."""
-        return self._uniform("split") < self.train_share
+        return self._digest("split") < _hex_bound(self.train_share)
 
     def fold(self) -> Column:
         """The cross-validation fold, from 0, drawn independently of the split."""
-        return F.floor(self._uniform("fold") * self.n_folds).cast("int")
+        drawn = F.conv(F.substring(self._digest("fold"), 1, 8), 16, 10).cast("bigint")
+        return F.shiftright(drawn * self.n_folds, 32).cast("int")
 
-    def _uniform(self, salt: str) -> Column:
-        digest = F.md5(F.concat(F.lit(f"{self.seed}:{salt}:"), F.col(self.key).cast("string")))
-        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2.0**32
+    def _digest(self, salt: str) -> Column:
+        """Hexadecimal text whose first eight digits spell a uniform draw below 2**32."""
+        return F.md5(F.concat(F.lit(f"{self.seed}:{salt}:"), F.col(self.key).cast("string")))
+
+
+def _hex_bound(share: float) -> str:
+    """The text below which this share of all digests sort, so that none has to be parsed."""
+    bound = math.ceil(share * 2**32)
+    return f"{bound:08x}" if bound < 2**32 else "g"

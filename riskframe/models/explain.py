@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.metrics import direction
 from riskframe.models.features import feature_means
 from riskframe.models.model import LogisticModel
+from riskframe.sources.records import from_records
 
 
 def rank_features(models: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +28,12 @@ def rank_features(models: DataFrame, feature_names: Sequence[str], keep: Sequenc
     )
 
 
+def feature_ranking(spark: SparkSession, model: LogisticModel) -> DataFrame:
+    """``rank_features`` for one fitted model."""
+    weights = from_records(spark, [(model.coefficients.weights,)], "weights array<double>")
+    return rank_features(weights, model.features.names)
+
+
 def adverse_reasons(
     scored: DataFrame, model: LogisticModel, population: DataFrame, key: str, n_reasons: int = 3
 ) -> DataFrame:

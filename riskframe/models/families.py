@@ -35,6 +35,8 @@ MAX_ROWS_PER_TASK = 250_000
 MAX_GROUPS_PER_PASS = 5_000
 
 _PART = "_part"
+_BLOCK_SCHEMA = "part bigint, block binary"
+_SUMS_SCHEMA = "model bigint, slot bigint, value double"
 
 
 @dataclass(frozen=True)
@@ -56,24 +58,23 @@ def fit_together(
 ) -> list[list[Coefficients]]:
     """Solve all problems at once, and give each one's coefficients at the start and after every step.
 
-    ``rows`` should be cached and hold only finite doubles. ``part`` numbers the rows for designs
-    that learn from some of them. Only sums of a fixed size are shuffled, never the rows.
+    The columns must hold finite numbers. ``part`` numbers the rows for designs that learn from only
+    some of them. The rows are read once and cached as blocks; only sums of a fixed size are shuffled.
     """
-    needed = dict.fromkeys(name for problem in problems for name in problem.design.columns)
-    rows = rows.select(*needed, label, (F.lit(0) if part is None else part).alias(_PART))
+    names = (*dict.fromkeys(name for problem in problems for name in problem.design.columns), label)
+    numbered = rows.select(*names, (F.lit(0) if part is None else part).alias(_PART))
     searches = [newton.Search(len(problem.design.columns), problem.penalty, problem.max_iter) for problem in problems]
 
-    while running := [index for index, search in enumerate(searches) if not search.done]:
-        trials = defaultdict(dict)
-        for index in running:
-            trials[problems[index].design][index] = searches[index].trial
-        per_task = rows.mapInArrow(
-            partial(newton.sum_partition, dict(trials), label, _PART), "model bigint, slot bigint, value double"
-        )
-        totals = per_task.groupBy("model", "slot").agg(F.sum("value").alias("value")).toArrow()
-        in_order = totals.sort_by([("model", "ascending"), ("slot", "ascending")])["value"].to_numpy()
-        for index, sums in zip(running, in_order.reshape(len(running), -1)):
-            searches[index].advance(sums)
+    with cached(numbered.mapInArrow(partial(newton.pack_partition, names, _PART), _BLOCK_SCHEMA)) as blocks:
+        while running := [index for index, search in enumerate(searches) if not search.done]:
+            trials = defaultdict(dict)
+            for index in running:
+                trials[problems[index].design][index] = searches[index].trial
+            per_task = blocks.mapInArrow(partial(newton.sum_partition, dict(trials), names), _SUMS_SCHEMA)
+            totals = per_task.groupBy("model", "slot").agg(F.sum("value").alias("value")).toArrow()
+            in_order = totals.sort_by([("model", "ascending"), ("slot", "ascending")])["value"].to_numpy()
+            for index, sums in zip(running, in_order.reshape(len(running), -1)):
+                searches[index].advance(sums)
 
     return [
         [Coefficients(problem.design.deviations, *problem.design.uncentre(solution)) for solution in search.path]
@@ -129,9 +130,9 @@ def fit_per_group(
         numbered = [(row[group], part) for part, row in enumerate(groups)]
         parts = from_records(spark, numbered, StructType(key.fields[:]).add(_PART, "integer"))
         problems = [Problem(design_of(row, columns, [part]), penalty) for part, row in enumerate(groups)]
-        # Sorting inside each task gives the batches long runs of one group.
-        with cached(lookup_join(rows, parts, [group]).drop(group).sortWithinPartitions(_PART)) as members:
-            paths = fit_together(members, problems, label, F.col(_PART))
+        # Sorting inside each task makes for few and large blocks.
+        members = lookup_join(rows, parts, [group]).sortWithinPartitions(_PART)
+        paths = fit_together(members, problems, label, F.col(_PART))
         records = [{group: row[group], **vars(path[-1])} for row, path in zip(groups, paths)]
         fitted.append(from_records(spark, records, schema))
     return reduce(DataFrame.union, fitted)

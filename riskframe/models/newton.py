@@ -7,7 +7,7 @@ adds them up. This module is sent to the executors with the tasks and imports no
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -79,25 +79,37 @@ def likelihood_sums(matrix: np.ndarray, labels: np.ndarray, solution: np.ndarray
     return np.concatenate([[len(labels), loss], gradient, curvature.ravel()])
 
 
+def pack_partition(names: Sequence[str], part: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows as binary blocks of one ``part`` each, which later passes read without any per-row work."""
+    for batch in batches:
+        parts = batch[part].to_numpy()
+        order = np.argsort(parts, kind="stable")
+        part_numbers, starts = np.unique(parts[order], return_index=True)
+        columns = np.stack([batch[name].to_numpy()[order] for name in names], dtype=np.float64)
+        blocks = [block.tobytes() for block in np.split(columns, starts, axis=1)[1:]]
+        yield pa.record_batch({"part": pa.array(part_numbers, pa.int64()), "block": pa.array(blocks, pa.binary())})
+
+
 def sum_partition(
-    trials: Mapping[Design, Mapping[int, np.ndarray]], label: str, part: str, batches: Iterable[pa.RecordBatch]
+    trials: Mapping[Design, Mapping[int, np.ndarray]], names: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's ``likelihood_sums`` for every model's trial, as rows of ``model``, ``slot`` and ``value``."""
+    """A task's ``likelihood_sums`` for every model's trial, as rows of ``model``, ``slot`` and ``value``.
+
+    ``names`` are the columns of the packed blocks, the label last.
+    """
     designs_of_part = defaultdict(list)
     for design in trials:
-        for part_no in design.parts:
-            designs_of_part[part_no].append(design)
+        for part in design.parts:
+            designs_of_part[part].append(design)
 
     totals = defaultdict(float)
     for batch in batches:
-        columns = {name: batch[name].to_numpy() for name in batch.schema.names}
-        order = np.argsort(columns[part], kind="stable")
-        for positions in np.split(order, np.flatnonzero(np.diff(columns[part][order])) + 1):
-            values = {name: column[positions] for name, column in columns.items()}
-            for design in designs_of_part[values[part][0]]:
+        for part, block in zip(batch["part"].to_pylist(), batch["block"]):
+            values = dict(zip(names, np.frombuffer(block.as_buffer()).reshape(len(names), -1)))
+            for design in designs_of_part[part]:
                 matrix = design.matrix(values)
                 for model, trial in trials[design].items():
-                    totals[model] += likelihood_sums(matrix, values[label], trial)
+                    totals[model] += likelihood_sums(matrix, values[names[-1]], trial)
     for model, sums in totals.items():
         yield pa.record_batch({"model": np.full(len(sums), model), "slot": np.arange(len(sums)), "value": sums})
 

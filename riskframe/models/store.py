@@ -6,12 +6,17 @@ write commits both, so the codes of one model can never be read with the weights
 
 from __future__ import annotations
 
+import posixpath
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.encoding import Encoder
 from riskframe.models.features import FeatureSet
 from riskframe.models.model import Coefficients, LogisticModel
+from riskframe.models.spark_ml import from_pipeline
+from riskframe.sources.files import Files
 from riskframe.sources.records import from_records
 
 _PARAMETERS_SCHEMA = (
@@ -40,7 +45,9 @@ def save_model(spark: SparkSession, model: LogisticModel, path: str, mode: str =
 
 
 def load_model(spark: SparkSession, path: str) -> LogisticModel:
-    """Read a model that ``save_model`` wrote."""
+    """Read a model that ``save_model`` wrote, or a saved Spark ML pipeline that ``from_pipeline`` accepts."""
+    if Files(spark, path).exists(posixpath.join(path, "stages")):
+        return from_pipeline(PipelineModel.load(path))
     table = spark.read.schema(f"{_PARAMETERS_SCHEMA}, {_CODES_SCHEMA}").parquet(path)
     found = table.where("intercept IS NOT NULL").take(2)
     if len(found) != 1:

@@ -123,7 +123,7 @@ def _mean_aucs(rows: DataFrame, features: FeatureSet, fits: Sequence[tuple[Coeff
         .withColumn(PARAMETERS, F.explode(own_fits))
         .select(F.col(f"{PARAMETERS}.fit"), _FOLD, features.label, margin(features.names).alias("margin"))
     )
-    measured = exact_auc(Scores.of(scored, "margin", ["fit", _FOLD], features.label)).collect()
+    measured = exact_auc(Scores.of_margins(scored, ["fit", _FOLD], features.label)).collect()
     results = {(row.fit, row[_FOLD]): row for row in measured}
     for fold in folds:
         require_both_labels(results.get((0, fold)), f"fold {fold}")

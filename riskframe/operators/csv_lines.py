@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from riskframe.functions.csv_text import field_text, parse_text, split_fields
 from riskframe.operators.reshape import with_empty_bins
 
-# Each type holds every value of the one before it; text that fits none is a string.
-_WIDENING_TYPES = (IntegerType(), LongType(), DoubleType())
+# Each of these types accepts every text that the one before it accepts.
+_WIDENING_TYPES = ["int", "bigint", "double", "string"]
 
 
 def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -47,19 +47,20 @@ def infer_types(lines: DataFrame, text: Column, names: Sequence[str], by: Sequen
         lines.select(*by, split_fields(text).alias("fields"))
         .select(*by, F.posexplode(fields).alias("bin", "field"))
         .select(*by, "bin", field_text(F.col("field")).alias("value"))
+        .withColumn("whole", parse_text(F.col("value"), LongType()))
     )
-    value = F.col("value")
-    width = F.when(value.isNull(), None)
-    for index, data_type in enumerate(_WIDENING_TYPES):
-        width = width.when(parse_text(value, data_type).isNotNull(), index)
-    widest = values.groupBy(*by, "bin").agg(
-        F.count(value).alias("n_values"), F.max(width.otherwise(len(_WIDENING_TYPES))).alias("width")
+    narrowest_fit = (
+        F.when(F.col("whole").between(-(2**31), 2**31 - 1), _WIDENING_TYPES.index("int"))
+        .when(F.isnotnull("whole"), _WIDENING_TYPES.index("bigint"))
+        .when(parse_text(F.col("value"), DoubleType()).isNotNull(), _WIDENING_TYPES.index("double"))
+        .when(F.isnotnull("value"), _WIDENING_TYPES.index("string"))
     )
-    numeric_type = F.get(F.lit([data_type.simpleString() for data_type in _WIDENING_TYPES]), "width")
+    widest = values.groupBy(*by, "bin").agg(F.count("value").alias("n_values"), F.max(narrowest_fit).alias("type_no"))
+    inferred = F.when(F.col("n_values") > 0, F.get(F.lit(_WIDENING_TYPES), "type_no")).otherwise("string")
     return with_empty_bins(widest, by, len(names)).select(
         *by,
         (F.col("bin") + 1).alias("column_no"),
         F.get(F.lit(list(names)), "bin").alias("column_name"),
         "n_values",
-        F.coalesce(F.when(F.col("n_values") > 0, numeric_type), F.lit("string")).alias("inferred_type"),
+        inferred.alias("inferred_type"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import is_finite
 from riskframe.operators.lookup import lookup_join, settle
-from riskframe.operators.profiling import long_values
+from riskframe.operators.profiling import long_values, value_counts
 from riskframe.operators.quantiles import quantile_cuts
 from riskframe.operators.reshape import with_empty_bins
 
@@ -22,7 +22,8 @@ def population_stability(
     Bins are the exact quantiles of the base's finite values, and a value on a cut falls in the
     lower bin. Half a row is added to every bin, so that an empty one keeps the index finite.
     """
-    cuts = quantile_cuts(long_values(base, columns).where(is_finite("value")), "value", n_bins, ["column_name"])
+    base_counts = value_counts(base, columns).where(is_finite("value"))
+    cuts = quantile_cuts(base_counts, "value", n_bins, ["column_name"], "count")
     bins = settle(
         cuts.groupBy("column_name", "n_values").agg(
             F.expr("sort_array(collect_list(value)) AS cuts"),

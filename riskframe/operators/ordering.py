@@ -83,7 +83,7 @@ def running_totals(rows: DataFrame, value: str, counts: Sequence[str], by: Seque
         *(F.max_by(count, value).alias(f"{count}_first") for count in counts),
     )
     across = Window.partitionBy(*by).orderBy(F.desc(RANGE))
-    within = Window.partitionBy(*by, RANGE).orderBy(F.desc_nulls_first(value))
+    within = Window.partitionBy(RANGE, *by).orderBy(F.desc_nulls_first(value))
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     carried, totals = [], {}

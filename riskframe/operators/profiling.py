@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import as_double, finite_value, is_missing
 from riskframe.operators.labelling import has_label
+from riskframe.operators.lookup import lookup_join
 from riskframe.operators.quantiles import exact_medians
 from riskframe.operators.reshape import as_rows
 from riskframe.sources.records import from_records
+from riskframe.workspace import materialize
 
 _STATISTICS = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
 
@@ -75,28 +77,45 @@ def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return rows.select(*keep, *map(as_double, columns)).unpivot(list(keep), list(columns), "column_name", "value")
 
 
+def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of every ``value`` of each numeric column, stored for further passes.
+
+    Attributes such as ages and amounts repeat a lot, so this table is far smaller than the rows.
+    """
+    return materialize(long_values(rows, columns, by).groupBy(*by, "column_name", "value").count())
+
+
 def describe_by_class(rows: DataFrame, columns: Sequence[str], label: str = "label") -> DataFrame:
     """Per class and column, the missing count and the statistics of the finite values, with exact medians.
 
-    Both classes are listed even if one has no rows.
+    Both classes are listed even if one has no rows. The rows are read once.
     """
     groups = [label, "column_name"]
-    values = long_values(rows.where(has_label(label)), columns, [label]).withColumn("finite", finite_value("value"))
-    moments = values.groupBy(*groups).agg(
-        F.count_if(is_missing("value")).alias("n_missing"),
-        F.count("finite").alias("n_finite"),
-        F.avg("finite").alias("mean"),
-        F.stddev_samp("finite").alias("stddev"),
-        F.min("finite").alias("min_value"),
-        F.max("finite").alias("max_value"),
+    counts = value_counts(rows.where(has_label(label)), columns, [label]).withColumn("finite", finite_value("value"))
+    # Measured from the median, which is within one deviation of the mean, the squares cannot cancel.
+    described = (
+        lookup_join(counts, exact_medians(counts, "finite", groups, "count"), groups, "left")
+        .groupBy(*groups, "median")
+        .agg(
+            F.sum(F.when(is_missing("value"), F.col("count"))).alias("n_missing"),
+            F.sum(F.when(F.isnotnull("finite"), F.col("count"))).alias("n"),
+            F.expr("sum(count * (finite - median)) AS offsets"),
+            F.expr("sum(count * (finite - median) * (finite - median)) AS squares"),
+            F.min("finite").alias("min_value"),
+            F.max("finite").alias("max_value"),
+        )
     )
     every_group = [(outcome, name) for outcome in (0, 1) for name in columns]
-    return (
-        from_records(rows.sparkSession, every_group, f"`{label}` int, column_name string")
-        .join(moments, groups, "left")
-        .join(exact_medians(values, "finite", groups), groups, "left")
-        .fillna(0, ["n_missing", "n_finite"])
-        .select(*groups, "n_missing", "n_finite", "mean", "stddev", "min_value", "median", "max_value")
+    listed = from_records(rows.sparkSession, every_group, f"`{label}` int, column_name string")
+    return listed.join(described, groups, "left").select(
+        *groups,
+        F.expr("coalesce(n_missing, 0) AS n_missing"),
+        F.expr("coalesce(n, 0) AS n_finite"),
+        F.expr("median + offsets / n AS mean"),
+        F.expr("sqrt(try_divide(squares - offsets * offsets / n, n - 1)) AS stddev"),
+        "min_value",
+        "median",
+        "max_value",
     )
 
 

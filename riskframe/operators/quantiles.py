@@ -2,6 +2,7 @@
 
 Spark's ``median`` gathers every distinct value of a group in one task. Instead, rows are counted
 per value range, which tells in which range a wanted rank lies, and only those ranges are ordered.
+That takes three narrow passes and shuffles next to nothing.
 """
 
 from __future__ import annotations
@@ -16,16 +17,17 @@ from riskframe.operators.ordering import RANGE, ValueRanges, sum_of_all, sum_so_
 
 
 def values_at_ranks(
-    rows: DataFrame, value: str, ranks: Column, by: Sequence[str] = (), ranges: ValueRanges | None = None
+    rows: DataFrame, value: str, ranks: Column, by: Sequence[str] = (), frequency: str | None = None
 ) -> DataFrame:
     """Each group's non-null values at the given ascending ranks, which count from 1.
 
-    ``ranks`` is an array computed from ``n_values``, the size of the group. The result has the
-    groups, ``rank_no`` (the position in that array), the value, ``n_values`` and ``n_at_or_below``.
+    ``ranks`` is an array computed from ``n_values``, the size of the group. ``frequency`` names the
+    count column of rows that are already tallied. The result has the groups, the value, ``n_values``
+    and ``n_at_or_below``, with one row per rank.
     """
-    values = rows.select(*by, value).where(F.isnotnull(value))
-    ranged = (ranges or ValueRanges.balanced(values, value, by)).assign(values, value)
-    n_below, n_at_or_below = F.col("n_at_or_below") - F.col("count"), F.col("n_at_or_below")
+    values = rows.where(F.isnotnull(value)).select(*by, value, (F.col(frequency) if frequency else F.lit(1)).alias("n"))
+    ranged = ValueRanges.balanced(values, value, by).assign(values, value)
+    n_below, n_at_or_below = F.col("n_at_or_below") - F.col("n"), F.col("n_at_or_below")
 
     def holds(rank: Column) -> Column:
         return (n_below < rank) & (rank <= n_at_or_below)
@@ -33,36 +35,38 @@ def values_at_ranks(
     across = Window.partitionBy(*by).orderBy(RANGE)
     wanted_ranges = (
         ranged.groupBy(*by, RANGE)
-        .count()
-        .withColumns({"n_at_or_below": sum_so_far("count", across), "n_values": sum_of_all("count", across)})
+        .agg(F.sum("n").alias("n"))
+        .withColumns({"n_at_or_below": sum_so_far("n", across), "n_values": sum_of_all("n", across)})
         .where(F.exists(ranks, holds))
         .select(*by, RANGE, "n_values", n_below.alias("n_below_range"))
     )
-    within = Window.partitionBy(*by, RANGE).orderBy(value)
+    within = Window.partitionBy(RANGE, *by).orderBy(value)
     return (
         lookup_join(ranged, wanted_ranges, [*by, RANGE])
         .groupBy(*wanted_ranges.columns, value)
-        .count()
-        .withColumn("n_at_or_below", F.col("n_below_range") + sum_so_far("count", within))
-        .select("*", F.posexplode(ranks).alias("rank_no", "rank"))
+        .agg(F.sum("n").alias("n"))
+        .withColumn("n_at_or_below", F.col("n_below_range") + sum_so_far("n", within))
+        .withColumn("rank", F.explode(ranks))
         .where(holds(F.col("rank")))
-        .select(*by, "rank_no", value, "n_values", "n_at_or_below")
+        .select(*by, value, "n_values", "n_at_or_below")
     )
 
 
-def exact_medians(rows: DataFrame, value: str, by: Sequence[str] = (), ranges: ValueRanges | None = None) -> DataFrame:
+def exact_medians(rows: DataFrame, value: str, by: Sequence[str] = (), frequency: str | None = None) -> DataFrame:
     """The ``median`` of each group's non-null values; with an even count, the mean of the middle two."""
     middle_ranks = F.expr("array((n_values + 1) div 2, n_values div 2 + 1)")
-    middle = values_at_ranks(rows, value, middle_ranks, by, ranges)
+    middle = values_at_ranks(rows, value, middle_ranks, by, frequency)
     return middle.groupBy(*by).agg(F.sum(F.col(value) / 2).alias("median"))
 
 
-def exact_median(rows: DataFrame, value: str, ranges: ValueRanges | None = None) -> float | None:
+def exact_median(rows: DataFrame, value: str) -> float | None:
     """The median of a whole column, or None if it has no values."""
-    return exact_medians(rows, value, ranges=ranges).first()["median"]
+    return exact_medians(rows, value).first()["median"]
 
 
-def quantile_cuts(rows: DataFrame, value: str, n_bins: int, by: Sequence[str] = ()) -> DataFrame:
+def quantile_cuts(
+    rows: DataFrame, value: str, n_bins: int, by: Sequence[str] = (), frequency: str | None = None
+) -> DataFrame:
     """The values at ranks ``ceil(k * n / n_bins)``, which cut each group into bins of equal size."""
-    ranks = F.expr(f"transform(sequence(1, {n_bins - 1}), k -> (k * n_values + {n_bins - 1}) div {n_bins})")
-    return values_at_ranks(rows, value, ranks, by)
+    ranks = F.array(*(F.expr(f"({k} * n_values + {n_bins - 1}) div {n_bins}") for k in range(1, n_bins)))
+    return values_at_ranks(rows, value, ranks, by, frequency)

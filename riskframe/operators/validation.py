@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import is_infinite, is_missing
+from riskframe.functions.numeric import is_finite, is_missing
 
 # Checked rows are stored partitioned by this column. One pass and one commit then write both the
 # accepted rows and the quarantine, and the two can never stem from different runs.
@@ -21,6 +21,11 @@ def with_route(rows: DataFrame, is_accepted: Column) -> DataFrame:
     return rows.withColumn(ROUTE, F.when(is_accepted, ACCEPTED).otherwise(QUARANTINE))
 
 
+def on_route(rows: DataFrame, route: str) -> DataFrame:
+    """The rows of one route. Of a stored table, only that partition is read."""
+    return rows.where(F.col(ROUTE) == route).drop(ROUTE)
+
+
 def find_problems(limits: Mapping[str, tuple[float, float]], levels: Mapping[str, Sequence[str]]) -> Column:
     """A row's problems, as an array of ``column_name``, ``problem`` and ``blocks_scoring``.
 
@@ -29,11 +34,12 @@ def find_problems(limits: Mapping[str, tuple[float, float]], levels: Mapping[str
     """
 
     def problem(column: str, name: str, blocks_scoring: bool = False) -> Column:
-        return F.named_struct(*map(F.lit, ("column_name", column, "problem", name, "blocks_scoring", blocks_scoring)))
+        fields = ("column_name", column, "problem", name, "blocks_scoring", blocks_scoring)
+        return F.array(F.named_struct(*map(F.lit, fields)))
 
     checks = [
         F.when(is_missing(name), problem(name, "missing", blocks_scoring=True))
-        .when(is_infinite(name), problem(name, "infinite", blocks_scoring=True))
+        .when(~is_finite(name), problem(name, "infinite", blocks_scoring=True))
         .when(~F.col(name).between(lowest, highest), problem(name, "out_of_range"))
         for name, (lowest, highest) in limits.items()
     ]
@@ -41,4 +47,4 @@ def find_problems(limits: Mapping[str, tuple[float, float]], levels: Mapping[str
         F.when(F.isnull(name), problem(name, "missing")).when(~F.col(name).isin(list(known)), problem(name, "unseen"))
         for name, known in levels.items()
     ]
-    return F.array_compact(F.array(*checks))
+    return F.concat(*(check.otherwise(F.array()) for check in checks))

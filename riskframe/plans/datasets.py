@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.concurrency import side_by_side
 from riskframe.functions.numeric import round_half_even
 from riskframe.lending import AGE_BANDS, FEATURES, SCORECARD
 from riskframe.operators.labelling import label_by_approx_median, label_by_median
@@ -63,10 +64,12 @@ def label_profiles(profiles: DataFrame) -> DataFrame:
 
 def publish_dataset(labelled: DataFrame, output: OutputFolder) -> DataFrame:
     """Write labelled profiles as CSV and read them back. The score stays out: it would give the label away."""
-    counts = Observation()
-    dataset = labelled.select("profile_id", *FEATURES.inputs, "label").observe(counts, *class_totals())
-    stored = output.write_csv("dataset", dataset)
-    report("labelled dataset", **counts.get)
+    stored, counts = side_by_side(
+        labelled.sparkSession,
+        lambda: output.write_csv("dataset", labelled.select("profile_id", *FEATURES.inputs, "label")),
+        lambda: labelled.agg(*class_totals()).first(),
+    )
+    report("labelled dataset", **counts.asDict())
     return stored
 
 

@@ -5,15 +5,16 @@ All of these jobs learn from the training side of ``lending.SPLIT`` only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.evaluation.quality import decision_quality
+from riskframe.evaluation.quality import decision_quality, summary_lines
 from riskframe.evaluation.roc import exact_auc
 from riskframe.evaluation.scores import Scores
 from riskframe.functions.metrics import direction, weighted_metrics
 from riskframe.functions.numeric import sigmoid
 from riskframe.lending import CANDIDATES, FEATURES, SPLIT, split_labelled
+from riskframe.models.explain import feature_ranking
 from riskframe.models.model import LogisticModel
 from riskframe.models.store import save_model
 from riskframe.models.training import train
@@ -55,6 +56,20 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.select(F.col("n_rows").alias("n_test"), "auc", "grade", *CLASS_METRICS)
 
 
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the model and give its held-out row count and five metrics as report lines with display text."""
+    training, holdout = split_labelled(read_table(spark, data_dir, "applicants"))
+    return summary_lines(holdout_quality(train(training, FEATURES).model, holdout))
+
+
+def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the model, rank its features, and mark the strongest one for and the strongest against a good outcome."""
+    training, _ = split_labelled(read_table(spark, data_dir, "applicants"))
+    leads = F.row_number().over(Window.partitionBy("direction").orderBy("importance_rank")) == 1
+    ranking = feature_ranking(spark, train(training, FEATURES).model)
+    return ranking.withColumn("is_strongest", leads & (F.col("coefficient") != 0))
+
+
 def tune_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate the tuning grid by AUC, refit the winner and measure it on held-out rows.
 
@@ -72,7 +87,7 @@ def tune_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def holdout_quality(model: LogisticModel, holdout: DataFrame) -> DataFrame:
     """One computed row of ``decision_quality`` and the weighted metrics. Reports the confusion counts."""
-    margins = Scores.of(model.score(holdout), "margin")
+    margins = Scores.of_margins(model.score(holdout))
     quality = settle(decision_quality(margins, sigmoid("score") > model.threshold))
     row = quality.first()
     for label, prediction, n_rows in ((0, 0, row.tn), (0, 1, row.fp), (1, 0, row.fn), (1, 1, row.tp)):
@@ -83,6 +98,6 @@ def holdout_quality(model: LogisticModel, holdout: DataFrame) -> DataFrame:
 def tune_and_confirm(training: DataFrame, holdout: DataFrame) -> tuple[Tuning, float | None]:
     """Choose a candidate on the training rows, and only then measure its AUC on the held-out ones."""
     tuning = cross_validate(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds)
-    holdout_auc = exact_auc(Scores.of(tuning.model.score(holdout), "margin")).first().auc
+    holdout_auc = exact_auc(Scores.of_margins(tuning.model.score(holdout))).first().auc
     report("tuning", **CANDIDATES[tuning.best]._asdict(), mean_auc=max(tuning.mean_aucs), holdout_auc=holdout_auc)
     return tuning, holdout_auc

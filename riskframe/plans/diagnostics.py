@@ -18,7 +18,6 @@ from riskframe.models.families import fit_penalties, fit_without_each
 from riskframe.models.model import PARAMETERS, LogisticModel, margin
 from riskframe.models.training import train, training_set
 from riskframe.operators.labelling import has_label
-from riskframe.operators.ordering import ValueRanges
 from riskframe.operators.quantiles import exact_median
 from riskframe.sources.records import from_records
 from riskframe.sources.tables import read_table
@@ -63,7 +62,7 @@ def drop_one_feature(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn(PARAMETERS, F.explode(F.array(*fits)))
         .select(f"{PARAMETERS}.dropped", "label", margin(FEATURES.names).alias("margin"))
     )
-    measured = margin_quality(Scores.of(scored, "margin", ["dropped"]))
+    measured = margin_quality(Scores.of_margins(scored, ["dropped"]))
     every_fit = from_records(spark, zip((*FEATURES.names, "none")), "dropped string")
     return every_fit.join(measured, "dropped", "left").select("dropped", "auc", "log_loss")
 
@@ -75,16 +74,15 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, n_months: int = 6
     is_older = F.col("applied_on") < F.date_from_unix_date(F.lit(first_held_out))
 
     scored = train(dated.where(is_older), FEATURES).model.score(dated.where(~is_older))
-    monthly = Scores.of(scored.withColumn("month_start", month_start("applied_on")), "margin", ["month_start"])
+    monthly = Scores.of_margins(scored.withColumn("month_start", month_start("applied_on")), ["month_start"])
     return margin_quality(monthly).selectExpr("month_start", "n_rows", "n_good / n_rows AS good_rate", "mean_prob", "auc")
 
 
 def scorecard_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the fixed scorecard and its median rule against observed outcomes: the baseline to beat."""
     scores = Scores.of(read_table(spark, data_dir, "applicants").withColumn("score", SCORECARD.score()), "score")
-    ranges = ValueRanges.balanced(scores.rows, "score")
-    median = F.lit(exact_median(scores.rows, "score", ranges)).cast("double")
-    quality = decision_quality(scores.ranked(ranges), F.col("score") > median)
+    median = F.lit(exact_median(scores.rows, "score")).cast("double")
+    quality = decision_quality(scores, F.col("score") > median)
     return quality.select("n_rows", median.alias("median_score"), accuracy().alias("accuracy"), "auc")
 
 

@@ -49,7 +49,7 @@ def models_per_branch(spark: SparkSession, data_dir: str, output_dir: str | None
     left_out = output.write_table("branches_without_model", sizes.fillna(0).where(~has_enough))
     report("branch models", branches_without_model=left_out.count())
 
-    quality = margin_quality(Scores.of(_with_margins(encoded, models, branch, FEATURES.names), "margin", [branch]))
+    quality = margin_quality(Scores.of_margins(_with_margins(encoded, models, branch, FEATURES.names), [branch]))
     return quality.select(branch, "n_good", "n_bad", "log_loss", "auc")
 
 

@@ -20,11 +20,11 @@ from riskframe.models.training import train
 from riskframe.models.tuning import cross_validate
 from riskframe.reporting import report
 from riskframe.sources.batch_log import BatchLog
-from riskframe.sources.files import matching_paths
+from riskframe.sources.files import Files
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.records import from_records
 from riskframe.sources.tables import read_table, table_path
-from riskframe.workspace import cached, materialize
+from riskframe.workspace import materialize
 
 _CONTEST_SCHEMA = (
     "role string, model_id bigint, penalty double, cv_auc double, n_good bigint, n_bad bigint, "
@@ -37,11 +37,11 @@ def retrain_on_outcomes(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The model is saved as the next numbered version under ``retrained_models``; earlier ones stay.
     """
-    with cached(labelled_applications(spark, data_dir).select(*FEATURES.inputs, "label")) as loans:
-        fit = train(loans, FEATURES)
+    fit = train(materialize(labelled_applications(spark, data_dir).select(*FEATURES.inputs, "label")), FEATURES)
     versions = BatchLog(spark, OutputFolder(spark, output_dir).path("retrained_models"))
-    saved = versions.commit(versions.next_number(), partial(save_model, spark, fit.model))
-    report("retrained model", version=saved.number, path=saved.path)
+    version = versions.next_number()
+    versions.commit(version, partial(save_model, spark, fit.model))
+    report("retrained model", version=version, path=versions.path(version))
     terms = [(*term, fit.n_rows) for term in fit.model.terms()]
     return from_records(spark, terms, "term string, coefficient double, n_train bigint")
 
@@ -91,7 +91,7 @@ def promote_better_model(
 
 
 def _live_release(spark: SparkSession, data_dir: str, published_dir: str) -> Release:
-    has_published = matching_paths(spark, f"{table_path(published_dir, 'saved_models')}/*.parquet")
+    has_published = Files(spark, published_dir).matching(f"{table_path(published_dir, 'saved_models')}/*.parquet")
     folders = [data_dir, published_dir] if has_published else [data_dir]
     return max((model_registry(spark, folder).newest() for folder in folders), key=lambda release: release.model_id)
 
@@ -111,5 +111,5 @@ def _challenger_rows(spark: SparkSession, data_dir: str, older_loans: DataFrame)
 
 
 def _quality(model: LogisticModel, loans: DataFrame) -> Row:
-    quality = decision_quality(Scores.of(model.score(loans), "margin"), sigmoid("score") > model.threshold)
+    quality = decision_quality(Scores.of_margins(model.score(loans)), sigmoid("score") > model.threshold)
     return quality.select("n_good", "n_bad", "auc", accuracy(), approval_rate()).first()

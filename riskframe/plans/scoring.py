@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.evaluation.quality import decision_quality
@@ -21,6 +21,7 @@ from riskframe.models.explain import adverse_reasons, rank_features
 from riskframe.models.model import LogisticModel
 from riskframe.models.store import load_model, save_model
 from riskframe.models.training import train
+from riskframe.operators.validation import ACCEPTED, QUARANTINE, ROUTE, on_route, with_route
 from riskframe.operators.versions import newest
 from riskframe.reporting import report
 from riskframe.sources.outputs import OutputFolder
@@ -31,7 +32,8 @@ from riskframe.workspace import materialize
 def deploy_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the model, save it, reload it and score the current applications with the reloaded copy.
 
-    Writes ``model`` and ``application_scores``, and returns the scores.
+    Writes ``model`` and ``application_scores``, where ``route=quarantine`` lists the applications that
+    cannot be scored. Returns the scores of the others.
     """
     training, _ = split_labelled(read_table(spark, data_dir, "applicants"))
     applications = read_table(spark, data_dir, "applications")
@@ -72,7 +74,7 @@ def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = model_registry(spark, data_dir)
     loans = labelled_applications(spark, data_dir).where(FEATURES.is_scorable())
     scored = registry.score_with_each(materialize(loans.select(*FEATURES.inputs, "label")))
-    margins = Scores.of(scored, "margin", ["model_id", "threshold"])
+    margins = Scores.of_margins(scored, ["model_id", "threshold"])
     quality = decision_quality(margins, sigmoid("score") > F.col("threshold"))
     return registry.table.join(quality, "model_id", "left").select(
         "model_id",
@@ -91,8 +93,6 @@ def deploy(model: LogisticModel, applications: DataFrame, output: OutputFolder)
     scored = load_model(spark, output.path("model")).score_all(applications)
     current = newest(scored.select(*REVISION_KEY, "prob_good", "prediction"), ["application_id"], ["revision"])
 
-    counts = Observation()
-    counted = current.observe(counts, F.count_if(F.isnull("prob_good")).alias("dropped"))
-    stored = output.write_table("application_scores", counted.where(F.isnotnull("prob_good")))
-    report("scored applications", **counts.get)
-    return stored
+    stored = output.write_table("application_scores", with_route(current, F.isnotnull("prob_good")), ROUTE)
+    report("scored applications", dropped=on_route(stored, QUARANTINE).count())
+    return on_route(stored, ACCEPTED)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.concurrency import side_by_side
 from riskframe.evaluation.scores import Scores
 from riskframe.lending import FEATURES, split_labelled
-from riskframe.models.explain import rank_features
+from riskframe.models.explain import feature_ranking
+from riskframe.models.model import LogisticModel
+from riskframe.models.store import save_model
 from riskframe.models.training import train
 from riskframe.plans.datasets import label_profiles, publish_dataset
 from riskframe.plans.development import CLASS_METRICS, holdout_quality, tune_and_confirm
@@ -16,8 +20,8 @@ from riskframe.plans.profiles import profile_table
 from riskframe.plans.scorer_reports import publish_report
 from riskframe.plans.scoring import deploy
 from riskframe.reporting import report
+from riskframe.sources.csv_files import read_csv
 from riskframe.sources.outputs import OutputFolder
-from riskframe.sources.records import from_records
 from riskframe.sources.tables import read_table
 from riskframe.workspace import materialize
 
@@ -30,16 +34,34 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     The model with the default penalty is the one that is saved and reported on. The returned row
     holds its held-out quality, and the AUC that tuning would reach.
     """
-    output = OutputFolder(spark, output_dir)
+    output, applications = OutputFolder(spark, output_dir), read_table(spark, data_dir, "applications")
     dataset = publish_dataset(label_profiles(read_table(spark, data_dir, "credit_profiles")), output)
-    # The CSV is parsed once, and every later pass reads columns.
-    applicants = materialize(dataset.withColumnRenamed("profile_id", "applicant_id"))
-    training, holdout = split_labelled(applicants)
+    applicants = dataset.withColumnRenamed("profile_id", "applicant_id")
+    return _develop(applicants, output, release=lambda model: deploy(model, applications, output))
+
 
+def run_on_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Profile, train, evaluate, tune, save and report, starting from a labelled CSV file or folder.
+
+    The CSV needs a header, the eight attributes and ``label``; types are inferred. Without an
+    ``applicant_id`` column, a hash of the attributes stands in for it, so a person who was entered
+    twice cannot land on both sides of the split. Outputs and result are those of ``end_to_end_run``,
+    less ``dataset`` and ``application_scores``.
+    """
+    output, applicants = OutputFolder(spark, output_dir), read_csv(spark, csv_path)
+    if "applicant_id" not in applicants.columns:
+        applicants = applicants.withColumn("applicant_id", F.xxhash64(*FEATURES.inputs))
+    return _develop(applicants, output, release=lambda model: save_model(spark, model, output.path("model"), "overwrite"))
+
+
+def _develop(dataset: DataFrame, output: OutputFolder, release: Callable[[LogisticModel], object]) -> DataFrame:
+    # The CSV is parsed once, and every later pass reads only the columns that it needs.
+    applicants = materialize(dataset)
+    training, holdout = split_labelled(applicants)
     n_records, quality, (tuning, tuned_auc) = side_by_side(
-        spark,
+        applicants.sparkSession,
         lambda: _publish_profile(applicants, output),
-        lambda: _release(training, holdout, read_table(spark, data_dir, "applications"), output),
+        lambda: _publish_model(train(training, FEATURES).model, holdout, output, release),
         lambda: tune_and_confirm(training, holdout),
     )
     return quality.select(
@@ -60,15 +82,16 @@ def _publish_profile(applicants: DataFrame, output: OutputFolder) -> int:
     return int(figures.get("label.count_0", 0) + figures.get("label.count_1", 0))
 
 
-def _release(training: DataFrame, holdout: DataFrame, applications: DataFrame, output: OutputFolder) -> DataFrame:
-    """Train, deploy and report on the model, and return its held-out quality."""
-    spark, model = training.sparkSession, train(training, FEATURES).model
-    weights = from_records(spark, [(model.coefficients.weights,)], "weights array<double>")
+def _publish_model(
+    model: LogisticModel, holdout: DataFrame, output: OutputFolder, release: Callable[[LogisticModel], object]
+) -> DataFrame:
+    """Release the model, write its reports and return its held-out quality."""
+    spark = holdout.sparkSession
     quality, *_ = side_by_side(
         spark,
         lambda: holdout_quality(model, holdout),
-        lambda: deploy(model, applications, output),
+        lambda: release(model),
         lambda: publish_report(Scores.of(model.score(holdout), "prob_good"), output),
-        lambda: output.write_table("feature_ranking", rank_features(weights, FEATURES.names)),
+        lambda: output.write_table("feature_ranking", feature_ranking(spark, model)),
     )
     return quality

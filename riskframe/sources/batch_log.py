@@ -5,67 +5,68 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.sources.files import create_marker, matching_paths
+from riskframe.sources.files import Files
 from riskframe.sources.records import from_records
 
 BATCH = "batch"
 
-_MARKER = "_COMMITTED"
-
-
-class Commit(NamedTuple):
-    """A finished batch: its number, the tag that its writer gave it, and its folder."""
-
-    number: int
-    tag: str
-    path: str
+_TAG = "_tag-"
 
 
 class BatchLog:
-    """Batches under ``<root>/batch=<number>/attempt=<tag>_<id>``, for one writer at a time.
+    """An ordinary Parquet table partitioned by ``batch``, for one writer at a time.
 
-    Every attempt gets a new folder and ends by creating a marker file. Readers take one marked
-    attempt per number, so a stop leaves nothing half-applied and a replay adds nothing twice. No
-    file is ever changed or removed, which also suits object stores.
+    A batch is written to a hidden folder and then renamed, so a stop leaves nothing half-applied.
+    No finished file is ever changed or removed. Like Spark's own streaming checkpoints, this needs
+    a file system whose renames are atomic.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
+        self._files = Files(spark, root)
+
+    def path(self, number: int | str) -> str:
+        """The folder of a batch."""
+        return posixpath.join(self._root, f"{BATCH}={number}")
 
-    def commits(self) -> list[Commit]:
-        """The finished batches, in order."""
-        found = {}
-        markers = matching_paths(self._spark, posixpath.join(self._root, f"{BATCH}=*", "attempt=*", _MARKER))
-        for path in map(posixpath.dirname, markers):
-            batch, attempt = (name.partition("=")[2] for name in path.split("/")[-2:])
-            found.setdefault(int(batch), Commit(int(batch), attempt.rpartition("_")[0], path))
-        return sorted(found.values())
+    def numbers(self) -> list[int]:
+        """The numbers of the finished batches, in order."""
+        return sorted(int(path.rpartition("=")[2]) for path in self._files.matching(self.path("*")))
 
     def next_number(self) -> int:
         """The number after that of the last finished batch."""
-        return max((commit.number for commit in self.commits()), default=-1) + 1
+        return max(self.numbers(), default=-1) + 1
 
-    def commit(self, number: int, write: Callable[[str], None], tag: str = "") -> Commit:
-        """Have ``write`` fill a new folder, then make that folder the batch."""
-        path = posixpath.join(self._root, f"{BATCH}={number}", f"attempt={tag}_{uuid.uuid4().hex}")
-        write(path)
-        create_marker(self._spark, posixpath.join(path, _MARKER))
-        return Commit(number, tag, path)
-
-    def append(self, number: int, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> Commit:
-        """Commit rows as Parquet."""
-        return self.commit(number, rows.write.partitionBy(*partition_by).parquet, tag)
+    def tags(self) -> set[str]:
+        """The tags that finished batches were given."""
+        markers = self._files.matching(posixpath.join(self.path("*"), f"{_TAG}*"))
+        return {posixpath.basename(path).removeprefix(_TAG) for path in markers}
 
-    def read(self, schema: StructType, commits: Iterable[Commit] | None = None) -> DataFrame:
+    def commit(self, number: int, write: Callable[[str], None], tag: str | None = None) -> None:
+        """Have ``write`` fill a new folder, then make that folder the batch."""
+        draft = posixpath.join(self._root, f"_draft-{uuid.uuid4().hex}")
+        write(draft)
+        if tag:
+            self._files.touch(posixpath.join(draft, _TAG + tag))
+        self._files.rename(draft, self.path(number))
+
+    def append(self, rows: DataFrame, number: int, tag: str | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Commit rows as a batch. If that batch is already there, the rows are a replay and are not stored."""
+        if self._files.exists(self.path(number)):
+            # A replayed micro-batch must still be computed, or its stream's state is not rebuilt.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.commit(number, rows.write.partitionBy(*partition_by).parquet, tag)
+
+    def read(self, schema: StructType, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with the batch number in ``BATCH``."""
-        schema = StructType(schema.toNullable().fields).add(BATCH, "long")
-        paths = [commit.path for commit in (self.commits() if commits is None else commits)]
+        schema = schema.toNullable().add(BATCH, "long")
+        paths = [self.path(number) for number in (self.numbers() if numbers is None else numbers)]
         if not paths:
             return from_records(self._spark, [], schema)
         return self._spark.read.schema(schema).option("basePath", self._root).parquet(*paths).select(*schema.names)

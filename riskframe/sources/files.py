@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing files and folders that match a glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+class Files:
+    """The file system that holds a location."""
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file."""
-    file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    def matching(self, pattern: str) -> list[str]:
+        """The existing files and folders that match a glob pattern."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
 
+    def exists(self, location: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(location))
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+    def touch(self, location: str) -> None:
+        """Create an empty file."""
+        self._system.create(self._path(location), False).close()
+
+    def remove(self, location: str) -> None:
+        """Remove a folder and its contents."""
+        self._system.delete(self._path(location), True)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a folder a name that is still free."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}")

@@ -35,16 +35,16 @@ class MaintainedTable(ABC):
         """The current rows."""
         return self._fold(self._stored()).select(*self._schema.names)
 
-    def apply(self, changes: DataFrame, number: int, tag: str = "") -> None:
+    def apply(self, changes: DataFrame, number: int, tag: str | None = None) -> None:
         """Commit the changes of one batch, with one row per key. Applying a number again changes nothing."""
-        self._changes.append(number, changes.select(*self._schema.names), tag)
+        self._changes.append(changes.select(*self._schema.names), number, tag)
         if (number + 1) % self._snapshot_every == 0 and self._changes.next_number() == number + 1:
-            self._snapshots.append(number, self.read())
+            self._snapshots.append(self.read(), number)
 
     def _stored(self) -> DataFrame:
-        snapshot = self._snapshots.commits()[-1:]
-        covered = snapshot[0].number if snapshot else -1
-        changes = self._changes.read(self._schema, [c for c in self._changes.commits() if c.number > covered])
+        snapshot = self._snapshots.numbers()[-1:]
+        since = [number for number in self._changes.numbers() if number > max(snapshot, default=-1)]
+        changes = self._changes.read(self._schema, since)
         return changes.union(self._snapshots.read(self._schema, snapshot)) if snapshot else changes
 
     @abstractmethod
@@ -63,31 +63,38 @@ class TotalsTable(MaintainedTable):
 class UpsertTable(MaintainedTable):
     """A batch's rows replace those stored under the same key."""
 
-    def merge(self, rows: DataFrame, version: Sequence[str], tag: str = "") -> None:
+    def merge(
+        self, rows: DataFrame, version: Sequence[str], tag: str | None = None, key_range: Sequence | None = None
+    ) -> None:
         """Insert rows with new keys, and update stored rows only with a strictly higher version.
 
-        The outcome is the same in whatever order and however often batches are merged. Only the key
-        and version columns of the stored rows are read, and those must not be null.
+        The outcome is the same in whatever order and however often batches are merged. Key and version
+        must not be null. Only those columns of the stored rows are read, and only within ``key_range``
+        if the rows' least and greatest value of the first key column are given.
         """
-        stored = self._stored().select(*(F.col(name).alias(f"_stored_{name}") for name in (*self._key, *version)))
+        stored = self._stored()
+        if key_range:
+            stored = stored.where(F.col(self._key[0]).between(*key_range))
+        stored = stored.selectExpr(*(f"`{name}` AS `_stored_{name}`" for name in (*self._key, *version)))
         superseded = [F.col(name) == F.col(f"_stored_{name}") for name in self._key]
         superseded.append(F.struct(*version) <= F.struct(*(f"_stored_{name}" for name in version)))
-        changes = newest(rows, self._key, version).join(stored, superseded, "left_anti")
+        # The batch is already sorted by key, and the stored side only grows, so it is never broadcast.
+        changes = newest(rows, self._key, version).join(stored.hint("merge"), superseded, "left_anti")
         self.apply(changes, self._changes.next_number(), tag)
 
     def merge_by_period(self, rows: DataFrame, period: str, version: Sequence[str]) -> None:
-        """Merge the rows one period after another, skipping periods that were merged as they are now.
+        """Merge the rows one calendar period after another, skipping periods that were merged as they are now.
 
         A run that was stopped thus resumes where it was, and a later run merges only the periods
         that have gained rows. ``rows`` should be stored partitioned by the period.
         """
         fingerprint = F.sum(F.xxhash64(*self._key, *version).cast("decimal(28)"))
-        periods = rows.groupBy(period).agg(F.count("*"), fingerprint).collect()
-        merged = {commit.tag for commit in self._changes.commits()}
-        for value, n_rows, checksum in sorted(periods):
-            tag = f"{n_rows}x{int(checksum) % 2**64:016x}"
+        periods = rows.groupBy(period).agg(F.count("*"), fingerprint, F.min(self._key[0]), F.max(self._key[0]))
+        merged = self._changes.tags()
+        for value, n_rows, checksum, *key_range in sorted(periods.collect()):
+            tag = f"{n_rows}-{int(checksum) % 2**64:016x}"
             if tag not in merged:
-                self.merge(rows.where(F.col(period) == value), version, tag)
+                self.merge(rows.where(F.col(period) == value), version, tag, key_range)
             report("batch", period=str(value), rows=n_rows, skipped=tag in merged)
 
     def _fold(self, stored: DataFrame) -> DataFrame:

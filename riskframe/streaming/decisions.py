@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import is_finite
 from riskframe.lending import FEATURES, NUMBERS, REVISION_KEY, model_registry
 from riskframe.operators.labelling import has_label
-from riskframe.operators.validation import ACCEPTED, ROUTE, with_route
+from riskframe.operators.validation import ACCEPTED, ROUTE, on_route, with_route
+from riskframe.sources.batch_log import BatchLog
 from riskframe.sources.maintained import TotalsTable
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_stream
 from riskframe.streaming.deliveries import first_deliveries, signed_changes
+from riskframe.streaming.joins import join_feeds
 from riskframe.streaming.runner import CATCH_UP, Pace, run_stream
 
 _UNSCORABLE = -1
@@ -31,8 +33,12 @@ def stream_score_applications(
         *REVISION_KEY, "model_id", "prob_good", "prediction", F.when(F.isnull("prob_good"), at_fault).alias("at_fault")
     )
     routed = with_route(first_deliveries(scores, REVISION_KEY), F.isnotnull("prob_good"))
-    stored = _append_to_table(routed, OutputFolder(spark, output_dir), "streamed_scores", pace, ROUTE)
-    return stored.where(F.col(ROUTE) == ACCEPTED).drop("at_fault", ROUTE)
+
+    output = OutputFolder(spark, output_dir)
+    writer = routed.writeStream.format("parquet").partitionBy(ROUTE).option("path", output.path("streamed_scores"))
+    run_stream(spark, writer, output.path("streamed_scores_checkpoint"), pace)
+    stored = spark.read.schema(routed.schema).parquet(output.path("streamed_scores"))
+    return on_route(stored, ACCEPTED).drop("at_fault")
 
 
 def stream_branch_approvals(
@@ -66,14 +72,18 @@ def stream_join_outcomes(
     Every usable outcome meets every scorable revision of its application once. The matches are
     appended to ``labelled_predictions``, which is returned.
     """
+    output = OutputFolder(spark, output_dir)
     scorable = _scored_applications(spark, data_dir, pace).where(FEATURES.is_scorable())
-    scores = first_deliveries(scorable.select(*REVISION_KEY, "prob_good", "prediction"), REVISION_KEY)
+    scores = scorable.select(*REVISION_KEY, "prob_good", "prediction")
     usable = read_stream(spark, data_dir, "loan_outcomes", pace.max_batch_bytes).where(has_label())
-    outcomes = first_deliveries(usable.select("outcome_id", "application_id", "label"), ["outcome_id"])
-    matches = outcomes.join(scores, "application_id").select(
-        "outcome_id", "revision", "application_id", "label", "prob_good", "prediction"
-    )
-    return _append_to_table(matches, OutputFolder(spark, output_dir), "labelled_predictions", pace)
+    outcomes = usable.select("outcome_id", "application_id", "label")
+
+    arrivals = BatchLog(spark, output.path("labelled_predictions_arrivals"))
+    matches = BatchLog(spark, output.path("labelled_predictions"))
+    writer = join_feeds(outcomes, scores, "application_id", ("outcome_id", "revision"), arrivals, matches)
+    run_stream(spark, writer, output.path("labelled_predictions_checkpoint"), pace)
+    stored = matches.read(outcomes.join(scores, "application_id").schema)
+    return stored.select("outcome_id", "revision", "application_id", "label", "prob_good", "prediction")
 
 
 def _scored_applications(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -86,11 +96,3 @@ def _branch_deltas(changes: DataFrame) -> DataFrame:
     counts = (F.expr(f"sum(if(decision = {decision}, sign, 0)) AS {name}") for name, decision in decisions.items())
     amount = F.expr("sum(sign * approved_amount) AS approved_amount")
     return changes.where("has_branch = 1").groupBy("branch_id").agg(*counts, amount)
-
-
-def _append_to_table(stream: DataFrame, output: OutputFolder, name: str, pace: Pace, *partition_by: str) -> DataFrame:
-    """Run a stream into Spark's exactly-once Parquet sink, and read the table."""
-    spark, path = stream.sparkSession, output.path(name)
-    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
-    run_stream(spark, writer, output.path(f"{name}_checkpoint"), pace)
-    return spark.read.schema(stream.schema).parquet(path)

@@ -21,7 +21,7 @@ def stream_load_files(
 ) -> DataFrame:
     """Load CSV exports continuously, and keep a tally of accepted and rejected lines per file.
 
-    Lines are appended to the batch log ``streamed_applicants`` under the routes ``accepted`` (typed
+    Lines are appended to the table ``streamed_applicants`` under the routes ``accepted`` (typed
     rows), ``quarantine`` (text and reason) and ``skipped`` (headers and empty lines). Returns the
     table ``file_tally``.
     """
@@ -34,8 +34,8 @@ def stream_load_files(
     tally = TotalsTable(spark, output.path("file_tally"), _tally(routed).schema, key=["file_name"])
 
     def store(batch: DataFrame, number: int) -> None:
-        written = loaded.append(number, batch, partition_by=[ROUTE])
-        tally.apply(_tally(loaded.read(batch.schema, [written])), number)
+        loaded.append(batch, number, partition_by=[ROUTE])
+        tally.apply(_tally(loaded.read(batch.schema, [number])), number)
 
     run_stream(spark, routed.writeStream.foreachBatch(store), output.path("file_tally_checkpoint"), pace)
     return tally.read()

@@ -14,6 +14,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.sources.files import Files
+
+# The scratch tables that this process has made and not yet removed.
+_scratch_tables: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a local session without one is given one."""
@@ -42,9 +47,25 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.partitionBy(*partition_by).parquet(path)
+    _scratch_tables.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize`` made in this process meanwhile.
+
+    A lazy result may still read them, so save or collect it inside the block.
+    """
+    n_older = len(_scratch_tables)
+    try:
+        yield
+    finally:
+        while len(_scratch_tables) > n_older:
+            path = _scratch_tables.pop()
+            Files(spark, path).remove(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' memory or on their disks until the block ends."""

@@ -56,15 +56,28 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def nothing_is_small(monkeypatch, spark):
+def session_settings(spark):
+    """A function that sets options of the session until the test ends."""
+    changed = set()
+
+    def apply(options):
+        changed.update(options)
+        for name, value in options.items():
+            spark.conf.set(name, value)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch, session_settings):
     """Lower every size limit, so that a few rows take the paths that are meant for very many."""
     monkeypatch.setattr(lookup, "MAX_SMALL_ROWS", 0)
     monkeypatch.setattr(encoding, "MAX_INLINE_LEVELS", 2)
     monkeypatch.setattr(families, "MAX_ROWS_PER_TASK", 60)
     monkeypatch.setattr(families, "MAX_GROUPS_PER_PASS", 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Jobs that fit models, against a brute-force fit of the same rows."""
 
+import csv
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -11,6 +13,7 @@ from riskframe.plans import datasets_sql, development, diagnostics, group_models
 from riskframe.sources.batch_log import BatchLog
 from riskframe.sources.csv_files import read_csv
 from tests import brute_force as brute
+from tests import made_up
 from tests.support import assert_same_rows, run_sql, write_tables
 
 PENALTIES = (0.001, 0.01, 0.1)
@@ -75,6 +78,31 @@ def test_evaluate_model(spark, data_dir, sides, reported):
     assert sum(cell["rows"] for cell in reported("held-out rows")) == n_test
 
 
+def test_model_report(spark, small_dir):
+    training, holdout = brute.split(brute.read_rows(small_dir, "applicants"))
+    auc, accuracy, precision, recall, f1 = holdout_measures(brute.fit(training), holdout)
+    n_rows = len(brute.scorable(holdout))
+    expected = [
+        ("Records", float(n_rows), str(n_rows)),
+        ("AUC-ROC", auc, f"{auc:.4f}"),
+        ("Accuracy", accuracy, f"{accuracy:.1%}"),
+        ("Precision", precision, f"{precision:.1%}"),
+        ("Recall", recall, f"{recall:.1%}"),
+        ("F1-Score", f1, f"{f1:.4f}"),
+    ]
+    assert_close(development.model_report(spark, small_dir), expected)
+
+
+def test_key_findings(spark, data_dir, sides):
+    terms = sorted(brute.fit(sides[0]).terms()[:-1], key=lambda term: -abs(term[1]))
+    extremes = max(weight for _, weight in terms), min(weight for _, weight in terms)
+    expected = [
+        (feature, rank, weight, "increases" if weight > 0 else "decreases", weight in extremes)
+        for rank, (feature, weight) in enumerate(terms, start=1)
+    ]
+    assert_close(development.key_findings(spark, data_dir), expected)
+
+
 def check_tune_model(spark, data_dir, output_dir):
     mean_aucs, best, winner, holdout_auc = tuning_results(*brute.split(brute.read_rows(data_dir, "applicants")))
     expected = [
@@ -208,9 +236,9 @@ def test_retraining_keeps_earlier_models(spark, data_dir, tmp_path):
     for _ in range(2):
         result = renewal.retrain_on_outcomes(spark, data_dir, str(tmp_path))
         assert_close(result, [(*term, len(brute.scorable(loans))) for term in terms])
-    versions = BatchLog(spark, str(tmp_path / "retrained_models")).commits()
-    assert [version.number for version in versions] == [0, 1]
-    assert_same_rows(load_model(spark, versions[0].path).terms(), terms, absolute=1e-4)
+    versions = BatchLog(spark, str(tmp_path / "retrained_models"))
+    assert versions.numbers() == [0, 1]
+    assert_same_rows(load_model(spark, versions.path(0)).terms(), terms, absolute=1e-4)
 
 
 def test_end_to_end_run(spark, small_dir, tmp_path, reported):
@@ -231,7 +259,7 @@ def test_end_to_end_run(spark, small_dir, tmp_path, reported):
     assert read_csv(spark, str(tmp_path / "dataset")).count() == len(profiles)
     assert_same_rows(load_model(spark, str(tmp_path / "model")).terms(), model.terms(), absolute=1e-4)
     sizes = {
-        "application_scores": len(brute.scorable(brute.current_applications(small_dir))),
+        "application_scores/route=accepted": len(brute.scorable(brute.current_applications(small_dir))),
         "feature_ranking": 8,
         "summary": 6,
         "confusion_matrix": 2,
@@ -243,6 +271,27 @@ def test_end_to_end_run(spark, small_dir, tmp_path, reported):
     assert reported("profile")[0]["*.rows"] == len(profiles)
 
 
+def test_run_on_a_keyless_csv_recovers_a_planted_signal(spark, tmp_path):
+    draw = random.Random(3)
+    # Made-up applicants whose outcome depends on income and repayment history only.
+    rows = [made_up.attributes(draw, dirt=0) for _ in range(1500)]
+    with open(tmp_path / "applicants.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, [*rows[0], "label"])
+        writer.writeheader()
+        writer.writerows(row | {"label": made_up.label_for(draw, row, dirt=0)} for row in rows)
+
+    result = workflow.run_on_csv(spark, str(tmp_path / "applicants.csv"), str(tmp_path / "out")).first()
+    assert result.n_records == len(rows) and min(result.auc, result.best_cv_auc, result.tuned_auc) > 0.8
+    strongest = spark.read.parquet(str(tmp_path / "out" / "feature_ranking")).where("importance_rank <= 2").collect()
+    assert {(row.feature, row.direction) for row in strongest} == {("income", "increases"), ("repayment_history", "increases")}
+    assert load_model(spark, str(tmp_path / "out" / "model")).features.names == tuple(brute.FEATURE_NAMES)
+
+
+def test_deploying_without_applications_scores_nothing(spark, awkward_dir, tmp_path):
+    data_dir = write_tables(tmp_path, applicants=brute.read_rows(awkward_dir, "applicants"), applications=[])
+    assert scoring.deploy_and_score(spark, data_dir).count() == 0
+
+
 def test_held_out_rows_never_affect_the_model(spark, awkward_dir, tmp_path):
     training, holdout = brute.split(brute.read_rows(awkward_dir, "applicants"))
     altered = [row | {"label": 1 - row["label"], "income": 10**9, "employment_type": "Other"} for row in holdout]
