@@ -1,7 +1,7 @@
 """The AUC and the ROC curve from one pass of equal-width probability bins, with a guaranteed error.
 
-Binning loses only the order inside a bin, and the bin's counts bound what that can cost. Groups
-whose scores crowd into too few bins for the wanted accuracy are measured exactly instead.
+Binning loses only the order inside a bin, and the bin's counts bound what that can cost. If a bin is
+too crowded for the wanted accuracy, a second pass counts the scores of that bin exactly.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from riskframe.evaluation.roc import accumulated, exact_auc
 from riskframe.evaluation.scores import Scores
+from riskframe.functions.numeric import ratio_or_zero
 from riskframe.operators.lookup import lookup_join, settle
 from riskframe.operators.ordering import RANGE
 
 
 def estimated_auc(scores: Scores, n_bins: int = 1000, tolerance: float = 0.002) -> DataFrame:
     """Per group, exact ``n_good`` and ``n_bad``, and an ``auc`` within ``tolerance`` of the exact one."""
-    # Pairs that share a bin count half, where the truth lies between none and all of them.
-    worst_error = F.expr("sum(good_share * bad_share) / 2")
-    return exact_auc(_binned_where_safe(scores, n_bins, worst_error, tolerance))
+    # Pairs that share a bin count half, where the truth lies between none and all of them. Bins whose
+    # smaller share is within the tolerance cannot add up to more than the tolerance.
+    worst_error = F.sum(F.expr("good_share * bad_share / 2")).over(Window.partitionBy(*scores.by))
+    is_crowded = (worst_error > tolerance) & (F.least("good_share", "bad_share") > tolerance)
+    return exact_auc(_binned(scores, n_bins, is_crowded))
 
 
 def thinned_curve(scores: Scores, n_steps: int = 200, n_bins: int = 2000, tolerance: float = 0.005) -> DataFrame:
@@ -28,10 +31,8 @@ def thinned_curve(scores: Scores, n_steps: int = 200, n_bins: int = 2000, tolera
     Every point lies within ``tolerance`` of the exact curve in both coordinates.
     """
     # The exact curve crosses each bin's box from corner to corner, as the straight line does.
-    worst_error = F.expr("max(least(good_share, bad_share))")
-    segments = accumulated(_binned_where_safe(scores, n_bins, worst_error, tolerance)).where(
-        "good_total > 0 AND bad_total > 0"
-    )
+    is_crowded = F.least("good_share", "bad_share") > tolerance
+    segments = accumulated(_binned(scores, n_bins, is_crowded)).where("good_total > 0 AND bad_total > 0")
     good, bad, bad_total = F.col("good"), F.col("bad"), F.col("bad_total")
     good_before, bad_before = F.col("good_so_far") - good, F.col("bad_so_far") - bad
 
@@ -50,24 +51,25 @@ def thinned_curve(scores: Scores, n_steps: int = 200, n_bins: int = 2000, tolera
     )
 
 
-def _binned_where_safe(scores: Scores, n_bins: int, worst_error: Column, tolerance: float) -> Scores:
-    """Ranked scores in which a bin counts as one score, except in groups where that costs too much.
+def _binned(scores: Scores, n_bins: int, is_crowded: Column) -> Scores:
+    """Ranked scores in which every bin that is not crowded counts as a single score.
 
-    ``worst_error`` aggregates the ``good_share`` and ``bad_share`` of the bins with unequal scores.
+    ``is_crowded`` sees each bin's ``good_share`` and ``bad_share`` of its group. Both are 0 for a bin
+    that holds only one score, as nothing is lost there.
     """
-    by = scores.by
+    by, group = scores.by, Window.partitionBy(*scores.by)
     bin_no = F.expr(f"floor(least(greatest(score, 0d), 1d) * {n_bins}) AS bin")
-    bins = settle(scores.count_by(bin_no, F.min("score").alias("score"), F.max("score").alias("highest")))
-
-    group = Window.partitionBy(*by)
-    shares = {f"{name}_share": F.try_divide(name, F.sum(name).over(group)) for name in ("good", "bad")}
-    errors = bins.withColumns(shares).where("score < highest").groupBy(*by).agg(worst_error.alias("error"))
-    crowded = settle(errors.where(F.col("error") > tolerance))
-
-    binned = bins.select(*by, "score", "good", "bad", F.lit(0).alias(RANGE))
+    is_mixed = F.col("score") < F.col("highest")
+    shares = {
+        f"{name}_share": ratio_or_zero(F.when(is_mixed, F.col(name)), F.sum(name).over(group))
+        for name in ("good", "bad")
+    }
+    counts = scores.count_by(bin_no, F.min("score").alias("score"), F.max("score").alias("highest"))
+    bins = settle(counts.withColumns(shares).withColumn("is_crowded", is_crowded))
+
+    coarse = bins.where("NOT is_crowded").select(*by, "score", "good", "bad")
+    crowded = bins.where("is_crowded").select(*by, "bin")
     if crowded.isEmpty():
-        return Scores(binned, by)
-    if not by:
-        return scores
-    exact = Scores(lookup_join(scores.rows, crowded, by, "left_semi"), by).ranked()
-    return Scores(lookup_join(binned, crowded, by, "left_anti").unionByName(exact.rows), by)
+        return Scores(coarse.withColumn(RANGE, F.lit(0)), by)
+    fine = lookup_join(scores.rows.select("*", bin_no), crowded, crowded.columns, "left_semi")
+    return Scores(coarse.union(fine.select(*coarse.columns)), by).stored()

@@ -32,7 +32,8 @@ def histogram_by_class(scores: Scores, n_bins: int = 30) -> DataFrame:
     binned = lookup_join(values, spans, groups).withColumn("bin", F.lit(0))
     for power in reversed(range((n_bins - 1).bit_length())):
         probe = f"(bin + {2**power})"
-        binned = binned.withColumn("bin", F.expr(f"if({probe} < {n_bins} AND lo + {probe} * width <= score, {probe}, bin)"))
+        is_reached = f"{probe} < {n_bins} AND lo + {probe} * width <= score"
+        binned = binned.withColumn("bin", F.expr(f"if({is_reached}, {probe}, bin)"))
 
     counts = binned.groupBy(*spans.columns, "bin").agg(F.sum("n_rows").alias("n_rows"))
     return with_empty_bins(counts, spans.columns, n_bins).select(

@@ -10,6 +10,8 @@ from riskframe.models.encoding import Encoder, InlineCodes
 from riskframe.models.features import FeatureSet
 from riskframe.models.model import Coefficients, LogisticModel
 
+_LAST_STAGES = [VectorAssembler, StandardScalerModel, LogisticRegressionModel]
+
 
 def from_pipeline(pipeline: PipelineModel) -> LogisticModel:
     """The model that scores like a fitted pipeline, so that it can be stored, explained and released here.
@@ -17,14 +19,13 @@ def from_pipeline(pipeline: PipelineModel) -> LogisticModel:
     The stages must be string indexers, an assembler that lists the numbers before the codes, a scaler
     that divides without centring, and a binary logistic regression.
     """
-    match pipeline.stages:
-        case [*indexers, VectorAssembler() as assembler, StandardScalerModel() as scaler, LogisticRegressionModel() as fit]:
-            indexed = [column for indexer in indexers for column in _indexed_columns(indexer)]
-        case _:
-            raise ValueError("expected indexers, an assembler, a scaler and a logistic regression")
+    if [type(stage) for stage in pipeline.stages[-3:]] != _LAST_STAGES:
+        raise ValueError("expected indexers, an assembler, a scaler and a logistic regression")
+    *indexers, assembler, scaler, fit = pipeline.stages
     if scaler.getWithMean() or not scaler.getWithStd():
         raise ValueError("the scaler must divide by the deviation and not centre")
 
+    indexed = [column for indexer in indexers for column in _indexed_columns(indexer)]
     names = tuple(assembler.getInputCols())
     source_of = {feature: column for column, feature, _ in indexed}
     features = FeatureSet(

@@ -16,7 +16,7 @@ from riskframe.models.encoding import Encoder
 from riskframe.models.features import FeatureSet
 from riskframe.models.model import Coefficients, LogisticModel
 from riskframe.models.spark_ml import from_pipeline
-from riskframe.sources.files import Files
+from riskframe.sources.files import Files, replace_folder
 from riskframe.sources.records import from_records
 
 _PARAMETERS_SCHEMA = (
@@ -26,8 +26,8 @@ _PARAMETERS_SCHEMA = (
 _CODES_SCHEMA = "column_name string, code bigint, category string"
 
 
-def save_model(spark: SparkSession, model: LogisticModel, path: str, mode: str = "errorifexists") -> None:
-    """Write codes, scales, weights and threshold. With ``mode="overwrite"`` they replace an earlier model."""
+def save_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
+    """Write codes, scales, weights and threshold, in place of an earlier model."""
     features = model.features
     parameters = {
         "numbers": features.numbers,
@@ -41,7 +41,7 @@ def save_model(spark: SparkSession, model: LogisticModel, path: str, mode: str =
     for column, codes in model.encoder.codes.items():
         known = codes.as_table(spark).withColumn("column_name", F.lit(column))
         table = table.unionByName(known, allowMissingColumns=True)
-    table.hint("rebalance").write.parquet(path, mode=mode)
+    replace_folder(spark, path, table.hint("rebalance").write.parquet)
 
 
 def load_model(spark: SparkSession, path: str) -> LogisticModel:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.concurrency import side_by_side
 from riskframe.functions.numeric import round_half_even
@@ -74,5 +73,5 @@ def publish_dataset(labelled: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def _scored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    score = SCORECARD.score("score_offset").alias("score")
-    return read_table(spark, data_dir, "credit_profiles").select("profile_id", "branch_id", score).where(F.isnotnull("score"))
+    scored = read_table(spark, data_dir, "credit_profiles").withColumn("score", SCORECARD.score("score_offset"))
+    return scored.select("profile_id", "branch_id", "score").where("score IS NOT NULL")

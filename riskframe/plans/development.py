@@ -76,7 +76,7 @@ def tune_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Saves the winner as ``tuned_model`` and returns one row per candidate.
     """
     tuning, holdout_auc = tune_and_confirm(*split_labelled(read_table(spark, data_dir, "applicants")))
-    save_model(spark, tuning.model, OutputFolder(spark, output_dir).path("tuned_model"), mode="overwrite")
+    save_model(spark, tuning.model, OutputFolder(spark, output_dir).path("tuned_model"))
     results = [
         (number, *candidate, mean_auc, number == tuning.best, holdout_auc if number == tuning.best else None)
         for number, (candidate, mean_auc) in enumerate(zip(CANDIDATES, tuning.mean_aucs))
@@ -87,7 +87,7 @@ def tune_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def holdout_quality(model: LogisticModel, holdout: DataFrame) -> DataFrame:
     """One computed row of ``decision_quality`` and the weighted metrics. Reports the confusion counts."""
-    margins = Scores.of_margins(model.score(holdout))
+    margins = Scores.of_margins(model.score(holdout)).stored()
     quality = settle(decision_quality(margins, sigmoid("score") > model.threshold))
     row = quality.first()
     for label, prediction, n_rows in ((0, 0, row.tn), (0, 1, row.fp), (1, 0, row.fn), (1, 1, row.tp)):
@@ -98,6 +98,6 @@ def holdout_quality(model: LogisticModel, holdout: DataFrame) -> DataFrame:
 def tune_and_confirm(training: DataFrame, holdout: DataFrame) -> tuple[Tuning, float | None]:
     """Choose a candidate on the training rows, and only then measure its AUC on the held-out ones."""
     tuning = cross_validate(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds)
-    holdout_auc = exact_auc(Scores.of_margins(tuning.model.score(holdout))).first().auc
+    holdout_auc = exact_auc(Scores.of_margins(tuning.model.score(holdout)).stored()).first().auc
     report("tuning", **CANDIDATES[tuning.best]._asdict(), mean_auc=max(tuning.mean_aucs), holdout_auc=holdout_auc)
     return tuning, holdout_auc

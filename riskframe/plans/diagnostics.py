@@ -21,6 +21,7 @@ from riskframe.operators.labelling import has_label
 from riskframe.operators.quantiles import exact_median
 from riskframe.sources.records import from_records
 from riskframe.sources.tables import read_table
+from riskframe.workspace import materialize
 
 # A cap that is high enough for only convergence to end a lasso fit.
 _LASSO_MAX_ITER = 1_000
@@ -57,8 +58,9 @@ def drop_one_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     training, holdout = split_labelled(read_table(spark, data_dir, "applicants"))
     with training_set(training, FEATURES) as prepared:
         fits = [fit.as_struct(dropped=feature or "none") for feature, fit in fit_without_each(prepared).items()]
+    encoded = prepared.encoder.encode(holdout.where(FEATURES.is_scorable()))
     scored = (
-        prepared.encoder.encode(holdout.where(FEATURES.is_scorable()))
+        materialize(encoded.select(*FEATURES.names, "label"))
         .withColumn(PARAMETERS, F.explode(F.array(*fits)))
         .select(f"{PARAMETERS}.dropped", "label", margin(FEATURES.names).alias("margin"))
     )
@@ -75,7 +77,8 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, n_months: int = 6
 
     scored = train(dated.where(is_older), FEATURES).model.score(dated.where(~is_older))
     monthly = Scores.of_margins(scored.withColumn("month_start", month_start("applied_on")), ["month_start"])
-    return margin_quality(monthly).selectExpr("month_start", "n_rows", "n_good / n_rows AS good_rate", "mean_prob", "auc")
+    good_rate = F.expr("n_good / n_rows AS good_rate")
+    return margin_quality(monthly).select("month_start", "n_rows", good_rate, "mean_prob", "auc")
 
 
 def scorecard_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,5 +7,6 @@ WITH scored AS (
     SELECT *, median(score) OVER () AS cutoff
     FROM (SELECT label, {SCORECARD} AS score FROM applicants) WHERE label IN (0, 1) AND isfinite(score)
 )
-SELECT count(*) AS n_rows, min(cutoff) AS median_score, avg(((score > cutoff)::INT = label)::INT) AS accuracy, {AUC} AS auc
+SELECT count(*) AS n_rows, min(cutoff) AS median_score,
+    avg(((score > cutoff)::INT = label)::INT) AS accuracy, {AUC} AS auc
 FROM {with_midranks("scored", "score")}"""

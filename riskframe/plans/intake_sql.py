@@ -1,6 +1,14 @@
 """The results of the intake jobs in DuckDB SQL."""
 
-from riskframe.plans.shared_sql import CHECKED_LINES, EACH_NUMBER, NEWEST_MODEL, NUMBER_NAMES, REVISIONS, SPLIT_LINES, fits
+from riskframe.plans.shared_sql import (
+    CHECKED_LINES,
+    EACH_NUMBER,
+    NEWEST_MODEL,
+    NUMBER_NAMES,
+    REVISIONS,
+    SPLIT_LINES,
+    fits,
+)
 
 LOADED_LINES = f"""
 SELECT line_id, status, v[1]::BIGINT AS applicant_id, v[2]::BIGINT AS age, v[3]::BIGINT AS income,

@@ -7,10 +7,12 @@ labelled AS (
     SELECT *, CASE WHEN md5('42:split:' || applicant_id) < 'c' THEN 'train' ELSE 'test' END AS split
     FROM applicants WHERE label IN (0, 1)
 ), categories AS (
-    SELECT split, unnest(['employment_type', 'age_group']) AS column_name, unnest([employment_type, age_group]) AS category
+    SELECT split, unnest(['employment_type', 'age_group']) AS column_name,
+        unnest([employment_type, age_group]) AS category
     FROM labelled
 ), codes AS (
-    SELECT column_name, category, row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1 AS code
+    SELECT column_name, category,
+        row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1 AS code
     FROM categories WHERE split = 'train' AND category IS NOT NULL GROUP BY column_name, category
 )"""
 
@@ -23,7 +25,8 @@ _CODES = ", ".join(
 SPLIT_AND_FOLDS = f"""
 WITH {_SPLIT_AND_CODES}
 SELECT applicant_id, split,
-    CASE WHEN split = 'train' THEN 3 * ('0x' || md5('42:fold:' || applicant_id)[:8])::BIGINT // 4294967296 END::INT AS fold
+    CASE WHEN split = 'train'
+         THEN 3 * ('0x' || md5('42:fold:' || applicant_id)[:8])::BIGINT // 4294967296 END::INT AS fold
 FROM labelled"""
 
 CATEGORY_CODES = f"""

@@ -55,7 +55,8 @@ FEATURE_DRIFT = f"""
 WITH base AS (
     SELECT * FROM (SELECT {EACH_NUMBER} FROM applicants) WHERE isfinite(value)
 ), fresh AS (
-    SELECT * FROM (SELECT date_trunc('month', received_at)::DATE AS month_start, {EACH_NUMBER} FROM {CURRENT_APPLICATIONS})
+    SELECT * FROM (SELECT date_trunc('month', received_at)::DATE AS month_start, {EACH_NUMBER}
+                   FROM {CURRENT_APPLICATIONS})
     WHERE isfinite(value)
 ), bins AS (
     SELECT column_name,

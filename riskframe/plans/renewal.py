@@ -67,9 +67,10 @@ def promote_better_model(
     output, registry = OutputFolder(spark, output_dir), model_registry(spark, data_dir)
     older, recent = _older_and_recent_loans(spark, data_dir, recent_days)
     incumbent = _live_release(spark, data_dir, output.root)
+    training = _challenger_rows(spark, data_dir, older)
     tuning, incumbent_quality = side_by_side(
         spark,
-        lambda: cross_validate(_challenger_rows(spark, data_dir, older), FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds),
+        lambda: cross_validate(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds),
         lambda: _quality(incumbent.model, recent),
     )
     quality = _quality(tuning.model, recent)

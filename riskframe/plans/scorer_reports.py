@@ -89,8 +89,9 @@ def quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with no value, or whose applicant is unknown, form the segment ``'(missing)'``.
     """
     opinions, dimensions = _opinions(spark, data_dir), list(FEATURES.categories)
+    applicants = read_table(spark, data_dir, "applicants").select("applicant_id", *dimensions)
     segmented = (
-        opinions.join(read_table(spark, data_dir, "applicants").select("applicant_id", *dimensions), "applicant_id", "left")
+        opinions.join(applicants, "applicant_id", "left")
         .fillna(MISSING_SEGMENT, dimensions)
         .unpivot(["scorer", "prob_good", "label"], dimensions, "dimension", "segment")
     )

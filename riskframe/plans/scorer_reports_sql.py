@@ -35,7 +35,8 @@ SELECT scorer, class AS label, n_true, n_predicted, n_correct,
     coalesce(n_correct / nullif(n_predicted, 0), 0) AS class_precision,
     coalesce(n_correct / nullif(n_true, 0), 0) AS class_recall,
     coalesce(2 * n_correct / nullif(n_true + n_predicted, 0), 0) AS class_f1
-FROM (SELECT scorer, class, count(*) FILTER (label = class) AS n_true, count(*) FILTER (prediction = class) AS n_predicted,
+FROM (SELECT scorer, class, count(*) FILTER (label = class) AS n_true,
+          count(*) FILTER (prediction = class) AS n_predicted,
           count(*) FILTER (label = class AND prediction = class) AS n_correct
       FROM (SELECT *, unnest([0, 1]) AS class FROM {OPINIONS}) GROUP BY scorer, class)"""
 
@@ -68,7 +69,8 @@ FROM {with_midranks(OPINIONS, "prob_good", "scorer")} GROUP BY scorer"""
 
 AUC_BY_BRANCH = f"""
 SELECT scorer, branch_id, {N_GOOD} AS n_good, {N_BAD} AS n_bad, {AUC} AS auc, {GRADE} AS grade
-FROM {with_midranks(OPINIONS, "prob_good", "scorer, branch_id")} WHERE branch_id IS NOT NULL GROUP BY scorer, branch_id"""
+FROM {with_midranks(OPINIONS, "prob_good", "scorer, branch_id")}
+WHERE branch_id IS NOT NULL GROUP BY scorer, branch_id"""
 
 QUALITY_BY_SEGMENT = f"""
 WITH segmented AS (
@@ -125,7 +127,8 @@ FROM banded GROUP BY scorer, decile WINDOW best_first AS (PARTITION BY scorer OR
 SCORER_DISAGREEMENT = f"""
 WITH final AS (
     SELECT * FROM {OPINIONS}
-    QUALIFY row_number() OVER (PARTITION BY applicant_id, scorer ORDER BY scored_at DESC, prob_good DESC, label DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY applicant_id, scorer ORDER BY scored_at DESC, prob_good DESC, label DESC) = 1
 )
 SELECT a.scorer AS scorer_a, b.scorer AS scorer_b, a.prediction AS prediction_a, b.prediction AS prediction_b,
     count(*) AS n_applicants, count(*) FILTER (a.label = 1) AS n_good

@@ -88,7 +88,7 @@ def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def deploy(model: LogisticModel, applications: DataFrame, output: OutputFolder) -> DataFrame:
     """Save a model, and publish the scores that its reloaded copy gives each application's highest revision."""
     spark = applications.sparkSession
-    save_model(spark, model, output.path("model"), mode="overwrite")
+    save_model(spark, model, output.path("model"))
     # Scoring before choosing revisions leaves only four narrow columns to shuffle.
     scored = load_model(spark, output.path("model")).score_all(applications)
     current = newest(scored.select(*REVISION_KEY, "prob_good", "prediction"), ["application_id"], ["revision"])

@@ -30,7 +30,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Label raw profiles, then profile, train, evaluate, tune, save, score applications and report.
 
     Writes ``dataset`` (CSV), ``profile``, ``model``, ``application_scores``, ``feature_ranking``,
-    ``summary``, ``roc_points``, ``confusion_matrix`` and ``histograms``; a rerun writes them all anew.
+    ``summary``, ``roc_points``, ``confusion_matrix`` and ``histograms``; a rerun replaces them all.
     The model with the default penalty is the one that is saved and reported on. The returned row
     holds its held-out quality, and the AUC that tuning would reach.
     """
@@ -51,7 +51,7 @@ def run_on_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None
     output, applicants = OutputFolder(spark, output_dir), read_csv(spark, csv_path)
     if "applicant_id" not in applicants.columns:
         applicants = applicants.withColumn("applicant_id", F.xxhash64(*FEATURES.inputs))
-    return _develop(applicants, output, release=lambda model: save_model(spark, model, output.path("model"), "overwrite"))
+    return _develop(applicants, output, release=lambda model: save_model(spark, model, output.path("model")))
 
 
 def _develop(dataset: DataFrame, output: OutputFolder, release: Callable[[LogisticModel], object]) -> DataFrame:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.sources.files import Files
+from riskframe.sources.files import Files, hidden_sibling
 from riskframe.sources.records import from_records
 
 BATCH = "batch"
@@ -49,7 +48,7 @@ class BatchLog:
 
     def commit(self, number: int, write: Callable[[str], None], tag: str | None = None) -> None:
         """Have ``write`` fill a new folder, then make that folder the batch."""
-        draft = posixpath.join(self._root, f"_draft-{uuid.uuid4().hex}")
+        draft = hidden_sibling(self.path(number), "draft")
         write(draft)
         if tag:
             self._files.touch(posixpath.join(draft, _TAG + tag))

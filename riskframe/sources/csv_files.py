@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskframe.sources.files import replace_folder
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -22,9 +24,10 @@ _DIALECT = {
 _MAX_ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, each with a header and no index column."""
-    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of CSV files, each with a header and no index column, in place of an earlier one."""
+    writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+    replace_folder(rows.sparkSession, path, writer.csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

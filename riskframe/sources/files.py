@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +36,22 @@ class Files:
         """Give a folder a name that is still free."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
+
+
+def hidden_sibling(path: str, purpose: str) -> str:
+    """An unused path beside this one, with a name that Spark's readers skip."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f".{purpose}-{name}-{uuid.uuid4().hex}")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, then put that folder in the place of ``path``.
+
+    Spark's overwrite mode deletes first, so a failed run destroys the earlier output. Here that output
+    stays until the new one is complete, and is then kept as a hidden ``.replaced-*`` sibling.
+    """
+    files, draft = Files(spark, path), hidden_sibling(path, "draft")
+    write(draft)
+    if files.exists(path):
+        files.rename(path, hidden_sibling(path, "replaced"))
+    files.rename(draft, path)

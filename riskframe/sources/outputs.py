@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.reporting import report
 from riskframe.sources.csv_files import read_csv, write_csv
+from riskframe.sources.files import replace_folder
 from riskframe.workspace import new_folder
 
 
 class OutputFolder:
-    """Each output is a subfolder that the job names, and a rerun writes it anew.
+    """Each output is a subfolder that the job names, and a rerun replaces it.
 
     The folder itself, and whatever else it holds, is left alone. Without a ``path`` the outputs go
     to a new folder under ``spark.checkpoint.dir``.
@@ -29,11 +30,10 @@ class OutputFolder:
 
     def write_table(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Publish rows as Parquet and return the stored table."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        replace_folder(self._spark, self.path(name), rows.write.partitionBy(*partition_by).parquet)
         return self._spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rows as CSV with headers and return what reading the files gives."""
-        write_csv(rows, self.path(name), mode="overwrite")
+        write_csv(rows, self.path(name))
         return read_csv(self._spark, self.path(name), rows.schema)

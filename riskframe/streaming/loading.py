@@ -43,4 +43,5 @@ def stream_load_files(
 
 def _tally(lines: DataFrame) -> DataFrame:
     statuses = (_SKIPPED, "bad_shape", "bad_number", "ok")
-    return lines.groupBy("file_name").agg(*(F.count_if(F.col("status") == name).alias(f"n_{name}") for name in statuses))
+    counts = (F.count_if(F.col("status") == status).alias(f"n_{status}") for status in statuses)
+    return lines.groupBy("file_name").agg(*counts)

@@ -59,7 +59,8 @@ def stream_class_metrics(
 ) -> DataFrame:
     """Keep each scorer's weekly confusion counts and class metrics current, in the table ``weekly_metrics``."""
     opinions = usable_opinions(read_stream(spark, data_dir, "score_log", pace.max_batch_bytes))
-    scores = Scores.of(opinions.withColumn("week_start", week_start("scored_at")), "prob_good", ["scorer", "week_start"])
+    dated = opinions.withColumn("week_start", week_start("scored_at"))
+    scores = Scores.of(dated, "prob_good", ["scorer", "week_start"])
     metrics = confusion.cells(scores, THRESHOLD).withColumns(weighted_metrics()).drop("weighted_recall")
     return _keep_current(metrics, scores.by, OutputFolder(spark, output_dir), "weekly_metrics", pace)
 

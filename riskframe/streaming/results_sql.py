@@ -14,7 +14,8 @@ from riskframe.plans.shared_sql import (
 )
 
 FILE_TALLY = f"""
-SELECT file_name, count(*) FILTER (status = 'skipped') AS n_skipped, count(*) FILTER (status = 'bad_shape') AS n_bad_shape,
+SELECT file_name,
+    count(*) FILTER (status = 'skipped') AS n_skipped, count(*) FILTER (status = 'bad_shape') AS n_bad_shape,
     count(*) FILTER (status = 'bad_number') AS n_bad_number, count(*) FILTER (status = 'ok') AS n_ok
 FROM {CHECKED_LINES} GROUP BY file_name"""
 

@@ -42,7 +42,8 @@ def current_applications(data_dir):
 
 
 def labelled_applications(data_dir):
-    outcomes = sorted(labelled(read_rows(data_dir, "loan_outcomes")), key=lambda row: (row["reported_at"], row["outcome_id"]))
+    outcomes = labelled(read_rows(data_dir, "loan_outcomes"))
+    outcomes.sort(key=lambda row: (row["reported_at"], row["outcome_id"]))
     label_of = {row["application_id"]: row["label"] for row in outcomes}
     return labelled(row | {"label": label_of.get(row["application_id"])} for row in current_applications(data_dir))
 

@@ -32,8 +32,11 @@ ODD_VALUES = {
     "age_group": [None, "middle", "Senior ", ""],
 }
 
+ODD_PROBABILITIES = [None, math.nan, -1.0, math.inf]
+
 GOOD_LINE = "1,40,60000,20000,0.4,6,1,Salaried,Middle,1"
-ODD_FIELDS = ["", '""', '"7"', "+7", "-7", "007", " 7", "7 ", "7\n", "7.0", "7.", ".7", "1e3", "1E-3", "1e", "1d", "0x7"]
+ODD_FIELDS = ["", '""', '"7"', "+7", "-7", "007", " 7", "7 ", "7\n", "7.0", "7.", ".7", "1e3", "1E-3"]
+ODD_FIELDS += ["1e", "1d", "0x7"]
 ODD_FIELDS += ["2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808", "٧", "-"]
 ODD_FIELDS += ["NaN", "nan", "Inf", "-Inf", "+Inf", "Infinity", '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"a', "a\\"]
 ODD_LINES = [None, "", " ", ",,,,,,,,,", GOOD_LINE + ",", GOOD_LINE[:20], GOOD_LINE.replace(",", ";"), GOOD_LINE + "\n"]
@@ -86,7 +89,8 @@ def label_for(draw, row, dirt=0.06):
     """An outcome that tends to be good for high incomes and clean repayment histories."""
     if draw.random() < dirt:
         return draw.choice([None, -1, 2])
-    return int(min(row["income"] or 0, 150_000) / 30_000 + (row["repayment_history"] or 0) * 0.4 + draw.gauss(0, 1.5) > 4.3)
+    merit = min(row["income"] or 0, 150_000) / 30_000 + (row["repayment_history"] or 0) * 0.4
+    return int(merit + draw.gauss(0, 1.5) > 4.3)
 
 
 def awkward_tables():
@@ -105,7 +109,8 @@ def awkward_tables():
     for key in range(-5, 1200):
         row = attributes(draw)
         applied_on = None if draw.random() < 0.03 else date(2023, 6, 1) + timedelta(days=draw.randrange(560))
-        applicants.append(row | {"applicant_id": key, "branch_id": branch(), "applied_on": applied_on, "label": label_for(draw, row)})
+        row |= {"applicant_id": key, "branch_id": branch(), "applied_on": applied_on}
+        applicants.append(row | {"label": label_for(draw, row)})
     applications, outcomes = _awkward_feed(draw, branch)
     return {
         "credit_profiles": profiles,
@@ -149,7 +154,8 @@ def _awkward_lines():
         plain = GOOD_LINE.split(",")
         files[f"field_{index}.csv"] = [",".join([*plain[:at], field, *plain[at + 1 :]]) for at in (0, 4, 7, 9)]
     numbered = [(name, *line) for name, lines in files.items() for line in enumerate([GOOD_LINE, *lines], start=1)]
-    return [dict(zip(("line_id", "file_name", "line_no", "line_text"), (key, *line))) for key, line in enumerate(numbered)]
+    columns = ("line_id", "file_name", "line_no", "line_text")
+    return [dict(zip(columns, (key, *line))) for key, line in enumerate(numbered)]
 
 
 def _awkward_scores(draw, branch):
@@ -173,7 +179,7 @@ def _awkward_scores(draw, branch):
             "scorer": scorer,
             "branch_id": branch(),
             "scored_at": datetime(2024, draw.choice([1, 2, 4, 12]), 1) - timedelta(hours=draw.choice([0, 1, -170])),
-            "prob_good": draw.choice([None, math.nan, -1.0, math.inf]) if draw.random() < 0.05 else scorers[scorer](label),
+            "prob_good": draw.choice(ODD_PROBABILITIES) if draw.random() < 0.05 else scorers[scorer](label),
             "label": draw.choice([None, -1, 2]) if draw.random() < 0.05 else label,
         }
         rows += [row] * draw.choice([1, 1, 1, 2])

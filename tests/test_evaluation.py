@@ -31,7 +31,8 @@ def random_rows():
 
 def test_roc_points_by_hand(scores_of):
     points = sorted(roc.roc_points(scores_of(SIX_ROWS)).collect())
-    assert [row[:4] for row in points] == [(0, math.inf, 0, 0), (1, 0.9, 1, 0), (2, 0.8, 2, 1), (3, 0.4, 3, 1), (4, 0.1, 3, 3)]
+    expected = [(0, math.inf, 0, 0), (1, 0.9, 1, 0), (2, 0.8, 2, 1), (3, 0.4, 3, 1), (4, 0.1, 3, 3)]
+    assert [row[:4] for row in points] == expected
     assert roc.roc_points(scores_of(SIX_ROWS), drop_intermediate=False).count() == 6
 
 
@@ -48,7 +49,8 @@ def test_one_class_has_no_auc_and_no_cutoff(scores_of):
 
 def test_counts_beyond_64_bit_products_do_not_overflow(spark):
     many = 10**12
-    tallied = Scores(from_records(spark, [(0.9, 3 * many, many), (0.1, many, 3 * many)], "score double, good long, bad long"))
+    counts = [(0.9, 3 * many, many), (0.1, many, 3 * many)]
+    tallied = Scores(from_records(spark, counts, "score double, good long, bad long"))
     assert roc.exact_auc(tallied).first().auc == 0.75
     assert roc.best_cutoffs(tallied).collect() == [(0.9, 0.75, 0.25, 0.5)]
 
@@ -64,7 +66,8 @@ def test_quality_agrees_with_spark_ml(spark, scores_of, random_rows):
     predictions = from_records(spark, rows, "rawPrediction double, label double, prediction double")
     assert quality.auc == pytest.approx(BinaryClassificationEvaluator(numBins=0).evaluate(predictions))
     for ours, theirs in zip(weighted_metrics(), ("accuracy", "weightedPrecision", "weightedRecall", "f1")):
-        assert quality[ours] == pytest.approx(MulticlassClassificationEvaluator(metricName=theirs).evaluate(predictions))
+        evaluator = MulticlassClassificationEvaluator(metricName=theirs)
+        assert quality[ours] == pytest.approx(evaluator.evaluate(predictions))
 
 
 def test_a_class_that_is_never_predicted(scores_of):

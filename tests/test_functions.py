@@ -45,7 +45,8 @@ def test_extreme_margins_neither_overflow_nor_fail(evaluate):
 
 
 def test_an_age_on_an_edge_belongs_to_the_older_band(evaluate):
-    assert evaluate(AGE_BANDS.of("x"), [29, 30, 49, 50, None], "bigint") == ["Young", "Middle", "Middle", "Senior", None]
+    bands = evaluate(AGE_BANDS.of("x"), [29, 30, 49, 50, None], "bigint")
+    assert bands == ["Young", "Middle", "Middle", "Senior", None]
     assert evaluate(AGE_BANDS.of("x"), [math.nan]) == [None]
 
 
@@ -89,4 +90,5 @@ def test_csv_fields_follow_strict_quoting(evaluate):
     values = F.transform(csv_text.split_fields(F.col("x")), csv_text.field_text)
     # The last three lines are broken on purpose.
     lines = ["a,,b ", '"a,b","",c,', '"say ""hi"""', 'a"b,c', '"a"b,c', '"a,b']
-    assert evaluate(values, lines, "string") == [["a", None, "b "], ["a,b", None, "c", None], ['say "hi"'], None, None, None]
+    expected = [["a", None, "b "], ["a,b", None, "c", None], ['say "hi"'], None, None, None]
+    assert evaluate(values, lines, "string") == expected

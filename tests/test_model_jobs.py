@@ -106,8 +106,8 @@ def test_key_findings(spark, data_dir, sides):
 def check_tune_model(spark, data_dir, output_dir):
     mean_aucs, best, winner, holdout_auc = tuning_results(*brute.split(brute.read_rows(data_dir, "applicants")))
     expected = [
-        (n, PENALTIES[n // 2], (50, 100)[n % 2], mean_aucs[n // 2], n == 2 * best, holdout_auc if n == 2 * best else None)
-        for n in range(6)
+        (n, PENALTIES[n // 2], cap, mean_aucs[n // 2], n == 2 * best, holdout_auc if n == 2 * best else None)
+        for n, cap in enumerate([50, 100] * 3)
     ]
     assert_same_rows(development.tune_model(spark, data_dir, output_dir).collect(), expected, absolute=1e-7)
     assert_same_rows(load_model(spark, f"{output_dir}/tuned_model").terms(), winner.terms(), absolute=1e-7)
@@ -182,7 +182,8 @@ def check_models_per_branch(spark, data_dir, output_dir):
             model = brute.fit(rows)
             expected.append((branch, n_good, n_bad, model.log_loss(rows), model.auc(rows)))
             parameters.append((branch, *model.deviations.tolist(), *model.weights.tolist(), model.intercept))
-            codes += [(branch, name, text, code) for name in brute.TEXTS for code, text in enumerate(model.levels[name])]
+            for name, levels in model.levels.items():
+                codes += [(branch, name, text, code) for code, text in enumerate(levels)]
 
     assert_same_rows(group_models.models_per_branch(spark, data_dir, output_dir).collect(), expected, absolute=1e-7)
     stored = spark.read.parquet(f"{output_dir}/branch_models").collect()
@@ -283,7 +284,7 @@ def test_run_on_a_keyless_csv_recovers_a_planted_signal(spark, tmp_path):
     result = workflow.run_on_csv(spark, str(tmp_path / "applicants.csv"), str(tmp_path / "out")).first()
     assert result.n_records == len(rows) and min(result.auc, result.best_cv_auc, result.tuned_auc) > 0.8
     strongest = spark.read.parquet(str(tmp_path / "out" / "feature_ranking")).where("importance_rank <= 2").collect()
-    assert {(row.feature, row.direction) for row in strongest} == {("income", "increases"), ("repayment_history", "increases")}
+    assert {row.feature for row in strongest if row.direction == "increases"} == {"income", "repayment_history"}
     assert load_model(spark, str(tmp_path / "out" / "model")).features.names == tuple(brute.FEATURE_NAMES)
 
 

@@ -44,7 +44,9 @@ def finite_sides(spark, small_dir):
 
 
 def spark_ml_pipeline():
-    indexers = [StringIndexer(inputCol=text, outputCol=code, handleInvalid="keep") for text, code in FEATURES.categories.items()]
+    indexers = [
+        StringIndexer(inputCol=text, outputCol=code, handleInvalid="keep") for text, code in FEATURES.categories.items()
+    ]
     assembler = VectorAssembler(inputCols=list(FEATURES.names), outputCol="unscaled")
     scaler = StandardScaler(inputCol="unscaled", outputCol="features")
     return Pipeline(stages=[*indexers, assembler, scaler, LogisticRegression(regParam=0.01, tol=1e-12)])
@@ -81,7 +83,7 @@ def test_a_reloaded_model_equals_the_saved_one(spark, orders, tmp_path):
     path = str(tmp_path / "model")
     for features in (SHOP_FEATURES, FeatureSet(("basket",), label="paid")):
         model = train(orders, features, threshold=0.3).model
-        save_model(spark, model, path, mode="overwrite")
+        save_model(spark, model, path)
         assert load_model(spark, path) == model
 
 
@@ -99,7 +101,8 @@ def test_scores_agree_with_a_spark_ml_pipeline_which_can_also_be_loaded(spark, f
     pipeline.save(str(tmp_path / "pipeline"))
     columns = ["applicant_id", vector_to_array("probability")[1], F.col("prediction").cast("int")]
     expected = pipeline.transform(holdout).select(columns).collect()
-    for model, tolerance in ((train(training, FEATURES).model, 1e-5), (load_model(spark, str(tmp_path / "pipeline")), 1e-12)):
+    trained, loaded = train(training, FEATURES).model, load_model(spark, str(tmp_path / "pipeline"))
+    for model, tolerance in ((trained, 1e-5), (loaded, 1e-12)):
         scored = model.score(holdout).select("applicant_id", "prob_good", "prediction")
         assert_same_rows(scored.collect(), expected, absolute=tolerance)
 

@@ -64,7 +64,7 @@ def test_running_totals_do_not_depend_on_the_ranges(spark, cuts):
 def test_row_numbers_continue_across_partitions(spark, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(3)
-    rows = [(draw.choice(["a", "a", "b", None]), draw.choice([None, 7, 7, draw.randrange(20)]), key) for key in range(900)]
+    rows = [(draw.choice(["a", "a", "b", None]), draw.choice([None, 7, 7, draw.randrange(20)]), n) for n in range(900)]
     expected = []
     for group in ("a", "b", None):
         in_order = sorted((row for row in rows if row[0] == group), key=lambda row: (row[1] is not None, row[1:]))

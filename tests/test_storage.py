@@ -36,6 +36,17 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert table.collect() == [(28, 0.75, "a, b"), (45, None, "c")]
 
 
+def test_an_output_is_replaced_only_by_a_complete_one(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    write_csv(spark.range(2), path)
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_csv(spark.range(3).selectExpr("if(id < 2, id, raise_error('stopped by the test')) AS id"), path)
+    assert read_csv(spark, path).count() == 2
+    write_csv(spark.range(5), path)
+    assert read_csv(spark, path).count() == 5
+    assert len(list(tmp_path.glob(".replaced-numbers-*"))) == 1
+
+
 def test_records_may_be_sequences_or_mappings(spark):
     assert from_records(spark, [(1, "a"), {"name": "b"}], "id int, name string").collect() == [(1, "a"), (None, "b")]
     with pytest.raises(ValueError, match="shorter"):

@@ -10,6 +10,11 @@ from tests import brute_force as brute
 from tests.made_up import application, outcome, saved_model
 from tests.support import assert_matches_sql, write_tables
 
+MERGED_TABLES = {
+    upkeep.upsert_decisions: upkeep_sql.CURRENT_DECISIONS,
+    upkeep.merge_outcomes: upkeep_sql.LABELLED_APPLICATIONS,
+}
+
 
 def test_labelled_dataset_has_no_score_and_replaces_earlier_output(spark, awkward_dir, tmp_path, reported):
     for _ in range(2):
@@ -17,14 +22,16 @@ def test_labelled_dataset_has_no_score_and_replaces_earlier_output(spark, awkwar
     written = read_csv(spark, str(tmp_path / "dataset"))
     assert written.columns == ["profile_id", *brute.NUMBERS, *brute.TEXTS, "label"]
     assert written.count() == len(labels)
-    assert reported("labelled dataset")[-1] == {"n_rows": len(labels), "n_good": labels.count(1), "n_bad": labels.count(0)}
+    counts = {"n_rows": len(labels), "n_good": labels.count(1), "n_bad": labels.count(0)}
+    assert reported("labelled dataset")[-1] == counts
 
 
 def test_rejected_lines_keep_their_place_text_and_reason(spark, small_dir, awkward_dir, tmp_path):
     for data_dir in (small_dir, awkward_dir):
-        status_of = {row.line_id: row.status for row in intake.load_applicant_files(spark, data_dir, str(tmp_path)).collect()}
-    lines = brute.read_rows(awkward_dir, "applicant_lines")
-    rejected = [(*line.values(), status_of[line["line_id"]]) for line in lines if status_of.get(line["line_id"], "ok") != "ok"]
+        loaded = intake.load_applicant_files(spark, data_dir, str(tmp_path))
+    status_of = dict(loaded.select("line_id", "status").collect())
+    lines = {line["line_id"]: line for line in brute.read_rows(awkward_dir, "applicant_lines")}
+    rejected = [(*lines[key].values(), status) for key, status in status_of.items() if status != "ok"]
     quarantine = spark.read.parquet(str(tmp_path / "loaded_applicants" / "route=quarantine"))
     assert sorted(row[:5] for row in quarantine.collect()) == sorted(rejected)
     accepted = spark.read.parquet(str(tmp_path / "loaded_applicants" / "route=accepted"))
@@ -33,7 +40,8 @@ def test_rejected_lines_keep_their_place_text_and_reason(spark, small_dir, awkwa
 
 def test_only_blocking_problems_send_a_revision_to_quarantine(spark, tmp_path):
     rows = [application(1), application(1), application(2, age=99, age_group="Old"), application(3, income=None)]
-    intake.validate_applications(spark, write_tables(tmp_path, applications=rows, saved_models=[saved_model(1)]), str(tmp_path))
+    data_dir = write_tables(tmp_path, applications=rows, saved_models=[saved_model(1)])
+    intake.validate_applications(spark, data_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "checked_applications"))
     assert sorted(stored.select("application_id", "route", "problems.problem").collect()) == [
         (1, "accepted", []),
@@ -55,13 +63,9 @@ def test_evaluation_report_replaces_an_earlier_one(spark, small_dir, awkward_dir
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), statement, awkward_dir)
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [(upkeep.upsert_decisions, upkeep_sql.CURRENT_DECISIONS), (upkeep.merge_outcomes, upkeep_sql.LABELLED_APPLICATIONS)],
-    ids=["decisions", "outcomes"],
-)
-def test_merging_resumes_after_a_stop_and_ignores_a_replay(spark, awkward_dir, tmp_path, monkeypatch, reported, job, statement):
-    rename = Files.rename
+@pytest.mark.parametrize("job", MERGED_TABLES, ids=lambda job: job.__name__)
+def test_merging_resumes_after_a_stop_and_ignores_a_replay(spark, awkward_dir, tmp_path, monkeypatch, reported, job):
+    statement, rename = MERGED_TABLES[job], Files.rename
 
     def stop_before_second_commit(files, source, target):
         if target.endswith("batch=1"):
@@ -81,7 +85,8 @@ def test_merging_resumes_after_a_stop_and_ignores_a_replay(spark, awkward_dir, t
 
 def test_later_runs_pick_up_late_rows_of_a_merged_month(spark, tmp_path):
     data_dir, output_dir = write_tables(tmp_path / "data", saved_models=[saved_model(1)]), str(tmp_path / "out")
-    for arriving in ([application(1, 2, day=40), application(2)], [application(1, 1, day=70), application(2, 2, age=None)]):
+    early, late = [application(1, 2, day=40), application(2)], [application(1, 1, day=70), application(2, 2, age=None)]
+    for arriving in (early, late):
         write_tables(data_dir, applications=arriving)
         result = upkeep.upsert_decisions(spark, data_dir, output_dir)
     assert sorted(row[:3] for row in result.collect()) == [(1, 2, "scored"), (2, 2, "unscorable")]
@@ -127,5 +132,6 @@ def test_a_better_challenger_is_published_once(spark, sample_dir, tmp_path):
 def test_nothing_is_published_without_recent_outcomes(spark, awkward_dir, tmp_path):
     data_dir = with_live_model(awkward_dir, tmp_path / "data", saved_model(4), loan_outcomes=[])
     contenders = renewal.promote_better_model(spark, data_dir, str(tmp_path / "out")).collect()
-    assert [(row.role, row.auc, row.is_live) for row in contenders] == [("incumbent", None, True), ("challenger", None, False)]
+    verdicts = [(row.role, row.auc, row.is_live) for row in contenders]
+    assert verdicts == [("incumbent", None, True), ("challenger", None, False)]
     assert not (tmp_path / "out").exists()

@@ -66,7 +66,8 @@ def test_streamed_lines_are_typed_or_quarantined(spark, awkward_dir, tmp_path):
 
 def test_unscorable_revisions_are_quarantined_once_with_their_reason(spark, tmp_path):
     broken = application(2, age=None, credit_utilization=float("inf"))
-    data_dir = write_tables(tmp_path, n_files=2, applications=[application(1), broken, broken], saved_models=[saved_model(1)])
+    rows = [application(1), broken, broken]
+    data_dir = write_tables(tmp_path, n_files=2, applications=rows, saved_models=[saved_model(1)])
     decisions.stream_score_applications(spark, data_dir, str(tmp_path / "out"), FILE_BY_FILE)
     quarantine = spark.read.parquet(str(tmp_path / "out" / "streamed_scores")).where("route = 'quarantine'")
     assert quarantine.select("application_id", "at_fault").collect() == [(2, "age,credit_utilization")]
@@ -91,7 +92,10 @@ def test_an_outcome_waits_for_its_application(spark, tmp_path):
         ({"loan_outcomes": [outcome(10, 1, label=1)]}, set()),
         ({"loan_outcomes": [outcome(11, 1, label=None)]}, set()),
         ({"applications": [application(1)]}, {(10, 1)}),
-        ({"applications": [application(1, 2)], "loan_outcomes": [outcome(12, 1, label=0)]}, {(10, 1), (10, 2), (12, 1), (12, 2)}),
+        (
+            {"applications": [application(1, 2)], "loan_outcomes": [outcome(12, 1, label=0)]},
+            {(10, 1), (10, 2), (12, 1), (12, 2)},
+        ),
     ]
     for arriving, pairs in steps:
         matches = decisions.stream_join_outcomes(spark, write_tables(data_dir, **arriving), str(tmp_path / "out"))
