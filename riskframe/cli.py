@@ -71,8 +71,11 @@ def _is_job(function: Callable) -> bool:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
+    flag = f"--{name.replace('_', '-')}"
     if default is inspect.Parameter.empty:
         command.add_argument(name)
+    elif default is False:
+        command.add_argument(flag, action="store_true")
     elif isinstance(default, Pace):
         command.add_argument(
             "--every",
@@ -84,11 +87,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         )
     else:
         kind, hint = (str, None) if default is None else (type(default), f"default: {default}")
-        command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=hint)
+        command.add_argument(flag, type=kind, default=default, help=hint)
 
 
 def _new_session(job_name: str) -> SparkSession:
     settings = SparkConf().setAppName(f"riskframe {job_name}").set("spark.ui.enabled", "false")
-    # Recording a Python call site for every column expression doubles the time that planning takes.
+    # Recording a Python call site for every column expression slows down building wide plans.
     settings.set("spark.python.sql.dataFrameDebugging.enabled", "false")
     return SparkSession.builder.config(conf=settings).getOrCreate()

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
@@ -70,10 +71,7 @@ def fit_together(
             trials = defaultdict(dict)
             for index in running:
                 trials[problems[index].design][index] = searches[index].trial
-            per_task = blocks.mapInArrow(partial(newton.sum_partition, dict(trials), names), _SUMS_SCHEMA)
-            totals = per_task.groupBy("model", "slot").agg(F.sum("value").alias("value")).toArrow()
-            in_order = totals.sort_by([("model", "ascending"), ("slot", "ascending")])["value"].to_numpy()
-            for index, sums in zip(running, in_order.reshape(len(running), -1)):
+            for index, sums in zip(running, _sum_over_blocks(blocks, names, dict(trials)).reshape(len(running), -1)):
                 searches[index].advance(sums)
 
     return [
@@ -136,3 +134,12 @@ def fit_per_group(
         records = [{group: row[group], **vars(path[-1])} for row, path in zip(groups, paths)]
         fitted.append(from_records(spark, records, schema))
     return reduce(DataFrame.union, fitted)
+
+
+def _sum_over_blocks(blocks: DataFrame, names: Sequence[str], trials: dict[Design, dict]) -> np.ndarray:
+    """One pass: the ``likelihood_sums`` of every trial over all rows, one model after another."""
+    # Every task sends one set of sums, so there are only a few tasks per core.
+    n_tasks = 4 * blocks.sparkSession.sparkContext.defaultParallelism
+    per_task = blocks.coalesce(n_tasks).mapInArrow(partial(newton.sum_partition, trials, names), _SUMS_SCHEMA)
+    totals = per_task.groupBy("model", "slot").agg(F.sum("value").alias("value")).toArrow()
+    return totals.sort_by([("model", "ascending"), ("slot", "ascending")])["value"].to_numpy()

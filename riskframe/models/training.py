@@ -22,8 +22,8 @@ from riskframe.workspace import cached
 DEFAULT_PENALTY = 0.01
 DEFAULT_MAX_ITER = 100
 
-# Tighter than Spark's default. It costs about two more passes and makes weights repeat to many digits.
-_TOLERANCE = 1e-10
+# Gives weights to about six decimals. Any tighter, and the line search starts to chase rounding noise.
+_TOLERANCE = 1e-7
 
 
 class MissingClassError(ValueError):

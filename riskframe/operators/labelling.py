@@ -29,7 +29,7 @@ def label_by_median(rows: DataFrame, score: str, by: Sequence[str] = ()) -> Data
 
 def label_by_approx_median(rows: DataFrame, score: str, rank_error: float = 0.0005) -> DataFrame:
     """Like ``label_by_median``, with a cutoff from one pass whose rank is off by at most ``rank_error``."""
-    cutoff = rows.agg(F.percentile_approx(score, 0.5, round(1 / rank_error))).first()[0]
+    (cutoff,) = rows.approxQuantile(score, [0.5], rank_error) or [None]
     return _label_above(rows, score, F.lit(cutoff))
 
 

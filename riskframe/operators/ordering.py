@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskframe.functions.numeric import is_finite
 from riskframe.operators.lookup import lookup_join
 from riskframe.workspace import materialize
 
@@ -45,8 +46,9 @@ class ValueRanges:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_ranges = min(max(partitions * _RANGES_PER_PARTITION, _MIN_RANGES), _MAX_RANGES)
         hashed = rows.select(F.col(value).cast("double").alias("value"), F.xxhash64(*by, value).alias("hash"))
-        probes = hashed.groupBy(F.pmod("hash", F.lit(n_ranges * _PROBES_PER_RANGE))).agg(F.min_by("value", "hash"))
-        values = sorted(probe for _, probe in probes.collect() if probe is not None and math.isfinite(probe))
+        slot = F.pmod("hash", F.lit(n_ranges * _PROBES_PER_RANGE))
+        probes = hashed.groupBy(slot).agg(F.min_by("value", "hash").alias("probe")).where(is_finite("probe"))
+        values = sorted(probes.toArrow()["probe"].to_pylist())
         return cls(tuple(dict.fromkeys(values[::_PROBES_PER_RANGE])) or (0.0,))
 
     def assign(self, rows: DataFrame, value: str) -> DataFrame:

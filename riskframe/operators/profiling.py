@@ -28,8 +28,12 @@ def shape(rows: DataFrame) -> DataFrame:
 
 
 def preview(rows: DataFrame, key: str, n_rows: int = 5) -> DataFrame:
-    """The rows with the lowest keys, which are the same however the table is stored."""
-    return rows.orderBy(key).limit(n_rows)
+    """The rows with the lowest keys, which are the same however the table is stored.
+
+    The key column is searched first, so that the other columns are read only where those rows lie.
+    """
+    last_key = rows.select(key).orderBy(key).limit(n_rows).agg(F.max(key)).first()[0]
+    return rows.where(F.isnull(key) | (F.col(key) <= last_key)).orderBy(key).limit(n_rows)
 
 
 def profile(rows: DataFrame, described: Sequence[str], checked: Sequence[str], label: str = "label") -> DataFrame:
@@ -122,18 +126,19 @@ def describe_by_class(rows: DataFrame, columns: Sequence[str], label: str = "lab
 def approx_percentiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
 ) -> DataFrame:
-    """Percentiles of each column's finite values from one pass, their ranks off by at most ``rank_error``."""
-    shares = [percent / 100 for percent in percents]
+    """Percentiles of each column's finite values, their ranks off by at most ``rank_error``, and exact counts.
+
+    ``approxQuantile`` merges the tasks' sketches in a tree, where ``percentile_approx`` uses one task.
+    """
     finite = rows.select(*(finite_value(name).alias(name) for name in columns))
-    sketched = finite.agg(
-        *(F.count(name).alias(f"{name}_count") for name in columns),
-        *(F.percentile_approx(name, shares, round(1 / rank_error)).alias(name) for name in columns),
-    )
+    estimates = finite.approxQuantile(list(columns), [percent / 100 for percent in percents], rank_error)
     per_column = as_rows(
-        {"column_name": name, "n_finite": F.col(f"{name}_count"), "values": F.col(name)} for name in columns
+        {"column_name": name, "n_finite": F.col(name), "values": F.lit(values).cast("array<double>")}
+        for name, values in zip(columns, estimates)
     )
     return (
-        sketched.select(per_column)
+        finite.agg(*(F.count(name).alias(name) for name in columns))
+        .select(per_column)
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
         .select("column_name", "pct", "n_finite", F.get("values", "position").alias("value"))
     )

@@ -57,7 +57,7 @@ def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate seven percentiles of every numeric attribute in one pass."""
+    """Estimate seven percentiles of every numeric attribute from small sketches, without sorting."""
     return profiling.approx_percentiles(read_table(spark, data_dir, "applicants"), NUMBERS, PERCENTS)
 
 
@@ -73,5 +73,5 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_table(applicants: DataFrame) -> DataFrame:
     """Report the schema and five sample rows of an applicant table, and return its profile."""
     report("schema", columns=dict(applicants.dtypes))
-    report("sample", rows=[row.asDict() for row in profiling.preview(applicants, "applicant_id").collect()])
+    report("sample", rows=[row.asDict() for row in applicants.take(5)])
     return profiling.profile(applicants, described=DESCRIBED, checked=NUMBERS)

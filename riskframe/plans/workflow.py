@@ -40,15 +40,18 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _develop(applicants, output, release=lambda model: deploy(model, applications, output))
 
 
-def run_on_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def run_on_csv(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Profile, train, evaluate, tune, save and report, starting from a labelled CSV file or folder.
 
-    The CSV needs a header, the eight attributes and ``label``; types are inferred. Without an
-    ``applicant_id`` column, a hash of the attributes stands in for it, so a person who was entered
-    twice cannot land on both sides of the split. Outputs and result are those of ``end_to_end_run``,
-    less ``dataset`` and ``application_scores``.
+    The CSV needs a header, the eight attributes and ``label``; types are inferred. Set ``multi_line``
+    if fields hold line breaks. Without an ``applicant_id`` column, a hash of the attributes stands in
+    for it, so a person who was entered twice cannot land on both sides of the split.
+
+    Outputs and result are those of ``end_to_end_run``, less ``dataset`` and ``application_scores``.
     """
-    output, applicants = OutputFolder(spark, output_dir), read_csv(spark, csv_path)
+    output, applicants = OutputFolder(spark, output_dir), read_csv(spark, csv_path, multi_line=multi_line)
     if "applicant_id" not in applicants.columns:
         applicants = applicants.withColumn("applicant_id", F.xxhash64(*FEATURES.inputs))
     return _develop(applicants, output, release=lambda model: save_model(spark, model, output.path("model")))

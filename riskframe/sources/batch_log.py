@@ -33,6 +33,10 @@ class BatchLog:
         """The folder of a batch."""
         return posixpath.join(self._root, f"{BATCH}={number}")
 
+    def has(self, number: int) -> bool:
+        """Whether this batch is finished."""
+        return self._files.exists(self.path(number))
+
     def numbers(self) -> list[int]:
         """The numbers of the finished batches, in order."""
         return sorted(int(path.rpartition("=")[2]) for path in self._files.matching(self.path("*")))
@@ -56,7 +60,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, number: int, tag: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Commit rows as a batch. If that batch is already there, the rows are a replay and are not stored."""
-        if self._files.exists(self.path(number)):
+        if self.has(number):
             # A replayed micro-batch must still be computed, or its stream's state is not rebuilt.
             rows.write.format("noop").mode("append").save()
         else:

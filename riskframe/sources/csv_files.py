@@ -30,10 +30,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     replace_folder(rows.sparkSession, path, writer.csv)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read a CSV file or folder, failing on a malformed record.
 
-    Without a schema the types are inferred, at the cost of one more pass over the files.
+    Without a schema the types are inferred, at the cost of one more pass over the files. Turn
+    ``multi_line`` off if no field holds a line break; many tasks can then share one large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)

@@ -1,7 +1,8 @@
 """Parquet tables with one row per key that are kept current batch by batch.
 
-A batch writes only its own changes, and reading folds them together. Every so often the folded rows
-are stored as a snapshot, after which older files are no longer read.
+A batch writes only its own changes, and reading folds them together. So that reading stays cheap,
+every 32 batches are folded into one digest, every 32 such digests into a larger one, and so on. A row
+is thus rewritten only a few times in the table's life.
 """
 
 from __future__ import annotations
@@ -20,44 +21,62 @@ from riskframe.sources.batch_log import BATCH, BatchLog
 
 
 class MaintainedTable(ABC):
-    """The storage that both kinds of table share."""
+    """The storage that both kinds of table share. Batches are numbered from 0 without gaps."""
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], snapshot_every: int = 32
+        self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], digest_every: int = 32
     ) -> None:
         self._changes = BatchLog(spark, posixpath.join(root, "changes"))
-        self._snapshots = BatchLog(spark, posixpath.join(root, "snapshots"))
+        self._digests = BatchLog(spark, posixpath.join(root, "digests"))
         self._schema = schema
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._digest_every = digest_every
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._fold(self._stored()).select(*self._schema.names)
+        return self._folded(range(self._changes.next_number()))
 
     def apply(self, changes: DataFrame, number: int, tag: str | None = None) -> None:
         """Commit the changes of one batch, with one row per key. Applying a number again changes nothing."""
         self._changes.append(changes.select(*self._schema.names), number, tag)
-        if (number + 1) % self._snapshot_every == 0 and self._changes.next_number() == number + 1:
-            self._snapshots.append(self.read(), number)
-
-    def _stored(self) -> DataFrame:
-        snapshot = self._snapshots.numbers()[-1:]
-        since = [number for number in self._changes.numbers() if number > max(snapshot, default=-1)]
-        changes = self._changes.read(self._schema, since)
-        return changes.union(self._snapshots.read(self._schema, snapshot)) if snapshot else changes
+        covered = self._covered_by_digest(number)
+        if len(covered) > 1:
+            self._digests.append(self._folded(covered), number)
+
+    def changes_in(self, batches: range) -> DataFrame:
+        """What these batches wrote, taken from digests where there are any, with the batch numbers."""
+        digests, singles, number = [], [], batches.stop - 1
+        while number in batches:
+            covered = self._covered_by_digest(number)
+            if len(covered) > 1 and covered.start in batches and self._digests.has(number):
+                digests.append(number)
+                number = covered.start - 1
+            else:
+                singles.append(number)
+                number -= 1
+        changes = self._changes.read(self._schema, singles)
+        return changes.union(self._digests.read(self._schema, digests)) if digests else changes
+
+    def _covered_by_digest(self, number: int) -> range:
+        size = 1
+        while (number + 1) % (size * self._digest_every) == 0:
+            size *= self._digest_every
+        return range(number + 1 - size, number + 1)
+
+    def _folded(self, batches: range) -> DataFrame:
+        return self._fold(self.changes_in(batches)).select(*self._schema.names)
 
     @abstractmethod
-    def _fold(self, stored: DataFrame) -> DataFrame:
-        """Reduce the stored rows, which carry their batch numbers, to one per key."""
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        """Reduce changes, which carry their batch numbers, to one row per key."""
 
 
 class TotalsTable(MaintainedTable):
     """A batch's numbers are added to those stored under the same key."""
 
-    def _fold(self, stored: DataFrame) -> DataFrame:
+    def _fold(self, changes: DataFrame) -> DataFrame:
         amounts = [name for name in self._schema.names if name not in self._key]
-        return stored.groupBy(*self._key).agg(*(F.sum(name).alias(name) for name in amounts))
+        return changes.groupBy(*self._key).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 class UpsertTable(MaintainedTable):
@@ -72,15 +91,15 @@ class UpsertTable(MaintainedTable):
         must not be null. Only those columns of the stored rows are read, and only within ``key_range``
         if the rows' least and greatest value of the first key column are given.
         """
-        stored = self._stored()
+        number = self._changes.next_number()
+        stored = self.changes_in(range(number))
         if key_range:
             stored = stored.where(F.col(self._key[0]).between(*key_range))
         stored = stored.selectExpr(*(f"`{name}` AS `_stored_{name}`" for name in (*self._key, *version)))
         superseded = [F.col(name) == F.col(f"_stored_{name}") for name in self._key]
         superseded.append(F.struct(*version) <= F.struct(*(f"_stored_{name}" for name in version)))
         # The batch is already sorted by key, and the stored side only grows, so it is never broadcast.
-        changes = newest(rows, self._key, version).join(stored.hint("merge"), superseded, "left_anti")
-        self.apply(changes, self._changes.next_number(), tag)
+        self.apply(newest(rows, self._key, version).join(stored.hint("merge"), superseded, "left_anti"), number, tag)
 
     def merge_by_period(self, rows: DataFrame, period: str, version: Sequence[str]) -> None:
         """Merge the rows one calendar period after another, skipping periods that were merged as they are now.
@@ -97,5 +116,5 @@ class UpsertTable(MaintainedTable):
                 self.merge(rows.where(F.col(period) == value), version, tag, key_range)
             report("batch", period=str(value), rows=n_rows, skipped=tag in merged)
 
-    def _fold(self, stored: DataFrame) -> DataFrame:
-        return newest(stored, self._key, [BATCH])
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return newest(changes, self._key, [BATCH])

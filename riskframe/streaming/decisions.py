@@ -78,9 +78,9 @@ def stream_join_outcomes(
     usable = read_stream(spark, data_dir, "loan_outcomes", pace.max_batch_bytes).where(has_label())
     outcomes = usable.select("outcome_id", "application_id", "label")
 
-    arrivals = BatchLog(spark, output.path("labelled_predictions_arrivals"))
+    arrivals_dir = output.path("labelled_predictions_arrivals")
     matches = BatchLog(spark, output.path("labelled_predictions"))
-    writer = join_feeds(outcomes, scores, "application_id", ("outcome_id", "revision"), arrivals, matches)
+    writer = join_feeds(outcomes, scores, "application_id", ("outcome_id", "revision"), arrivals_dir, matches)
     run_stream(spark, writer, output.path("labelled_predictions_checkpoint"), pace)
     stored = matches.read(outcomes.join(scores, "application_id").schema)
     return stored.select("outcome_id", "revision", "application_id", "label", "prob_good", "prediction")

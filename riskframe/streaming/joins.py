@@ -7,42 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.sources.batch_log import BatchLog
+from riskframe.sources.maintained import UpsertTable
 
 
 def join_feeds(
-    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], arrivals: BatchLog, matches: BatchLog
+    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], arrivals_dir: str, matches: BatchLog
 ) -> DataStreamWriter:
     """A stream that appends each pair of a left and a right row with the same key to ``matches``, once.
 
     ``ids`` names the column of each side that tells the rows of one key apart; copies count once.
 
     Spark's stream-stream join would keep every row in a state store for good, and all rows of a key
-    in one task. Here the rows wait as Parquet in ``arrivals``, and each micro-batch is an ordinary
+    in one task. Here the rows wait as Parquet in ``arrivals_dir``, and each micro-batch is an ordinary
     join, whose hot keys adaptive execution can split. The stored rows are sorted by key, so only
     those in the micro-batch's range of keys are read.
     """
     sides = {"left": left, "right": right}
-    tagged = [
+    tagged_left, tagged_right = (
         feed.withColumns({"side": F.lit(side), "row_id": F.col(row_id)})
         for (side, feed), row_id in zip(sides.items(), ids)
-    ]
-    identity = ["side", key, "row_id"]
+    )
+    both = tagged_left.unionByName(tagged_right, allowMissingColumns=True)
+    identity = [key, "side", "row_id"]
+    arrivals = UpsertTable(both.sparkSession, arrivals_dir, both.schema, identity)
 
     def of_side(rows: DataFrame, side: str) -> DataFrame:
         return rows.where(F.col("side") == side).select(*sides[side].columns)
 
     def match(batch: DataFrame, number: int) -> None:
-        earlier_numbers = [earlier for earlier in arrivals.numbers() if earlier < number]
-        waiting = arrivals.read(batch.schema, earlier_numbers)
-        if earlier_numbers:
+        waiting = arrivals.changes_in(range(number))
+        if number > 0:
             waiting = waiting.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
 
         unseen = batch.dropDuplicates(identity).join(waiting, identity, "left_anti")
-        arrivals.append(unseen.sortWithinPartitions("side", key), number, partition_by=["side"])
-        new = arrivals.read(batch.schema, [number])
+        arrivals.apply(unseen.sortWithinPartitions(key), number)
+        new = arrivals.changes_in(range(number, number + 1))
 
         with_new_left = of_side(new, "left").join(of_side(new.union(waiting), "right"), key)
         with_old_left = of_side(waiting, "left").join(of_side(new, "right"), key)
         matches.append(with_new_left.union(with_old_left), number)
 
-    return tagged[0].unionByName(tagged[1], allowMissingColumns=True).writeStream.foreachBatch(match)
+    return both.writeStream.foreachBatch(match)

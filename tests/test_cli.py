@@ -24,6 +24,7 @@ def test_every_job_has_help(capsys):
 def test_job_parameters_become_typed_options():
     parser = cli.build_parser()
     assert parser.parse_args(["promote_better_model", "data", "--min-gain", "0.01"]).min_gain == 0.01
+    assert parser.parse_args(["run_on_csv", "data.csv", "--multi-line"]).multi_line is True
     assert parser.parse_args(["stream_load_files", "data", "--every", "1 minute"]).pace == Pace(interval="1 minute")
 
 

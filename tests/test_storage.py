@@ -54,10 +54,10 @@ def test_records_may_be_sequences_or_mappings(spark):
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 1, 0), (2, 2, 1, 0, 1)])
-def test_merging_is_indifferent_to_order_replays_and_snapshots(spark, tmp_path, order):
+def test_merging_is_indifferent_to_order_replays_and_digests(spark, tmp_path, order):
     contents = [[(1, 1, "old"), (2, 5, "kept")], [(1, 2, "new"), (1, 2, "new"), (2, 4, "stale")], [(3, 1, "added")]]
     batches = [from_records(spark, rows, "id int, version int, note string") for rows in contents]
-    table = UpsertTable(spark, str(tmp_path), batches[0].schema, key=["id"], snapshot_every=2)
+    table = UpsertTable(spark, str(tmp_path), batches[0].schema, key=["id"], digest_every=2)
     assert table.read().isEmpty()
     for index in order:
         table.merge(batches[index], version=["version"])
@@ -67,12 +67,24 @@ def test_merging_is_indifferent_to_order_replays_and_snapshots(spark, tmp_path,
 
 def test_totals_count_each_batch_once(spark, tmp_path):
     batch = from_records(spark, [("a", 2), (None, -1)], "name string, amount bigint")
-    table = TotalsTable(spark, str(tmp_path), batch.schema, key=["name"], snapshot_every=2)
+    table = TotalsTable(spark, str(tmp_path), batch.schema, key=["name"], digest_every=2)
     for number in (0, 1, 1, 2, 1, 2):
         table.apply(batch, number)
     assert dict(table.read().collect()) == {"a": 6, None: -3}
 
 
+def test_reading_uses_the_largest_digests_and_survives_a_missing_one(spark, tmp_path):
+    batch = from_records(spark, [("a", 1)], "name string, amount bigint")
+    table = TotalsTable(spark, str(tmp_path), batch.schema, key=["name"], digest_every=2)
+    # A writer that makes no digests stands in for a run that stopped just before making one.
+    stopped = TotalsTable(spark, str(tmp_path), batch.schema, key=["name"], digest_every=100)
+    for number in range(9):
+        (stopped if number == 7 else table).apply(batch, number)
+    assert table.read().collect() == [("a", 9)]
+    folders = {"/".join(Path(path).parts[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"digests/batch=3", "digests/batch=5", "changes/batch=6", "changes/batch=7", "changes/batch=8"}
+
+
 def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
     def folder_of(table):
         return Path(urlparse(table.inputFiles()[0]).path).parent
