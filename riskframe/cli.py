@@ -9,10 +9,10 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe import plans, streaming
+from riskframe.session import session_builder
 from riskframe.streaming.runner import Pace
 from riskframe.workspace import scratch_scope
 
@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
 
-    spark = SparkSession.getActiveSession() or _new_session(job.__name__)
+    spark = SparkSession.getActiveSession() or session_builder(f"riskframe {job.__name__}").getOrCreate()
     with scratch_scope(spark):
         result = job(spark, **options)
         if result_path:
@@ -88,10 +88,3 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         kind, hint = (str, None) if default is None else (type(default), f"default: {default}")
         command.add_argument(flag, type=kind, default=default, help=hint)
-
-
-def _new_session(job_name: str) -> SparkSession:
-    settings = SparkConf().setAppName(f"riskframe {job_name}").set("spark.ui.enabled", "false")
-    # Recording a Python call site for every column expression slows down building wide plans.
-    settings.set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return SparkSession.builder.config(conf=settings).getOrCreate()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.evaluation.scores import Scores
 from riskframe.operators.ordering import RANGE, running_totals, sum_so_far
+from riskframe.workspace import materialize
 
 
 def exact_auc(scores: Scores, sums: Mapping[str, Column] | None = None) -> DataFrame:
@@ -49,7 +50,9 @@ def roc_points(scores: Scores, drop_intermediate: bool = True) -> DataFrame:
     if drop_intermediate:
         is_highest = F.expr("good_so_far = good AND bad_so_far = bad")
         points = points.where(is_highest | ~F.expr("good <=> good_next AND bad <=> bad_next"))
-    numbered = running_totals(points.withColumn("points", F.lit(1)), "score", ["points"], scores.by)
+    # Numbering reads the points twice; storing them keeps the scores from being sorted twice.
+    kept = materialize(points.drop("good", "bad", "good_next", "bad_next"))
+    numbered = running_totals(kept.withColumn("points", F.lit(1)), "score", ["points"], scores.by)
     is_origin = F.explode(F.expr("if(points_so_far = 1, array(true, false), array(false))"))
     return (
         numbered.withColumn("is_origin", is_origin)

@@ -9,32 +9,22 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from riskframe.functions.numeric import as_double
 from riskframe.models import newton
 from riskframe.models.model import Coefficients
 from riskframe.models.newton import Design
 from riskframe.models.training import DEFAULT_MAX_ITER, DEFAULT_PENALTY, TrainingSet
-from riskframe.operators.lookup import lookup_join
-from riskframe.sources.records import from_records
 from riskframe.workspace import cached
 
+# The arithmetic travels with the tasks, so executors do not need this package.
 cloudpickle.register_pickle_by_value(newton)
 
-# A group up to this size is fitted inside one task: about 20 MB with eight features.
-MAX_ROWS_PER_TASK = 250_000
-# Larger groups share passes in sets of this many, which bounds the sums that come back from a pass.
-MAX_GROUPS_PER_PASS = 5_000
-
 _PART = "_part"
 _BLOCK_SCHEMA = "part bigint, block binary"
 _SUMS_SCHEMA = "model bigint, slot bigint, value double"
@@ -71,7 +61,8 @@ def fit_together(
             trials = defaultdict(dict)
             for index in running:
                 trials[problems[index].design][index] = searches[index].trial
-            for index, sums in zip(running, _sum_over_blocks(blocks, names, dict(trials)).reshape(len(running), -1)):
+            per_model = _sum_over_blocks(blocks, names, dict(trials)).reshape(len(running), -1)
+            for index, sums in zip(running, per_model):
                 searches[index].advance(sums)
 
     return [
@@ -101,41 +92,6 @@ def fit_without_each(prepared: TrainingSet, penalty: float = DEFAULT_PENALTY) ->
     return {feature: path[-1] for feature, path in zip(left_out, paths)}
 
 
-def fit_per_group(
-    rows: DataFrame, statistics: DataFrame, group: str, columns: Sequence[str], label: str, penalty: float
-) -> DataFrame:
-    """A table of ``deviations``, ``weights`` and ``intercept`` for each group in ``statistics``.
-
-    ``statistics`` is the settled ``feature_statistics`` of the groups to fit, all with both labels.
-    Groups that it shows to be small are each fitted inside one task, however many there are. Large
-    groups are never brought together: they are fitted by ``fit_together`` where their rows lie.
-    """
-    spark, columns = rows.sparkSession, tuple(columns)
-    rows = rows.select(group, *map(as_double, (*columns, label)))
-    key = rows.select(group).schema.toNullable()
-    schema = StructType(key.fields[:])
-    schema.add("deviations", ArrayType(DoubleType())).add("weights", ArrayType(DoubleType())).add("intercept", "double")
-
-    def fit_small(table: pa.Table) -> pa.Table:
-        return pa.table({group: table[group][:1], **newton.fit_table(table, columns, label, penalty, DEFAULT_MAX_ITER)})
-
-    is_small = F.col("n_rows") <= MAX_ROWS_PER_TASK
-    small = lookup_join(rows, statistics.where(is_small).select(group), [group], "left_semi")
-    fitted = [small.groupBy(group).applyInArrow(fit_small, schema)]
-
-    large = statistics.where(~is_small).toLocalIterator()
-    while groups := list(islice(large, MAX_GROUPS_PER_PASS)):
-        numbered = [(row[group], part) for part, row in enumerate(groups)]
-        parts = from_records(spark, numbered, StructType(key.fields[:]).add(_PART, "integer"))
-        problems = [Problem(design_of(row, columns, [part]), penalty) for part, row in enumerate(groups)]
-        # Sorting inside each task makes for few and large blocks.
-        members = lookup_join(rows, parts, [group]).sortWithinPartitions(_PART)
-        paths = fit_together(members, problems, label, F.col(_PART))
-        records = [{group: row[group], **vars(path[-1])} for row, path in zip(groups, paths)]
-        fitted.append(from_records(spark, records, schema))
-    return reduce(DataFrame.union, fitted)
-
-
 def _sum_over_blocks(blocks: DataFrame, names: Sequence[str], trials: dict[Design, dict]) -> np.ndarray:
     """One pass: the ``likelihood_sums`` of every trial over all rows, one model after another."""
     # Every task sends one set of sums, so there are only a few tasks per core.

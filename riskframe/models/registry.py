@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +72,7 @@ class Registry:
     def as_row(self, release: Release, live_from: Column) -> DataFrame:
         """A model as a row that can be appended to the registry's table."""
         spark, model = self.table.sparkSession, release.model
-        record = {"model_id": release.model_id, "threshold": model.threshold, **vars(model.coefficients)}
+        record = {"model_id": release.model_id, "threshold": model.threshold, **asdict(model.coefficients)}
         for column, levels in self.level_columns.items():
             known = fetch_if_small(model.encoder.codes[column].as_table(spark), MAX_SMALL_ROWS)
             if known is None:

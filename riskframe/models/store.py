@@ -7,6 +7,7 @@ write commits both, so the codes of one model can never be read with the weights
 from __future__ import annotations
 
 import posixpath
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -35,7 +36,7 @@ def save_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
         "code_features": list(features.categories.values()),
         "label": features.label,
         "threshold": model.threshold,
-        **vars(model.coefficients),
+        **asdict(model.coefficients),
     }
     table = from_records(spark, [parameters], _PARAMETERS_SCHEMA)
     for column, codes in model.encoder.codes.items():

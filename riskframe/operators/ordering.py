@@ -22,7 +22,7 @@ from riskframe.workspace import materialize
 RANGE = "_range"
 
 _RANGES_PER_PARTITION = 8
-_MIN_RANGES = 128
+_MIN_RANGES = 256
 _MAX_RANGES = 32_768
 _PROBES_PER_RANGE = 8
 

@@ -10,12 +10,9 @@ from riskframe.evaluation.scores import Scores
 from riskframe.functions.numeric import log_loss, logit
 from riskframe.lending import FEATURES, usable_opinions
 from riskframe.models.encoding import encode_by_group, learn_group_codes
-from riskframe.models.families import fit_per_group
-from riskframe.models.features import feature_statistics
-from riskframe.models.model import PARAMETERS, margin
-from riskframe.models.training import DEFAULT_PENALTY
+from riskframe.models.model import PARAMETERS
+from riskframe.models.per_group import GroupedRows
 from riskframe.operators.labelling import has_label
-from riskframe.operators.lookup import lookup_join, settle
 from riskframe.reporting import report
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_table
@@ -39,17 +36,17 @@ def models_per_branch(spark: SparkSession, data_dir: str, output_dir: str | None
     labelled = applicants.where(has_label())
     codes = output.write_table("branch_codes", learn_group_codes(labelled, FEATURES, branch))
     encoded = encode_by_group(labelled.where(FEATURES.is_scorable()), FEATURES, branch, codes)
+    branches = GroupedRows(encoded, branch, FEATURES.names)
 
-    statistics = settle(feature_statistics(encoded, FEATURES.names, "label", [branch]))
+    statistics = branches.statistics()
     has_enough = F.least("n_good", "n_bad") >= MIN_ROWS_PER_LABEL
-    fitted = fit_per_group(encoded, statistics.where(has_enough), branch, FEATURES.names, "label", DEFAULT_PENALTY)
-    models = output.write_table("branch_models", fitted)
+    models = output.write_table("branch_models", branches.fit(statistics.where(has_enough)))
 
     sizes = applicants.select(branch).distinct().join(statistics.select(branch, "n_good", "n_bad"), branch, "left")
     left_out = output.write_table("branches_without_model", sizes.fillna(0).where(~has_enough))
     report("branch models", branches_without_model=left_out.count())
 
-    quality = margin_quality(Scores.of_margins(_with_margins(encoded, models, branch, FEATURES.names), [branch]))
+    quality = margin_quality(Scores.of_margins(branches.with_margins(models), [branch]))
     return quality.select(branch, "n_good", "n_bad", "log_loss", "auc")
 
 
@@ -60,13 +57,13 @@ def recalibrate_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     opinions = usable_opinions(read_table(spark, data_dir, "score_log"))
     rows = opinions.select("scorer", "label", logit("prob_good", PROBABILITY_CLIP).alias("log_odds"))
-    statistics = settle(feature_statistics(rows, ["log_odds"], "label", ["scorer"]).where("n_good > 0 AND n_bad > 0"))
-    corrections = fit_per_group(rows, statistics, "scorer", ["log_odds"], "label", CALIBRATION_PENALTY)
+    scorers = GroupedRows(rows, "scorer", ("log_odds",))
+    corrections = scorers.fit(scorers.statistics().where("n_good > 0 AND n_bad > 0"), CALIBRATION_PENALTY)
 
     slope = F.expr(f"coalesce(try_divide({PARAMETERS}.weights[0], {PARAMETERS}.deviations[0]), 0d)")
     good, bad = F.col("label"), 1 - F.col("label")
     return (
-        _with_margins(rows, corrections, "scorer", ["log_odds"])
+        scorers.with_margins(corrections)
         .groupBy("scorer")
         .agg(
             F.count("*").alias("n_rows"),
@@ -76,8 +73,3 @@ def recalibrate_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(log_loss(F.col("margin"), good, bad)).alias("log_loss_after"),
         )
     )
-
-
-def _with_margins(rows: DataFrame, models: DataFrame, group: str, feature_names: list[str]) -> DataFrame:
-    parameters = models.select(group, F.struct("deviations", "weights", "intercept").alias(PARAMETERS))
-    return lookup_join(rows, parameters, [group]).withColumn("margin", margin(feature_names))

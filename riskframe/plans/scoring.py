@@ -24,6 +24,7 @@ from riskframe.models.training import train
 from riskframe.operators.validation import ACCEPTED, QUARANTINE, ROUTE, on_route, with_route
 from riskframe.operators.versions import newest
 from riskframe.reporting import report
+from riskframe.sources.csv_files import read_csv
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_table
 from riskframe.workspace import materialize
@@ -40,6 +41,16 @@ def deploy_and_score(spark: SparkSession, data_dir: str, output_dir: str | None
     return deploy(train(training, FEATURES).model, applications, OutputFolder(spark, output_dir))
 
 
+def score_csv(spark: SparkSession, model_path: str, csv_path: str, multi_line: bool = False) -> DataFrame:
+    """Score the applicants in a CSV file or folder with the model in a folder.
+
+    Every row is returned, with null scores if a number is missing. Set ``multi_line`` if fields hold
+    line breaks.
+    """
+    applicants = read_csv(spark, csv_path, multi_line=multi_line)
+    return load_model(spark, model_path).score_all(applicants).select(applicants["*"], "prob_good", "prediction")
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every row of the application feed with the newest released model, without training.
 

@@ -80,7 +80,8 @@ def _develop(dataset: DataFrame, output: OutputFolder, release: Callable[[Logist
 def _publish_profile(applicants: DataFrame, output: OutputFolder) -> int:
     """Write and report the dataset's profile, and return its number of labelled rows."""
     profile = output.write_table("profile", profile_table(applicants))
-    figures = {f"{column}.{statistic}": value for column, statistic, value in profile.collect()}
+    without_stray_labels = profile.where("column_name != 'label' OR statistic IN ('count_0', 'count_1', 'count_null')")
+    figures = {f"{column}.{statistic}": value for column, statistic, value in without_stray_labels.collect()}
     report("profile", **figures)
     return int(figures.get("label.count_0", 0) + figures.get("label.count_1", 0))
 

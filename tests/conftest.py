@@ -4,10 +4,10 @@ import logging
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from riskframe.models import encoding, families
+from riskframe.models import encoding, per_group
 from riskframe.operators import lookup
+from riskframe.session import session_builder
 from tests import made_up
 from tests.support import write_tables
 
@@ -16,15 +16,12 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, so that a stray conversion shows."""
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        session_builder("riskframe tests")
+        .master("local[*]")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
@@ -77,8 +74,8 @@ def nothing_is_small(monkeypatch, session_settings):
     """Lower every size limit, so that a few rows take the paths that are meant for very many."""
     monkeypatch.setattr(lookup, "MAX_SMALL_ROWS", 0)
     monkeypatch.setattr(encoding, "MAX_INLINE_LEVELS", 2)
-    monkeypatch.setattr(families, "MAX_ROWS_PER_TASK", 60)
-    monkeypatch.setattr(families, "MAX_GROUPS_PER_PASS", 2)
+    monkeypatch.setattr(per_group, "MAX_ROWS_PER_TASK", 60)
+    monkeypatch.setattr(per_group, "MAX_GROUPS_PER_PASS", 2)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 

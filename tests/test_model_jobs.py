@@ -285,7 +285,12 @@ def test_run_on_a_keyless_csv_recovers_a_planted_signal(spark, tmp_path):
     assert result.n_records == len(rows) and min(result.auc, result.best_cv_auc, result.tuned_auc) > 0.8
     strongest = spark.read.parquet(str(tmp_path / "out" / "feature_ranking")).where("importance_rank <= 2").collect()
     assert {row.feature for row in strongest if row.direction == "increases"} == {"income", "repayment_history"}
-    assert load_model(spark, str(tmp_path / "out" / "model")).features.names == tuple(brute.FEATURE_NAMES)
+
+    new_lines = ["30,20000,9000,0.5,1,2,Student,Young", "50,140000,9000,0.5,9,2,Salaried,Senior", "50,,9000,0.5,9,2,,"]
+    (tmp_path / "new.csv").write_text("\n".join([",".join(rows[0]), *new_lines]))
+    scored = scoring.score_csv(spark, str(tmp_path / "out" / "model"), str(tmp_path / "new.csv"))
+    assert scored.columns == [*rows[0], "prob_good", "prediction"]
+    assert [row.prediction for row in scored.collect()] == [0, 1, None]
 
 
 def test_deploying_without_applications_scores_nothing(spark, awkward_dir, tmp_path):
