@@ -104,8 +104,7 @@ def learn_encoders(rows: DataFrame, features: FeatureSet, subsets: Sequence[Colu
     if few is not None:
         return [_inline_encoder(features, few.to_pylist(), frequency) for frequency in frequencies]
     counts = materialize(counts)
-    ranked = (_with_codes(counts.where(F.col(frequency) > 0), frequency) for frequency in frequencies)
-    return [Encoder.from_table(features, materialize(table)) for table in ranked]
+    return [_table_encoder(features, counts, frequency) for frequency in frequencies]
 
 
 def code_usage(rows: DataFrame, columns: Sequence[str], is_training: Column) -> DataFrame:
@@ -166,8 +165,15 @@ def _with_codes(counts: DataFrame, frequency: str, by: Sequence[str] = ()) -> Da
 
 def _inline_encoder(features: FeatureSet, counts: list[dict], frequency: str) -> Encoder:
     seen = sorted((row for row in counts if row[frequency]), key=lambda row: (-row[frequency], row["category"]))
-    codes = {
-        column: InlineCodes(tuple(row["category"] for row in seen if row["column_name"] == column))
-        for column in features.categories
-    }
+    codes = {}
+    for column in features.categories:
+        levels = tuple(row["category"] for row in seen if row["column_name"] == column)
+        codes[column] = InlineCodes(levels[: features.max_levels])
     return Encoder(features, codes)
+
+
+def _table_encoder(features: FeatureSet, counts: DataFrame, frequency: str) -> Encoder:
+    codes = _with_codes(counts.where(F.col(frequency) > 0), frequency)
+    if features.max_levels is not None:
+        codes = codes.where(F.col("code") < features.max_levels)
+    return Encoder.from_table(features, materialize(codes))

@@ -17,12 +17,14 @@ class FeatureSet:
     """Numeric columns, and text columns mapped to the names of the features that hold their codes.
 
     A code enters the model as a plain number, not one-hot, so an unseen category continues the
-    trend from the most common value to the rarest.
+    trend from the most common value to the rarest. With ``max_levels``, only that many of a column's
+    most common values get their own code, and the others share the code of unseen values.
     """
 
     numbers: tuple[str, ...]
     categories: Mapping[str, str] = field(default_factory=dict)
     label: str = "label"
+    max_levels: int | None = None
 
     @property
     def names(self) -> tuple[str, ...]:

@@ -64,7 +64,9 @@ class GroupedRows:
             return pa.table({group: table[group][:1], **fitted})
 
         members = lookup_join(self.rows, groups, [group], "left_semi").select(group, *map(as_double, (*names, label)))
-        return members.groupBy(group).applyInArrow(fit_group, self._model_schema())
+        # The cost lies in the fits, so the number of tasks is fixed rather than coalesced by bytes.
+        spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism, group)
+        return spread.groupBy(group).applyInArrow(fit_group, self._model_schema())
 
     def _fit_in_passes(self, statistics: Sequence[Row], penalty: float) -> DataFrame:
         spark, keys = self.rows.sparkSession, [row[self.group] for row in statistics]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.models.encoding import Encoder, InlineCodes, position_in
 from riskframe.models.features import FeatureSet
 from riskframe.models.model import PARAMETERS, Coefficients, LogisticModel, with_scores
-from riskframe.operators.lookup import MAX_SMALL_ROWS, fetch_if_small, lookup_join
+from riskframe.operators.lookup import fetch_if_small, lookup_join
 from riskframe.sources.records import from_records
 
 # The ids and release times of the models become part of the query, so their number is checked.
@@ -74,10 +74,10 @@ class Registry:
         spark, model = self.table.sparkSession, release.model
         record = {"model_id": release.model_id, "threshold": model.threshold, **asdict(model.coefficients)}
         for column, levels in self.level_columns.items():
-            known = fetch_if_small(model.encoder.codes[column].as_table(spark), MAX_SMALL_ROWS)
-            if known is None:
-                raise ValueError(f"{column} has too many values for one registry row; use save_model instead")
-            record[levels] = known.sort_by("code")["category"].to_pylist()
+            codes = model.encoder.codes[column]
+            if not isinstance(codes, InlineCodes):
+                raise ValueError(f"{column} has too many values for one registry row; train with max_levels")
+            record[levels] = codes.levels
         return from_records(spark, [record], self.table.schema.toNullable()).withColumn("live_from", live_from)
 
     def _releases(self) -> list[dict]:

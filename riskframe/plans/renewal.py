@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,6 +14,7 @@ from riskframe.evaluation.scores import Scores
 from riskframe.functions.metrics import accuracy, approval_rate
 from riskframe.functions.numeric import sigmoid
 from riskframe.lending import CANDIDATES, FEATURES, LIMITS, SPLIT, labelled_applications, model_registry
+from riskframe.models import encoding
 from riskframe.models.model import LogisticModel
 from riskframe.models.registry import Release
 from riskframe.models.store import save_model
@@ -68,9 +70,11 @@ def promote_better_model(
     older, recent = _older_and_recent_loans(spark, data_dir, recent_days)
     incumbent = _live_release(spark, data_dir, output.root)
     training = _challenger_rows(spark, data_dir, older)
+    # A release lists its category values in one row, so the very rarest share a code.
+    features = replace(FEATURES, max_levels=encoding.MAX_INLINE_LEVELS)
     tuning, incumbent_quality = side_by_side(
         spark,
-        lambda: cross_validate(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds),
+        lambda: cross_validate(training, features, CANDIDATES, SPLIT.fold(), SPLIT.n_folds),
         lambda: _quality(incumbent.model, recent),
     )
     quality = _quality(tuning.model, recent)

@@ -1,6 +1,7 @@
 """Encoding, fitting and storing models, also for feature sets other than the lender's."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -57,6 +58,8 @@ def check_codes(spark):
     new = from_records(spark, zip(["z", "a", "b", "A", None]), "town string")
     encoded = learn_encoder(training, SHOP_FEATURES).encode(new)
     assert dict(encoded.collect()) == {"z": 0, "a": 1, "b": 2, "A": 3, None: 3}
+    pooled = learn_encoder(training, replace(SHOP_FEATURES, max_levels=2)).encode(new)
+    assert dict(pooled.collect()) == {"z": 0, "a": 1, "b": 2, "A": 2, None: 2}
 
 
 def test_codes_follow_frequency_then_text(spark):
