@@ -107,14 +107,16 @@ class UpsertTable(MaintainedTable):
         A run that was stopped thus resumes where it was, and a later run merges only the periods
         that have gained rows. ``rows`` should be stored partitioned by the period.
         """
+        # As text, even a period in a year that Python's dates cannot carry finds its rows again.
+        name = F.col(period).cast("string")
         fingerprint = F.sum(F.xxhash64(*self._key, *version).cast("decimal(28)"))
-        periods = rows.groupBy(period).agg(F.count("*"), fingerprint, F.min(self._key[0]), F.max(self._key[0]))
+        periods = rows.groupBy(name).agg(F.count("*"), fingerprint, F.min(self._key[0]), F.max(self._key[0]))
         merged = self._changes.tags()
         for value, n_rows, checksum, *key_range in sorted(periods.collect()):
             tag = f"{n_rows}-{int(checksum) % 2**64:016x}"
             if tag not in merged:
-                self.merge(rows.where(F.col(period) == value), version, tag, key_range)
-            report("batch", period=str(value), rows=n_rows, skipped=tag in merged)
+                self.merge(rows.where(name == value), version, tag, key_range)
+            report("batch", period=value, rows=n_rows, skipped=tag in merged)
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         return newest(changes, self._key, [BATCH])

@@ -1,5 +1,7 @@
 """What batch jobs write, and what happens when they run again or were stopped."""
 
+from datetime import datetime
+
 import pytest
 
 from riskframe.lending import model_registry
@@ -92,6 +94,12 @@ def test_later_runs_pick_up_late_rows_of_a_merged_month(spark, tmp_path):
     assert sorted(row[:3] for row in result.collect()) == [(1, 2, "scored"), (2, 2, "unscorable")]
 
 
+def test_absurd_receipt_dates_are_merged_like_any_other(spark, tmp_path):
+    rows = [application(1, received_at=datetime.min), application(2, received_at=datetime.max)]
+    data_dir = write_tables(tmp_path, applications=rows, saved_models=[saved_model(1)])
+    assert_matches_sql(upkeep.upsert_decisions(spark, data_dir), upkeep_sql.CURRENT_DECISIONS, data_dir)
+
+
 def test_outcomes_are_set_aside_until_they_can_be_used(spark, tmp_path):
     outcomes = [outcome(1, 1, label=1), outcome(2, 1, label=2, day=140), outcome(3, 5, label=0), outcome(3, 5, label=0)]
     data_dir = write_tables(tmp_path / "data", applications=[application(1)], loan_outcomes=outcomes)
