@@ -52,22 +52,23 @@ def promote_better_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    recent_days: int = 60,
+    recent_share: float = 0.25,
     min_gain: float = 0.002,
     min_rows_per_label: int = 30,
 ) -> DataFrame:
     """Tune a challenger, compare it with the live model on recent loans, and publish it only if it wins.
 
-    Loans from the last ``recent_days`` of labelled applications are kept for the comparison. The
-    challenger learns from the applicant history and the older loans. It wins if those recent loans
-    include enough of both labels and its AUC on them is higher by more than ``min_gain``.
+    The newest ``recent_share`` of the labelled applications, in whole days, is kept for the comparison.
+    The challenger learns from the applicant history and the older loans, as far as their numbers are
+    within ``lending.LIMITS``. It wins if the recent loans include enough of both labels and its AUC on
+    them is higher by more than ``min_gain``.
 
     A winner is appended, with the next id, to the ``saved_models`` table in ``output_dir``; pass
     ``data_dir`` there to release it to the scoring jobs. Later runs treat it as the live model, so
     repeating a run publishes nothing new. Returns one row for each contender.
     """
     output, registry = OutputFolder(spark, output_dir), model_registry(spark, data_dir)
-    older, recent = _older_and_recent_loans(spark, data_dir, recent_days)
+    older, recent = _older_and_recent_loans(spark, data_dir, recent_share)
     incumbent = _live_release(spark, data_dir, output.root)
     training = _challenger_rows(spark, data_dir, older)
     # A release lists its category values in one row, so the very rarest share a code.
@@ -101,11 +102,12 @@ def _live_release(spark: SparkSession, data_dir: str, published_dir: str) -> Rel
     return max((model_registry(spark, folder).newest() for folder in folders), key=lambda release: release.model_id)
 
 
-def _older_and_recent_loans(spark: SparkSession, data_dir: str, recent_days: int) -> tuple[DataFrame, DataFrame]:
+def _older_and_recent_loans(spark: SparkSession, data_dir: str, recent_share: float) -> tuple[DataFrame, DataFrame]:
     day = F.unix_date(F.col("received_at").cast("date")).alias("day")
     key = F.col("application_id").alias(SPLIT.key)
     loans = materialize(labelled_applications(spark, data_dir).select(key, *FEATURES.inputs, "label", day))
-    is_recent = F.col("day") > F.lit(loans.agg(F.max("day")).first()[0]) - recent_days
+    last_older_day = loans.groupBy("day").count().agg(F.percentile("day", 1 - recent_share, F.col("count"))).first()[0]
+    is_recent = F.col("day") > last_older_day
     return loans.where(~is_recent).drop("day"), loans.where(is_recent)
 
 

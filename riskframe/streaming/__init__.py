@@ -3,5 +3,5 @@
 Each job reads a table's files as a stream and keeps its outputs and its checkpoint in ``output_dir``.
 By default it catches up with the files that are there and returns the stored result. Run again with
 the same folder, it carries on without losing or repeating a row. No row is ever too late, so there
-are no watermarks, and state is kept in RocksDB rather than on the heap.
+are no watermarks, and state is kept on disk rather than on the heap.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, because the defaults are briefly set on the session that they share.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,7 +42,7 @@ CATCH_UP = Pace()
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Run a stream from where its checkpoint left off, raising whatever makes it fail."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from riskframe.lending import model_registry
@@ -125,8 +126,8 @@ def test_a_better_challenger_is_published_once(spark, sample_dir, tmp_path):
     assert (incumbent.model_id, incumbent.is_live, challenger.model_id, challenger.is_live) == (4, False, 5, True)
 
     loans = brute.labelled_applications(data_dir)
-    last_day = max(loan["received_at"] for loan in loans).date()
-    recent = brute.scorable(loan for loan in loans if (last_day - loan["received_at"].date()).days < 60)
+    last_older_day = np.quantile([loan["received_at"].toordinal() for loan in loans], 0.75)
+    recent = brute.scorable(loan for loan in loans if loan["received_at"].toordinal() > last_older_day)
     assert incumbent.auc == pytest.approx(brute.auc([loan["age"] for loan in recent], brute.labels_of(recent)))
     assert challenger.auc > 0.8
 
