@@ -18,6 +18,7 @@ from riskframe.functions.dates import month_start
 from riskframe.functions.metrics import accuracy, approval_rate, auc_grade
 from riskframe.lending import CLASS_NAMES, FEATURES, MISSING_SEGMENT, THRESHOLD, usable_opinions
 from riskframe.operators.ordering import ValueRanges
+from riskframe.operators.salting import salted_left_join
 from riskframe.operators.versions import newest
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_table
@@ -91,7 +92,7 @@ def quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     opinions, dimensions = _opinions(spark, data_dir), list(FEATURES.categories)
     applicants = read_table(spark, data_dir, "applicants").select("applicant_id", *dimensions)
     segmented = (
-        opinions.join(applicants, "applicant_id", "left")
+        salted_left_join(opinions, applicants, "applicant_id")
         .fillna(MISSING_SEGMENT, dimensions)
         .unpivot(["scorer", "prob_good", "label"], dimensions, "dimension", "segment")
     )

@@ -1,12 +1,16 @@
 """The plans stay the kind that scales: pruned scans, no Python per row, and hot keys reduced or split."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskframe.operators.lookup import lookup_join
+from riskframe.operators.salting import salted_left_join
 from riskframe.operators.versions import newest
-from riskframe.plans import datasets, preparation, profiles, scorer_reports, scorer_reports_sql, scoring, upkeep
-from tests.support import assert_matches_sql
+from riskframe.plans import datasets, preparation, profiles, scorer_reports, scoring, upkeep
+from tests.support import assert_matches_sql, assert_same_rows
 from tests.test_jobs_match_sql import STATEMENTS
 
 RANKING_JOBS = [
@@ -17,7 +21,7 @@ RANKING_JOBS = [
     scorer_reports.quality_by_segment,
     scoring.backtest_saved_models,
 ]
-JOBS_WITH_LOOKUPS = [
+JOBS_WITH_JOINS = [
     datasets.median_label_by_branch,
     datasets.sorted_class_extract,
     preparation.category_codes,
@@ -25,6 +29,7 @@ JOBS_WITH_LOOKUPS = [
     profiles.describe_by_class,
     profiles.feature_drift,
     scorer_reports.probability_histogram,
+    scorer_reports.quality_by_segment,
     scoring.score_with_model_in_force,
     upkeep.merge_outcomes,
 ]
@@ -45,7 +50,7 @@ def plan_of(capsys, session_settings):
     return explain
 
 
-@pytest.mark.parametrize("job", [*RANKING_JOBS, *JOBS_WITH_LOOKUPS, scorer_reports.scorer_disagreement], ids=name_of)
+@pytest.mark.parametrize("job", [*RANKING_JOBS, *JOBS_WITH_JOINS, scorer_reports.scorer_disagreement], ids=name_of)
 def test_no_cross_join_and_no_python(spark, small_dir, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plan_of(job(spark, small_dir)))
 
@@ -56,7 +61,7 @@ def test_scores_are_only_ordered_within_value_ranges(spark, small_dir, plan_of,
     assert windows and all(window.startswith("_range#") for window in windows)
 
 
-@pytest.mark.parametrize("job", JOBS_WITH_LOOKUPS, ids=name_of)
+@pytest.mark.parametrize("job", JOBS_WITH_JOINS, ids=name_of)
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, plan_of, nothing_is_small, job):
     result = job(spark, awkward_dir)
     assert_matches_sql(result, STATEMENTS[job], awkward_dir)
@@ -79,15 +84,30 @@ def test_versions_are_reduced_before_the_shuffle(spark, plan_of):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
-def test_a_hot_applicant_is_split_in_the_segment_join(spark, awkward_dir, plan_of, session_settings):
+def test_the_segment_join_reads_only_its_columns(spark, small_dir, plan_of):
+    plan = plan_of(scorer_reports.quality_by_segment(spark, small_dir))
+    assert "scored_at" not in plan and "income" not in plan
+
+
+@pytest.mark.parametrize("hot_key", ["7", "null"])
+def test_salting_spreads_a_hot_key_and_keeps_the_result(spark, session_settings, hot_key):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 9_000, 1, 8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    names = spark.range(8_000).selectExpr("id AS key", "string(id) AS name")
+    joined = salted_left_join(rows, names, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in joined], rows.join(names, "key", "left").collect())
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 4
+
+
+def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, plan_of, session_settings, nothing_is_small):
     session_settings(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    result = scorer_reports.quality_by_segment(spark, awkward_dir)
-    assert_matches_sql(result, scorer_reports_sql.QUALITY_BY_SEGMENT, awkward_dir)
-    assert "skew=true" in plan_of(result)
+    rows = spark.range(0, 9_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    assert Counter(row["count"] for row in joined.collect()) == {1: 6_000, 3_000: 3_000}
+    assert "skew=true" in plan_of(joined)
