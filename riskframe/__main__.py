@@ -1,4 +1,4 @@
-"""Lets ``python -m riskframe`` run a job."""
+"""Lets ``python -m riskframe`` and ``spark-submit`` run a job."""
 
 from riskframe.cli import main
 

@@ -67,7 +67,7 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     training, _ = split_labelled(read_table(spark, data_dir, "applicants"))
     leads = F.row_number().over(Window.partitionBy("direction").orderBy("importance_rank")) == 1
     ranking = feature_ranking(spark, train(training, FEATURES).model)
-    return ranking.withColumn("is_strongest", leads & (F.col("coefficient") != 0))
+    return ranking.withColumn("is_strongest", leads & (F.col("coefficient") != 0)).orderBy("importance_rank")
 
 
 def tune_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

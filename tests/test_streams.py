@@ -2,13 +2,14 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskframe.plans import intake_sql
 from riskframe.sources.batch_log import BatchLog
-from riskframe.streaming import decisions, loading, monitoring, results_sql
+from riskframe.streaming import decisions, joins, loading, monitoring, results_sql
 from riskframe.streaming.runner import Pace
 from tests import made_up
 from tests.made_up import application, outcome, saved_model
@@ -102,6 +103,13 @@ def test_an_outcome_waits_for_its_application(spark, tmp_path):
         assert sorted(row[:2] for row in matches.collect()) == sorted(pairs)
 
 
+def test_waiting_rows_are_still_found_after_being_folded_into_digests(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "UpsertTable", partial(joins.UpsertTable, digest_every=2))
+    matches = decisions.stream_join_outcomes(spark, awkward_dir, str(tmp_path), FILE_BY_FILE)
+    assert_matches_sql(matches, results_sql.LABELLED_PREDICTIONS, awkward_dir)
+    assert list(tmp_path.glob("*/digests/batch=1"))
+
+
 def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     rows = made_up.awkward_tables()["score_log"]
     data_dir = write_tables(tmp_path / "data", score_log=rows[::2])
