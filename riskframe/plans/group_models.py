@@ -16,6 +16,7 @@ from riskframe.operators.labelling import has_label
 from riskframe.reporting import report
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_table
+from riskframe.workspace import materialize
 
 # A branch gets a model only with this many usable rows of each label.
 MIN_ROWS_PER_LABEL = 10
@@ -36,7 +37,7 @@ def models_per_branch(spark: SparkSession, data_dir: str, output_dir: str | None
     labelled = applicants.where(has_label())
     codes = output.write_table("branch_codes", learn_group_codes(labelled, FEATURES, branch))
     encoded = encode_by_group(labelled.where(FEATURES.is_scorable()), FEATURES, branch, codes)
-    branches = GroupedRows(encoded, branch, FEATURES.names)
+    branches = GroupedRows(materialize(encoded.select(branch, *FEATURES.names, "label")), branch, FEATURES.names)
 
     statistics = branches.statistics()
     has_enough = F.least("n_good", "n_bad") >= MIN_ROWS_PER_LABEL
