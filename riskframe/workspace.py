@@ -9,15 +9,16 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources.files import Files
 
-# The scratch tables that this process has made and not yet removed.
-_scratch_tables: list[str] = []
+# The tables that the innermost open ``scratch_scope`` will remove. Every thread has its own.
+_scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -49,25 +50,33 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a cache, the table can back a lazy result, and later passes read only the columns and
     partitions that they need.
     """
+    return _store(rows, partition_by, _scope_tables.get())
+
+
+def _store(rows: DataFrame, partition_by: Sequence[str], scope_tables: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
+    if scope_tables is not None:
+        scope_tables.append(path)
     rows.write.partitionBy(*partition_by).parquet(path)
-    _scratch_tables.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the tables that ``materialize`` made in this process meanwhile.
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the tables that ``materialize`` made inside it.
 
-    A lazy result may still read them, so save or collect it inside the block.
+    A lazy result may still read them, so save or collect it inside the block, or pass it to the
+    function that the block is given: that materializes it for the enclosing scope. Scopes in
+    different threads leave each other's tables alone.
     """
-    n_older = len(_scratch_tables)
+    enclosing, own = _scope_tables.get(), []
+    token = _scope_tables.set(own)
     try:
-        yield
+        yield lambda rows: _store(rows, (), enclosing)
     finally:
-        while len(_scratch_tables) > n_older:
-            path = _scratch_tables.pop()
+        _scope_tables.reset(token)
+        for path in own:
             Files(spark, path).remove(path)
 
 
