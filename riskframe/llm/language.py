@@ -89,7 +89,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, name: str = "langu
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     # Marked like this, the prediction is not computed a second time for a filter on it.
     prediction = predict.asNondeterministic()(utf8_text())
-    return docs.withColumn(name, F.when(F.col("text").rlike(r"\p{L}"), prediction).otherwise(undetermined))
+    is_decidable = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
+    return docs.withColumn(name, F.when(is_decidable, prediction).otherwise(undetermined))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
