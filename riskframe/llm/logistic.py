@@ -55,7 +55,7 @@ def fit_logistic(
     features: SparseRows,
     targets: np.ndarray,
     counts: np.ndarray,
-    ridge: float,
+    ridge: float | np.ndarray,
     lasso: float = 0.0,
     prior: np.ndarray | None = None,
     steps: int = 300,
@@ -63,7 +63,7 @@ def fit_logistic(
     """Weights that minimise the summed log loss plus the penalties, by accelerated proximal gradient steps.
 
     Features are not negative, targets are probabilities, and a row counts ``counts`` times. The ridge
-    penalty pulls towards ``prior``, or else zero.
+    penalty, one for all weights or one for each, pulls towards ``prior``, or else zero.
     """
     prior = np.zeros(features.shape[1]) if prior is None else prior
     curvature = 0.25 * features.transposed_times(counts * features.times(np.ones_like(prior))) + ridge

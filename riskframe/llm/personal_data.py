@@ -27,7 +27,7 @@ from riskframe.workspace import materialize
 
 _CONTEXT_CHARACTERS = 40
 _FEATURE_SLOTS = 8192
-_RIDGE = 3.0
+_RIDGE, _RIGID = 3.0, 1e12
 
 # Before any data, a labeler counts as having been right in this share of this many votes.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20
@@ -122,12 +122,12 @@ def _fit_classifier(votes: np.ndarray, features: list[list[int]], reliabilities:
     silent_slots = _FEATURE_SLOTS + 3 * np.arange(len(LABELERS)) + 1
     slots = np.vstack([np.hstack((features, silent_slots + view)) for view in views])
     rows = SparseRows.of_indicators(slots.ravel(), np.arange(len(slots) + 1) * slots.shape[1], len(prior))
-    # Silence is no evidence: here it mostly means that a family was silenced on purpose.
-    rows = rows.keeping(~np.isin(rows.columns, silent_slots))
+    # The constant and silence keep their weights, or a kind that is mostly personal would tip all others.
+    ridge = np.where(np.isin(np.arange(len(prior)), [0, *silent_slots]), _RIGID, _RIDGE)
 
     targets = np.tile(sigmoid(bias + votes @ _log_odds(reliabilities)), len(views))
     counts = np.repeat([1.0] + [1 / (len(views) - 1)] * (len(views) - 1), len(votes))
-    return fit_logistic(rows, targets, counts, _RIDGE, prior=prior, steps=150)
+    return fit_logistic(rows, targets, counts, ridge, prior=prior, steps=150)
 
 
 def _candidates(text: Column) -> Column:

@@ -175,7 +175,7 @@ def _known_start(candidate: Column) -> Column:
         card=text.rlike(f"^{_any_of(_CARD_ISSUERS)}"),
         phone=_either(text, yes=rf"^\+{_any_of(_CALLING_CODES)}"),
         iban=text.rlike(f"^{_any_of(_IBAN_COUNTRIES)}"),
-        name=text.rlike(f"(?:^| ){_any_of(_GIVEN_NAMES)} "),
+        name=_either(text, yes=f"(?:^| ){_any_of(_GIVEN_NAMES)} "),
     )
 
 
