@@ -139,6 +139,7 @@ def license_wordings() -> Iterator[tuple[str, str, str]]:
         for title in ("", f"{name} License", f"The {name} License", f"The {name} License ({name})"):
             yield name, "permissive", title + text
 
+    yield "MIT", "permissive", _MIT.split("\n\n")[0]
     for header in (_APACHE_HEADER, _APACHE_HEADER.split("\n\n")[0]):
         yield "Apache-2.0", "permissive", header
     yield "MPL-2.0", "copyleft", _MOZILLA_HEADER

@@ -80,12 +80,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """One row per ``doc_id`` with the licenses whose wording makes up its text, a paragraph or a line.
+    """One row per ``doc_id`` with the licenses whose wording is its whole text, or else a paragraph or line of it.
 
     The columns are ``text_sha256`` (of the canonical text), ``whole_text_license`` (null unless the text
     is nothing but a license), the sorted ``licenses``, and the strictest of their ``terms`` (null without
     any; unknown terms rank lowest). A null or empty text has no license. Rows that share an id, be it
-    null, give one row with the licenses of all and the least digest.
+    null, are reported together, with the least digest.
 
     ``catalogue`` has the columns of ``known_licenses``, which is the default. A wording that several
     licenses share reports them all, and the first in the alphabet as ``whole_text_license``.
@@ -102,12 +102,20 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     digests = units.select("doc_id", (F.col("place") == 0).alias("is_whole"), F.sha2("unit", 256).alias("digest"))
     is_whole = F.col("is_whole")
     matched = digests.join(known, "digest", "left").where(is_whole | F.isnotnull("license"))
-    strictness = F.array_position(F.lit(list(license_texts.TERMS)), F.col("terms"))
-    return matched.groupBy("doc_id").agg(
-        F.min(F.when(is_whole, F.col("digest"))).alias("text_sha256"),
-        F.min(F.when(is_whole, F.col("license"))).alias("whole_text_license"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.max(F.struct(strictness, "terms"))["terms"].alias("terms"),
+    hit = F.when(F.isnotnull("license"), F.struct("license", "terms", "is_whole"))
+    found = matched.groupBy("doc_id").agg(
+        F.min(F.when(is_whole, F.col("digest"))).alias("text_sha256"), F.collect_set(hit).alias("hits")
+    )
+
+    whole_hits, strictness = F.filter("hits", lambda hit: hit.is_whole), F.lit(list(license_texts.TERMS))
+    hits = F.when(F.size(whole_hits) > 0, whole_hits).otherwise(F.col("hits"))
+    ranked = F.transform(hits, lambda hit: F.struct(F.array_position(strictness, hit.terms), hit.terms.alias("terms")))
+    return found.select(
+        "doc_id",
+        "text_sha256",
+        F.array_min(whole_hits["license"]).alias("whole_text_license"),
+        F.sort_array(F.array_distinct(hits["license"])).alias("licenses"),
+        F.array_max(ranked)["terms"].alias("terms"),
     )
 
 
