@@ -38,8 +38,10 @@ _PASSAGES = "doc_id long, words array<long>, starts array<int>, ends array<int>,
 class LeakRules:
     """What counts as a seed, and what as a leak.
 
-    A seed has ``seed_words`` words whose corpus frequencies multiply to at most ``max_chance``, and
-    occurs in at most ``max_items`` items. Each item's ``min_seeds`` rarest n-grams are seeds regardless.
+    A seed has ``seed_words`` words and occurs in at most ``max_items`` items. Its words' corpus
+    frequencies multiply to at most ``max_chance``, or else it is the rarest in some stretch of
+    ``min_words`` words, so that every such stretch has one. Each item's ``min_seeds`` rarest n-grams are
+    seeds regardless.
 
     Aligned words score 2 if equal; a changed, added or dropped word costs 1. A leak scores at least
     ``min_similarity`` of what its item would score against itself. It must also score as much as
@@ -117,17 +119,19 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFra
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.where(F.isnull("word")).agg(F.sum("n")).first()[0] or 0
 
-    ngram = Window.partitionBy("item").orderBy("pos").rowsBetween(0, rules.seed_words - 1)
+    in_item, stretch = Window.partitionBy("item").orderBy("pos"), max(rules.min_words - rules.seed_words, 0)
     log_frequency = F.log((F.coalesce("n", F.lit(0)) + 1) / (total + 1))
-    rated = places.join(counts, "word", "left").withColumn("log_chance", F.sum(log_frequency).over(ngram))
-    rated = rated.where(F.isnotnull("seed")).groupBy("item", "seed").agg(F.min("log_chance").alias("log_chance"))
-    rated = materialize(rated)
-    spread = materialize(rated.groupBy("seed").agg(F.count("*").alias("n_items")))
-
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("n_items", "log_chance", "seed"))
-    is_rare = (F.col("log_chance") <= math.log(rules.max_chance)) & (F.col("n_items") <= rules.max_items)
-    ranked = rated.join(spread, "seed").withColumn("rank", rank)
-    return ranked.where(is_rare | (F.col("rank") <= rules.min_seeds)).select("seed", "item")
+    log_chance = F.sum(log_frequency).over(in_item.rowsBetween(0, rules.seed_words - 1)).alias("log_chance")
+    rated = materialize(places.join(counts, "word", "left").select("item", "pos", "seed", log_chance).dropna())
+    spread = materialize(rated.groupBy("seed").agg(F.count_distinct("item").alias("n_items")))
+
+    own = F.when(F.col("n_items") <= rules.max_items, F.col("log_chance"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("n_items", "log_chance", "pos"))
+    least_ahead = F.min(own).over(in_item.rowsBetween(0, stretch))
+    leads_a_stretch = own == F.max("least_ahead").over(in_item.rowsBetween(-stretch, 0))
+    is_seed = (own <= math.log(rules.max_chance)) | leads_a_stretch | (rank <= rules.min_seeds)
+    judged = rated.join(spread, "seed").withColumn("least_ahead", least_ahead).withColumn("is_seed", is_seed)
+    return judged.where("is_seed").select("seed", "item").distinct()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], wanted: BloomFilter) -> Iterator[pa.RecordBatch]:
