@@ -11,7 +11,6 @@ Texts are never shuffled, and no Python runs on the executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -63,21 +62,25 @@ def fit_span_model(docs: DataFrame, personal_share: float = 0.3, max_examples: i
         patterns = examples.groupBy("votes").agg(F.sum("count").alias("n")).orderBy("votes").collect()
         sample = examples.orderBy(F.xxhash64("votes", "features")).limit(max_examples).collect()
 
-    bias = math.log(personal_share / (1 - personal_share))
-    pattern_votes, counts = _vote_matrix(patterns), np.array([row.n for row in patterns])
-    reliabilities = estimate_reliabilities(pattern_votes, counts, bias)
-    weights = _fit_classifier(_vote_matrix(sample), [row.features for row in sample], reliabilities, bias)
+    reliabilities = estimate_reliabilities(_vote_matrix(patterns), np.array([row.n for row in patterns]))
+    features = [row.features for row in sample]
+    weights = _fit_classifier(_vote_matrix(sample), features, reliabilities, _log_odds(personal_share))
     return SpanModel({labeler.name: float(share) for labeler, share in zip(LABELERS, reliabilities)}, weights)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, bias: float) -> np.ndarray:
-    """Each labeler's share of right votes, by expectation-maximisation over counted rows of -1, 0 and 1."""
-    reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each labeler's share of right votes, by expectation-maximisation over counted rows of -1, 0 and 1.
+
+    How many of the candidates with votes are personal data is estimated along the way.
+    """
+    counts = counts * votes.any(axis=1)
+    reliabilities, share = np.full(votes.shape[1], _PRIOR_RELIABILITY), 0.5
     for _ in range(_EM_STEPS):
-        personal = sigmoid(bias + votes @ _log_odds(reliabilities))[:, None]
-        right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
-        shares = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
-        reliabilities = np.clip(shares, *_RELIABILITY_RANGE)
+        personal = sigmoid(_log_odds(share) + votes @ _log_odds(reliabilities))
+        share = (counts @ personal + 0.5 * _PRIOR_VOTES) / (counts.sum() + _PRIOR_VOTES)
+        right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
+        observed = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        reliabilities = np.clip(observed, *_RELIABILITY_RANGE)
     return reliabilities
 
 
@@ -104,7 +107,7 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return docs.withColumn("text", masked)
 
 
-def _log_odds(shares: np.ndarray) -> np.ndarray:
+def _log_odds(shares: np.ndarray | float) -> np.ndarray:
     return np.log(shares / (1 - shares))
 
 
@@ -114,7 +117,8 @@ def _vote_matrix(rows: list) -> np.ndarray:
 
 def _fit_classifier(votes: np.ndarray, features: list[list[int]], reliabilities: np.ndarray, bias: float) -> np.ndarray:
     """Weights that start from the label model, and stay with it wherever the examples say nothing."""
-    prior = np.concatenate(([bias], np.zeros(_FEATURE_SLOTS - 1), np.outer(_log_odds(reliabilities), (-1, 0, 1)).ravel()))
+    vote_weights = np.outer(_log_odds(reliabilities), (-1, 0, 1))
+    prior = np.concatenate(([bias], np.zeros(_FEATURE_SLOTS - 1), vote_weights.ravel()))
     if not features:
         return prior
     families = np.array([labeler.family for labeler in LABELERS])
@@ -162,7 +166,8 @@ def _candidates(text: Column) -> Column:
 
     hinted = F.array(*(text.rlike(hint) for hint in hints))
     searched = let(hinted, lambda is_hinted: F.array(*(search(finder, is_hinted) for finder in FINDERS)))
-    return F.filter(F.flatten(F.transform(F.filter(searched, lambda found: found.isNotNull()), locate)), is_worth_a_vote)
+    located = F.flatten(F.transform(F.filter(searched, lambda found: found.isNotNull()), locate))
+    return F.filter(located, is_worth_a_vote)
 
 
 def _votes(candidate: Column) -> Column:
@@ -199,7 +204,8 @@ def _spans(text: Column, model: SpanModel) -> Column:
 
         return let(running(spans["end"], F.greatest), keep)
 
-    accepted = F.filter(F.transform(_candidates(text), judge), lambda span: span["is_base"] | (span["probability"] > 0.5))
+    judged = F.transform(_candidates(text), judge)
+    accepted = F.filter(judged, lambda span: span["is_base"] | (span["probability"] > 0.5))
     outer = let(_sort_by(accepted, lambda span: (span["start"], -span["end"], ~span["is_base"])), without_covered)
     return _sort_by(outer, lambda span: (span["start"], F.array_position(kinds, span["kind"])))
 
@@ -222,7 +228,8 @@ def _mask(text: Column, spans: Column) -> Column:
             piece = F.concat(cut(done, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= done, piece)
 
-        return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), cut(F.element_at(reached, -1), F.length(text)))
+        rest = cut(F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
 
     reached = running(spans["end"], F.greatest)
     return let(F.encode(text, "UTF-32"), lambda wide: let(reached, lambda ends: assemble(wide, ends)))

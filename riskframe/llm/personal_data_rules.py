@@ -140,8 +140,8 @@ def is_worth_a_vote(candidate: Column) -> Column:
 def is_valid_base(candidate: Column) -> Column:
     """Whether a candidate that is worth a vote comes from a base finder and passes its kind's check."""
     text = candidate["text"]
-    checks = {"email": F.lit(True), "ip": _has_octets(text), "card": _passes_luhn(text), "phone": _has_phone_length(text)}
-    return F.when(candidate["is_base"], _by_kind(candidate, **checks)).otherwise(False)
+    checks = {"ip": _has_octets(text), "card": _passes_luhn(text), "phone": _has_phone_length(text)}
+    return F.when(candidate["is_base"], _by_kind(candidate, email=F.lit(True), **checks)).otherwise(False)
 
 
 def _well_formed(candidate: Column) -> Column:
@@ -151,7 +151,7 @@ def _well_formed(candidate: Column) -> Column:
         email=text.rlike("[A-Za-z]{2}$"),
         ip=_has_octets(text),
         card=_either(text, yes="^[0-9]{4}([ -])[0-9]{4}\\1[0-9]{4}\\1[0-9]{4}$"),
-        phone=_has_phone_length(text),
+        phone=_has_phone_length(text) & _either(text, yes="^[+(0]|-"),
         national_id=~text.rlike("^(?:000|666|9)|-00-|-0000"),
     )
 
