@@ -49,7 +49,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     docs = read_as_stored(spark, data_dir, "documents")
-    found = find_personal_data(docs, fit_span_model(docs)).withColumn("base", F.filter("spans", lambda span: span.is_base))
+    found = find_personal_data(docs, fit_span_model(docs))
+    found = found.withColumn("base", F.filter("spans", lambda span: span.is_base))
     digest = F.sha2(listed("base"), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, BASE_KINDS), digest, listed("spans").alias("spans"))
 

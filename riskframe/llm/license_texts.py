@@ -112,7 +112,9 @@ def license_names() -> Iterator[tuple[str, str, str]]:
     for name in ("CC0", "CC0 1.0", "CC0 1.0 Universal"):
         yield "CC0-1.0", "public-domain", name
 
-    versioned = [("Apache", "Apache License", "2.0", "permissive"), ("MPL", "Mozilla Public License", "2.0", "copyleft")]
+    versioned = [
+        ("Apache", "Apache License", "2.0", "permissive"), ("MPL", "Mozilla Public License", "2.0", "copyleft")
+    ]
     versioned += [(*names, version, "copyleft") for names, versions in _GNU_VERSIONS.items() for version in versions]
     for short, full, version, terms in versioned:
         for name in (short, full, f"GNU {short}") if full.startswith("GNU") else (short, full):

@@ -33,6 +33,8 @@ _CELLS_PER_PRODUCT = 1 << 20
 # Far above the rounding error of a distance on the unit sphere.
 _DISTANCE_SLACK = 1e-5
 
+_SCORES = "query_id long, vec_id long, score long"
+
 
 def quantize(vector: Column | str, scale: int) -> Column:
     """Each component x as floor(scale * x), computed in double precision; null where x is not finite."""
@@ -80,7 +82,7 @@ def top_k_join(
             for side, part in ((grouped, every_slice), (replicas, own_slice))
         )
         tasks = askers.groupBy("group", "slice").cogroup(candidates.groupBy("group", "slice"))
-        best = tasks.applyInArrow(lambda some, rows: _solve(some, rows, sphere, k), "query_id long, vec_id long, score long")
+        best = tasks.applyInArrow(lambda some, rows: _solve(some, rows, sphere, k), _SCORES)
 
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return keep(best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))

@@ -155,7 +155,8 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: list[Column], max_row
     sample = labels.drop("text").where(F.isnotnull("doc_id")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     flags = sum(target.cast("long") * (1 << bit) for bit, target in enumerate(targets))
-    distinct = labelled.select("text", flags.alias("flags")).dropna().groupBy("text").agg(F.bit_or("flags").alias("flags"))
+    complete = labelled.select("text", flags.alias("flags")).dropna()
+    distinct = complete.groupBy("text").agg(F.bit_or("flags").alias("flags"))
     folded = distinct.select(F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold"), "flags", utf8_text())
     return folded.mapInArrow(list_terms, "fold long, flags long, terms array<long>")
 
