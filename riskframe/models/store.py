@@ -17,7 +17,7 @@ from riskframe.models.encoding import Encoder
 from riskframe.models.features import FeatureSet
 from riskframe.models.model import Coefficients, LogisticModel
 from riskframe.models.spark_ml import from_pipeline
-from riskframe.sources.files import Files, replace_folder
+from riskframe.sources.files import Files, current_folder, replace_folder
 from riskframe.sources.records import from_records
 
 _PARAMETERS_SCHEMA = (
@@ -47,6 +47,7 @@ def save_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> LogisticModel:
     """Read a model that ``save_model`` wrote, or a saved Spark ML pipeline that ``from_pipeline`` accepts."""
+    path = current_folder(spark, path)
     if Files(spark, path).exists(posixpath.join(path, "stages")):
         return from_pipeline(PipelineModel.load(path))
     table = spark.read.schema(f"{_PARAMETERS_SCHEMA}, {_CODES_SCHEMA}").parquet(path)

@@ -5,19 +5,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from riskframe.workspace import materialize
 
 MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 * 1024 * 1024
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+
 
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All of the rows if they are few enough and fit in ``MAX_SMALL_BYTES``, else None."""
-    head = rows.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= MAX_SMALL_BYTES else None
+    """All of the rows if they are few enough and fit in ``MAX_SMALL_BYTES``, else None.
+
+    Rows with more than an even share of those bytes in texts or lists first report only their size,
+    so whatever the rows hold, no more is fetched than would fit.
+    """
+    head, size = rows.limit(max_rows + 1), _unbounded_bytes(rows)
+    if size is None:
+        fetched = head.toArrow()
+    else:
+        is_modest = F.col("size") <= MAX_SMALL_BYTES // (max_rows + 1)
+        sized = head.select(F.struct("*").alias("row"), size.alias("size"))
+        probe = sized.select("size", F.when(is_modest, F.array("row")).alias("modest")).toArrow()
+        if probe.num_rows > max_rows or probe["size"].to_numpy().sum() > MAX_SMALL_BYTES:
+            return None
+        modest = probe["modest"].combine_chunks()
+        fetched = head.toArrow() if modest.null_count else pa.Table.from_struct_array(modest.flatten())
+    return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= MAX_SMALL_BYTES else None
+
+
+def _unbounded_bytes(rows: DataFrame) -> Column | None:
+    """About how many bytes a row has in columns without a fixed width, if there are such columns."""
+    names = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    sizes = [f"coalesce(octet_length(string(`{name}`)), 0L)" for name in names]
+    return F.expr(" + ".join(sizes)) if sizes else None
 
 
 def settle(rows: DataFrame) -> DataFrame:

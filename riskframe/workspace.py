@@ -23,7 +23,13 @@ _scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. Under dynamic allocation, a cluster's present cores say little."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_locally(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,6 +1,8 @@
 """CSV folders, maintained tables and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -9,7 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskframe import workspace
+from riskframe.concurrency import side_by_side
+from riskframe.operators import lookup
 from riskframe.sources.csv_files import read_csv, write_csv
+from riskframe.sources.files import Files, current_folder, recover_folder
 from riskframe.sources.maintained import TotalsTable, UpsertTable
 from riskframe.sources.records import from_records
 
@@ -47,6 +52,25 @@ def test_an_output_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert len(list(tmp_path.glob(".replaced-numbers-*"))) == 1
 
 
+@pytest.mark.parametrize("is_killed", [False, True])
+def test_an_output_survives_a_stop_between_the_two_renames(spark, tmp_path, monkeypatch, is_killed):
+    path, rename = str(tmp_path / "numbers"), Files.rename
+
+    def rename_until_stopped(files, source, target):
+        # A killed process cannot move the earlier output back either.
+        if target == path and (is_killed or ".draft-" in source):
+            raise RuntimeError("stopped by the test")
+        rename(files, source, target)
+
+    write_csv(spark.range(2), path)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(Files, "rename", rename_until_stopped)
+        write_csv(spark.range(5), path)
+    assert Path(path).exists() != is_killed and read_csv(spark, current_folder(spark, path)).count() == 2
+    recover_folder(spark, path)
+    assert read_csv(spark, path).count() == 2
+
+
 def test_records_may_be_sequences_or_mappings(spark):
     assert from_records(spark, [(1, "a"), {"name": "b"}], "id int, name string").collect() == [(1, "a"), (None, "b")]
     with pytest.raises(ValueError, match="shorter"):
@@ -85,18 +109,53 @@ def test_reading_uses_the_largest_digests_and_survives_a_missing_one(spark, tmp_
     assert folders == {"digests/batch=3", "digests/batch=5", "changes/batch=6", "changes/batch=7", "changes/batch=8"}
 
 
-def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
-    def folder_of(table):
-        return Path(urlparse(table.inputFiles()[0]).path).parent
+def folder_of(table):
+    return Path(urlparse(table.inputFiles()[0]).path).parent
+
 
+def test_scratch_scope_removes_only_what_was_made_inside_it_and_not_kept(spark):
     older = folder_of(workspace.materialize(spark.range(3)))
-    with workspace.scratch_scope(spark):
-        inner = folder_of(workspace.materialize(spark.range(3)))
+    with workspace.scratch_scope(spark) as keep:
+        inner, kept = folder_of(workspace.materialize(spark.range(3))), folder_of(keep(spark.range(3)))
+        (beside,) = side_by_side(spark, lambda: folder_of(workspace.materialize(spark.range(3))))
         assert inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert older.exists() and not inner.exists()
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert older.exists() and kept.exists() and not inner.exists() and not beside.exists()
+
+
+def test_concurrent_scratch_scopes_leave_each_other_alone(spark):
+    in_step = Barrier(2, timeout=60)
+
+    def longer_job():
+        in_step.wait()
+        with workspace.scratch_scope(spark):
+            table = workspace.materialize(spark.range(3))
+            in_step.wait()
+            in_step.wait()
+            return table.count()
+
+    with ThreadPoolExecutor(1) as pool:
+        longer = pool.submit(longer_job)
+        with workspace.scratch_scope(spark):
+            in_step.wait()
+            in_step.wait()
+        in_step.wait()
+        assert longer.result() == 3
+
+
+def test_bytes_are_checked_before_rows_are_fetched(spark, monkeypatch):
+    rows = spark.range(50).selectExpr("id", "array(repeat('x', int(id) * 100)) AS texts")
+    to_arrow, fetched = type(rows).toArrow, []
+    monkeypatch.setattr(type(rows), "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+    monkeypatch.setattr(lookup, "MAX_SMALL_BYTES", 10_000)
+    assert lookup.fetch_if_small(rows, 100) is None
+    assert sum(table.nbytes for table in fetched) < 10_000
+    for n_rows in (0, 1, 5):
+        few = rows.where(f"id < {n_rows}")
+        assert lookup.fetch_if_small(few, 100).to_pylist() == to_arrow(few).to_pylist()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
