@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.models.features import FeatureSet
 from riskframe.operators.lookup import fetch_if_small, lookup_join, settle
 from riskframe.operators.ordering import number_rows
+from riskframe.operators.salting import salted_left_join
 from riskframe.sources.records import from_records
 from riskframe.workspace import materialize
 
@@ -34,6 +36,11 @@ class InlineCodes:
 
     levels: tuple[str, ...]
 
+    @property
+    def size(self) -> int:
+        """The number of known values, which is the code of all others."""
+        return len(self.levels)
+
     def encode(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add the column's code as a double."""
         return rows.withColumn(output, position_in(F.lit(list(self.levels)).cast("array<string>"), column))
@@ -68,10 +75,10 @@ class Encoder:
     features: FeatureSet
     codes: Mapping[str, InlineCodes | TableCodes]
 
-    def encode(self, rows: DataFrame, suffix: str = "") -> DataFrame:
-        """Add the code features, with ``suffix`` after their names. No row is dropped."""
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the code features. No row is dropped."""
         for column, feature in self.features.categories.items():
-            rows = self.codes[column].encode(rows, column, feature + suffix)
+            rows = self.codes[column].encode(rows, column, feature)
         return rows
 
     @classmethod
@@ -107,6 +114,25 @@ def learn_encoders(rows: DataFrame, features: FeatureSet, subsets: Sequence[Colu
     return [_table_encoder(features, counts, frequency) for frequency in frequencies]
 
 
+def encode_with_each(rows: DataFrame, encoders: Sequence[Encoder]) -> DataFrame:
+    """Add every encoder's code features, with its position after their names, as in ``town_code_2``.
+
+    A text column is joined at most once, to one table with a code column per encoder. If that table
+    is too large to broadcast, the column's most frequent values are salted.
+    """
+    for column, feature in encoders[0].features.categories.items():
+        tables = {}
+        for position, encoder in enumerate(encoders):
+            codes, output = encoder.codes[column], f"{feature}_{position}"
+            if isinstance(codes, TableCodes):
+                tables[output] = codes
+            else:
+                rows = codes.encode(rows, column, output)
+        if tables:
+            rows = _join_tables_at_once(rows, column, tables)
+    return rows
+
+
 def code_usage(rows: DataFrame, columns: Sequence[str], is_training: Column) -> DataFrame:
     """Each column's codes with the numbers of training and other rows that get them.
 
@@ -145,6 +171,14 @@ def encode_by_group(rows: DataFrame, features: FeatureSet, group: str, codes: Da
     return rows
 
 
+def _join_tables_at_once(rows: DataFrame, column: str, tables: Mapping[str, TableCodes]) -> DataFrame:
+    tagged = (codes.table.withColumn("output", F.lit(output)) for output, codes in tables.items())
+    stacked = reduce(DataFrame.unionByName, tagged).groupBy(F.col("category").alias(column))
+    wide = settle(stacked.pivot("output", list(tables)).max("code"))
+    coded = rows.join(F.broadcast(wide), column, "left") if wide.isLocal() else salted_left_join(rows, wide, column)
+    return coded.withColumns({name: F.coalesce(name, F.lit(float(codes.size))) for name, codes in tables.items()})
+
+
 def _count_categories(
     rows: DataFrame, columns: Sequence[str], subsets: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -165,15 +199,13 @@ def _with_codes(counts: DataFrame, frequency: str, by: Sequence[str] = ()) -> Da
 
 def _inline_encoder(features: FeatureSet, counts: list[dict], frequency: str) -> Encoder:
     seen = sorted((row for row in counts if row[frequency]), key=lambda row: (-row[frequency], row["category"]))
-    codes = {}
-    for column in features.categories:
-        levels = tuple(row["category"] for row in seen if row["column_name"] == column)
-        codes[column] = InlineCodes(levels[: features.max_levels])
+    codes = {
+        column: InlineCodes(tuple(row["category"] for row in seen if row["column_name"] == column))
+        for column in features.categories
+    }
     return Encoder(features, codes)
 
 
 def _table_encoder(features: FeatureSet, counts: DataFrame, frequency: str) -> Encoder:
     codes = _with_codes(counts.where(F.col(frequency) > 0), frequency)
-    if features.max_levels is not None:
-        codes = codes.where(F.col("code") < features.max_levels)
     return Encoder.from_table(features, materialize(codes))

@@ -20,7 +20,7 @@ from riskframe.models import newton
 from riskframe.models.model import Coefficients
 from riskframe.models.newton import Design
 from riskframe.models.training import DEFAULT_MAX_ITER, DEFAULT_PENALTY, TrainingSet
-from riskframe.workspace import cached
+from riskframe.workspace import cached, parallelism
 
 # The arithmetic travels with the tasks, so executors do not need this package.
 cloudpickle.register_pickle_by_value(newton)
@@ -95,7 +95,7 @@ def fit_without_each(prepared: TrainingSet, penalty: float = DEFAULT_PENALTY) ->
 def _sum_over_blocks(blocks: DataFrame, names: Sequence[str], trials: dict[Design, dict]) -> np.ndarray:
     """One pass: the ``likelihood_sums`` of every trial over all rows, one model after another."""
     # Every task sends one set of sums, so there are only a few tasks per core.
-    n_tasks = 4 * blocks.sparkSession.sparkContext.defaultParallelism
+    n_tasks = 4 * parallelism(blocks.sparkSession)
     per_task = blocks.coalesce(n_tasks).mapInArrow(partial(newton.sum_partition, trials, names), _SUMS_SCHEMA)
     totals = per_task.groupBy("model", "slot").agg(F.sum("value").alias("value")).toArrow()
     return totals.sort_by([("model", "ascending"), ("slot", "ascending")])["value"].to_numpy()

@@ -18,6 +18,7 @@ from riskframe.models.model import PARAMETERS, margin
 from riskframe.models.training import DEFAULT_MAX_ITER, DEFAULT_PENALTY
 from riskframe.operators.lookup import lookup_join, settle
 from riskframe.sources.records import from_records
+from riskframe.workspace import parallelism
 
 # A group up to this size is fitted inside one task: about 20 MB with eight features.
 MAX_ROWS_PER_TASK = 250_000
@@ -65,7 +66,7 @@ class GroupedRows:
 
         members = lookup_join(self.rows, groups, [group], "left_semi").select(group, *map(as_double, (*names, label)))
         # The cost lies in the fits, so the number of tasks is fixed rather than coalesced by bytes.
-        spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism, group)
+        spread = members.repartition(parallelism(members.sparkSession), group)
         return spread.groupBy(group).applyInArrow(fit_group, self._model_schema())
 
     def _fit_in_passes(self, statistics: Sequence[Row], penalty: float) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choose a ridge penalty and an iteration cap by cross-validated AUC.
 
-Codes, scales and weights are all learned anew inside every fold, yet the rows are cached once and
+Codes, scales and weights are all learned anew inside every fold, yet the rows are encoded once and
 the fits of all folds and candidates share the same passes.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.evaluation.roc import exact_auc
 from riskframe.evaluation.scores import Scores
 from riskframe.functions.numeric import as_double
-from riskframe.models.encoding import learn_encoders
+from riskframe.models.encoding import encode_with_each, learn_encoders
 from riskframe.models.families import Problem, design_of, fit_together
 from riskframe.models.features import FeatureSet, feature_statistics
 from riskframe.models.model import PARAMETERS, Coefficients, LogisticModel, margin
@@ -26,7 +26,7 @@ from riskframe.models.newton import Design
 from riskframe.models.training import require_both_labels
 from riskframe.operators.labelling import has_label
 from riskframe.operators.reshape import as_rows
-from riskframe.workspace import cached
+from riskframe.workspace import materialize, scratch_scope
 
 _FOLD = "_fold"
 
@@ -45,33 +45,40 @@ def grid(penalties: Sequence[float], max_iters: Sequence[int]) -> tuple[Candidat
 
 @dataclass(frozen=True)
 class Tuning:
-    """Each candidate's mean AUC, the position of the best one, and that one refitted on all rows."""
+    """Each candidate's mean AUC, and each candidate refitted on all rows."""
 
     mean_aucs: tuple[float, ...]
-    best: int
-    model: LogisticModel
+    refits: tuple[LogisticModel, ...]
+
+    @property
+    def best(self) -> int:
+        """The position of the candidate with the highest mean AUC; the first one wins a tie."""
+        return self.mean_aucs.index(max(self.mean_aucs))
+
+    @property
+    def model(self) -> LogisticModel:
+        """The best candidate's refit."""
+        return self.refits[self.best]
 
 
 def cross_validate(
     rows: DataFrame, features: FeatureSet, candidates: Sequence[Candidate], fold: Column, n_folds: int
 ) -> Tuning:
-    """Try the candidates on the labelled rows, whose ``fold`` runs from 0. The first one wins a tie.
+    """Try the candidates on the labelled rows, whose ``fold`` runs from 0.
 
     Raises ``MissingClassError`` if a fold lacks one of the labels.
     """
     labelled = rows.where(has_label(features.label)).withColumn(_FOLD, fold)
     # Training set k leaves out fold k. There is no fold n_folds, so the last set holds every row.
     encoders = learn_encoders(labelled, features, [F.col(_FOLD) != left_out for left_out in range(n_folds + 1)])
-    encoded = labelled.where(features.is_scorable())
-    for left_out, encoder in enumerate(encoders):
-        encoded = encoder.encode(encoded, suffix=f"_{left_out}")
+    encoded = encode_with_each(labelled.where(features.is_scorable()), encoders)
     columns = dict.fromkeys(name for left_out in range(n_folds + 1) for name in _columns(features, left_out))
 
-    with cached(encoded.select(_FOLD, *map(as_double, (*columns, features.label)))) as usable:
+    with scratch_scope(rows.sparkSession):
+        usable = materialize(encoded.select(_FOLD, *map(as_double, (*columns, features.label))))
         fits = _fit_candidates(usable, _designs(usable, features, n_folds), candidates, features.label)
         mean_aucs = _mean_aucs(usable, features, [per_set[:-1] for per_set in fits])
-    best = max(range(len(candidates)), key=mean_aucs.__getitem__)
-    return Tuning(mean_aucs, best, LogisticModel(encoders[-1], fits[best][-1]))
+    return Tuning(mean_aucs, tuple(LogisticModel(encoders[-1], per_set[-1]) for per_set in fits))
 
 
 def _columns(features: FeatureSet, left_out: int) -> tuple[str, ...]:
