@@ -14,3 +14,13 @@ def month_start(column: str) -> Column:
 def week_start(column: str) -> Column:
     """The Monday of the value's week."""
     return F.trunc(F.col(column).cast("date"), "week")
+
+
+def epoch_seconds(column: str) -> Column:
+    """The whole seconds from the start of 1970 to a clock time."""
+    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', `{column}`)")
+
+
+def now_in_utc() -> Column:
+    """The present UTC clock time, whatever the session's time zone."""
+    return F.expr("timestampadd(MICROSECOND, unix_micros(now()), TIMESTAMP_NTZ '1970-01-01 00:00:00')")

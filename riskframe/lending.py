@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.scorecard import Bands, CategoryPoints, Scorecard
@@ -11,6 +13,7 @@ from riskframe.models.registry import Registry
 from riskframe.models.tuning import grid
 from riskframe.operators.labelling import has_label
 from riskframe.operators.versions import newest, without_copies
+from riskframe.sources.batch_log import BatchLog
 from riskframe.sources.tables import read_table
 
 # The numeric attributes in feature order, with the inclusive ranges that models are built for.
@@ -85,6 +88,12 @@ def usable_opinions(score_log: DataFrame) -> DataFrame:
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> Registry:
-    """The released models."""
+    """The released models: those of the table ``saved_models``, and those published beside it since."""
     level_columns = {"employment_type": "employment_levels", "age_group": "age_group_levels"}
-    return Registry(read_table(spark, data_dir, "saved_models"), FEATURES, level_columns)
+    saved = Registry(read_table(spark, data_dir, "saved_models"), FEATURES, level_columns)
+    return saved.with_published(published_models(spark, data_dir))
+
+
+def published_models(spark: SparkSession, folder: str) -> BatchLog:
+    """The models published in a folder, each under its id."""
+    return BatchLog(spark, posixpath.join(folder, "published_models"))

@@ -1,22 +1,28 @@
-"""A table of released models, one row each, and scoring with one or all of them."""
+"""The released models, and scoring with one or all of them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskframe.models.encoding import Encoder, InlineCodes, position_in
+from riskframe.functions.dates import epoch_seconds
+from riskframe.models.encoding import Encoder, InlineCodes, TableCodes, position_in
 from riskframe.models.features import FeatureSet
 from riskframe.models.model import PARAMETERS, Coefficients, LogisticModel, with_scores
-from riskframe.operators.lookup import fetch_if_small, lookup_join
+from riskframe.operators.lookup import lookup_join
+from riskframe.operators.ordering import RANGE, ValueRanges
+from riskframe.sources.batch_log import BatchLog
 from riskframe.sources.records import from_records
 
-# The ids and release times of the models become part of the query, so their number is checked.
-MAX_MODELS = 1_000
+_CODES_SCHEMA = "column_name string, code bigint, category string"
+
+# To meet all models, a row is copied once per lane. Any number of models can share a lane.
+_MAX_LANES = 1_024
 
 
 class Release(NamedTuple):
@@ -32,69 +38,123 @@ class Release(NamedTuple):
 
 @dataclass(frozen=True)
 class Registry:
-    """Models over the same features.
+    """Any number of models over the same features.
 
     ``table`` has ``model_id`` (higher is newer), ``live_from``, ``threshold``, ``intercept``,
     ``weights`` and ``deviations``. ``level_columns`` names, for each text column, the array column
-    that lists its known values in code order.
+    that lists its known values in code order. Where they are too many for one row, that array is null
+    and ``long_lists`` has a row of ``model_id``, ``column_name``, ``code`` and ``category`` for each.
     """
 
     table: DataFrame
     features: FeatureSet
     level_columns: Mapping[str, str]
+    long_lists: DataFrame | None = None
 
     def newest(self) -> Release:
         """Restore the model with the highest id."""
-        row = self.table.orderBy(F.desc("model_id")).first()
+        row = self.table.orderBy(F.desc("model_id")).drop("live_from").first()
         if row is None:
             raise ValueError("the registry holds no model")
-        codes = {column: InlineCodes(tuple(row[levels])) for column, levels in self.level_columns.items()}
-        coefficients = Coefficients(tuple(row.deviations), tuple(row.weights), row.intercept)
-        return Release(row.model_id, LogisticModel(Encoder(self.features, codes), coefficients, row.threshold))
+        return self._restore(row)
+
+    def in_force(self, time: Column) -> Release | None:
+        """Restore the model that went live last by this time, if any has; of equal starts, the newest."""
+        started = self.table.where(F.col("live_from") <= time)
+        row = started.orderBy(F.desc("live_from"), F.desc("model_id")).drop("live_from").first()
+        return row and self._restore(row)
+
+    def releases(self) -> Iterator[Release]:
+        """Restore one model after the other."""
+        return map(self._restore, self.table.drop("live_from").toLocalIterator())
+
+    def next_id(self) -> int:
+        """The id for a new model."""
+        return (self.table.agg(F.max("model_id")).first()[0] or 0) + 1
 
     def score_as_of(self, rows: DataFrame, time: str) -> DataFrame:
-        """Score each row with the model that was live at its ``time``; of equal starts, the newest.
+        """Score each row with the model that was in force at its ``time``.
 
-        Rows older than every model keep a null ``model_id`` and null scores. The model is picked by
-        an expression, so the rows are neither shuffled nor compared with each model by a join.
+        Rows older than every model keep a null ``model_id`` and null scores. Time is cut into periods
+        with a few releases each, and a row chooses among those and the last one before its period.
         """
-        model_id = F.when(F.lit(False), None)
-        for release in reversed(self._releases()):
-            is_live = F.col(time) >= F.lit(release["live_from_text"]).cast("timestamp_ntz")
-            model_id = model_id.when(is_live, release["model_id"])
-        return self._score_by_id(rows, model_id.cast("bigint"))
+        starts = self.table.groupBy("live_from").agg(F.max("model_id").alias("model_id"))
+        starts = starts.withColumns({"start": F.struct("live_from", "model_id"), "_at": epoch_seconds("live_from")})
+        periods = ValueRanges.balanced(starts, "_at")
+        listed = periods.assign(starts, "_at").groupBy(RANGE).agg(F.collect_list("start").alias("starts"))
+        every_period = rows.sparkSession.range(len(periods.cuts) + 1).select(F.col("id").cast("int").alias(RANGE))
+        earlier_periods = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        last_before = F.max(F.array_max("starts")).over(earlier_periods)
+        choices = F.array_append(F.coalesce("starts", F.array()), last_before).alias("_choices")
+        calendar = every_period.join(listed, RANGE, "left").select(RANGE, choices)
+
+        placed = periods.assign(rows.withColumn("_at", epoch_seconds(time)), "_at")
+        dated = lookup_join(placed, calendar, [RANGE], "left")
+        chosen = F.array_max(F.filter("_choices", lambda start: start["live_from"] <= F.col(time)))
+        return self._score(dated.select(*rows.columns, chosen["model_id"].alias("_key")), F.col("model_id"), "left")
 
     def score_with_each(self, rows: DataFrame) -> DataFrame:
         """Score every row once per model, adding that model's ``model_id`` and ``threshold``."""
-        model_ids = F.lit([release["model_id"] for release in self._releases()]).cast("array<bigint>")
-        return self._score_by_id(rows, F.explode(model_ids))
+        n_lanes = min(max(self.table.count(), 1), _MAX_LANES)
+        copies = rows.withColumn("_key", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        return self._score(copies, F.pmod(F.hash("model_id"), F.lit(n_lanes)), "inner")
 
-    def as_row(self, release: Release, live_from: Column) -> DataFrame:
-        """A model as a row that can be appended to the registry's table."""
+    def publish(self, release: Release, live_from: Column, log: BatchLog) -> None:
+        """Commit a model with all its codes to a folder of its own, by one rename."""
         spark, model = self.table.sparkSession, release.model
-        record = {"model_id": release.model_id, "threshold": model.threshold, **asdict(model.coefficients)}
+        record = {"threshold": model.threshold, **asdict(model.coefficients)}
+        tables = []
+        for column, codes in model.encoder.codes.items():
+            if isinstance(codes, InlineCodes):
+                record[self.level_columns[column]] = codes.levels
+            else:
+                tables.append(codes.table.withColumn("column_name", F.lit(column)))
+        rows = from_records(spark, [record], self._published_schema()).withColumn("live_from", live_from)
+        for table in tables:
+            rows = rows.unionByName(table, allowMissingColumns=True)
+        log.commit(release.model_id, rows.withColumn("model_id", F.lit(release.model_id).cast("bigint")).write.parquet)
+
+    def with_published(self, log: BatchLog) -> Registry:
+        """The registry together with the models that ``publish`` has committed to this log."""
+        if not (model_ids := log.numbers()):
+            return self
+        stored = log.read(self._published_schema(), model_ids)
+        table = self.table.union(stored.where(F.isnull("column_name")).select(*self.table.columns))
+        lists = stored.where(F.isnotnull("column_name")).select("model_id", "column_name", "code", "category")
+        return replace(self, table=table, long_lists=lists if self.long_lists is None else self.long_lists.union(lists))
+
+    def _published_schema(self) -> StructType:
+        return StructType([*self.table.schema.toNullable(), *StructType.fromDDL(_CODES_SCHEMA)])
+
+    def _restore(self, row: Row) -> Release:
+        codes = {}
         for column, levels in self.level_columns.items():
-            codes = model.encoder.codes[column]
-            if not isinstance(codes, InlineCodes):
-                raise ValueError(f"{column} has too many values for one registry row; train with max_levels")
-            record[levels] = codes.levels
-        return from_records(spark, [record], self.table.schema.toNullable()).withColumn("live_from", live_from)
-
-    def _releases(self) -> list[dict]:
-        """Ids and start times, in the order in which the models take over."""
-        starts = self.table.selectExpr("model_id", "live_from", "string(live_from) AS live_from_text")
-        releases = fetch_if_small(starts, MAX_MODELS)
-        if releases is None:
-            raise ValueError(f"the registry holds more than {MAX_MODELS} models; filter its table first")
-        in_order = releases.sort_by([("live_from", "ascending"), ("model_id", "ascending")])
-        return in_order.drop_columns("live_from").to_pylist()
-
-    def _score_by_id(self, rows: DataFrame, model_id: Column) -> DataFrame:
+            if row[levels] is None:
+                own = self._long_list(column).where(F.col("model_id") == row.model_id).select("code", "category")
+                codes[column] = TableCodes(own, own.count())
+            else:
+                codes[column] = InlineCodes(tuple(row[levels]))
+        coefficients = Coefficients(tuple(row.deviations), tuple(row.weights), row.intercept)
+        return Release(row.model_id, LogisticModel(Encoder(self.features, codes), coefficients, row.threshold))
+
+    def _long_list(self, column: str) -> DataFrame:
+        return self.long_lists.where(F.col("column_name") == column)
+
+    def _score(self, rows: DataFrame, key_of_model: Column, how: str) -> DataFrame:
+        """Score the rows with the models whose key equals their ``_key``."""
         parameters = F.struct("threshold", "intercept", "weights", "deviations", *self.level_columns.values())
-        models = self.table.select("model_id", "threshold", parameters.alias(PARAMETERS))
-        codes = {
-            feature: position_in(F.col(f"{PARAMETERS}.{self.level_columns[column]}"), column)
-            for column, feature in self.features.categories.items()
-        }
-        with_models = lookup_join(rows.withColumn("model_id", model_id), models, ["model_id"], "left")
-        return with_scores(with_models.withColumns(codes), self.features).drop(PARAMETERS)
+        models = self.table.select(key_of_model.alias("_key"), "model_id", "threshold", parameters.alias(PARAMETERS))
+        rows = lookup_join(rows, models, ["_key"], how).drop("_key")
+        for column, feature in self.features.categories.items():
+            rows = self._encode(rows, column, feature)
+        return with_scores(rows, self.features).drop(PARAMETERS)
+
+    def _encode(self, rows: DataFrame, column: str, feature: str) -> DataFrame:
+        levels = F.col(f"{PARAMETERS}.{self.level_columns[column]}")
+        if self.long_lists is None:
+            return rows.withColumn(feature, position_in(levels, column))
+        listed = self._long_list(column).selectExpr("model_id", f"category AS `{column}`", "code AS _code")
+        sizes = listed.groupBy("model_id").agg(F.count("*").alias("_size"))
+        rows = lookup_join(lookup_join(rows, listed, ["model_id", column], "left"), sizes, ["model_id"], "left")
+        code = F.when(F.isnull(levels), F.coalesce("_code", "_size")).otherwise(position_in(levels, column))
+        return rows.withColumn(feature, code).drop("_code", "_size")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +26,11 @@ def on_route(rows: DataFrame, route: str) -> DataFrame:
     return rows.where(F.col(ROUTE) == route).drop(ROUTE)
 
 
-def find_problems(limits: Mapping[str, tuple[float, float]], levels: Mapping[str, Sequence[str]]) -> Column:
+def find_problems(limits: Mapping[str, tuple[float, float]], is_known: Mapping[str, Column]) -> Column:
     """A row's problems, as an array of ``column_name``, ``problem`` and ``blocks_scoring``.
 
     A number is ``'missing'`` or ``'infinite'``, which blocks scoring, or ``'out_of_range'`` of its
-    inclusive limits. A category is ``'missing'``, or ``'unseen'`` if it is not among its levels.
+    inclusive limits. A category is ``'missing'``, or ``'unseen'`` if its ``is_known`` is false.
     """
 
     def problem(column: str, name: str, blocks_scoring: bool = False) -> Column:
@@ -44,7 +44,7 @@ def find_problems(limits: Mapping[str, tuple[float, float]], levels: Mapping[str
         for name, (lowest, highest) in limits.items()
     ]
     checks += [
-        F.when(F.isnull(name), problem(name, "missing")).when(~F.col(name).isin(list(known)), problem(name, "unseen"))
-        for name, known in levels.items()
+        F.when(F.isnull(name), problem(name, "missing")).when(~known, problem(name, "unseen"))
+        for name, known in is_known.items()
     ]
     return F.concat(*(check.otherwise(F.array()) for check in checks))

@@ -38,10 +38,10 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
     Writes ``checked_applications``: revisions ready for scoring are in ``route=accepted`` and the
     others in ``route=quarantine``, each with its ``problems``. Returns one row per problem.
     """
-    codes = model_registry(spark, data_dir).newest().model.encoder.codes
-    problems = find_problems(LIMITS, {column: known.levels for column, known in codes.items()})
-    revisions = distinct_revisions(spark, data_dir).drop("remarks")
-    checked = with_route(revisions.withColumn("problems", problems), FEATURES.is_scorable())
+    encoder, revisions = model_registry(spark, data_dir).newest().model.encoder, distinct_revisions(spark, data_dir)
+    is_known = {column: F.col(code) < encoder.codes[column].size for column, code in FEATURES.categories.items()}
+    problems = find_problems(LIMITS, is_known).alias("problems")
+    checked = with_route(encoder.encode(revisions).select(*revisions.columns, problems), FEATURES.is_scorable())
     stored = OutputFolder(spark, output_dir).write_table("checked_applications", checked, ROUTE)
     return stored.select(*REVISION_KEY, F.inline("problems"))
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +10,28 @@ from pyspark.sql import functions as F
 from riskframe.concurrency import side_by_side
 from riskframe.evaluation.quality import decision_quality
 from riskframe.evaluation.scores import Scores
+from riskframe.functions.dates import now_in_utc
 from riskframe.functions.metrics import accuracy, approval_rate
-from riskframe.functions.numeric import sigmoid
-from riskframe.lending import CANDIDATES, FEATURES, LIMITS, SPLIT, labelled_applications, model_registry
-from riskframe.models import encoding
+from riskframe.functions.numeric import is_finite, sigmoid
+from riskframe.lending import (
+    CANDIDATES,
+    FEATURES,
+    LIMITS,
+    SPLIT,
+    labelled_applications,
+    model_registry,
+    published_models,
+)
 from riskframe.models.model import LogisticModel
-from riskframe.models.registry import Release
+from riskframe.models.registry import Registry, Release
 from riskframe.models.store import save_model
 from riskframe.models.training import train
 from riskframe.models.tuning import cross_validate
 from riskframe.reporting import report
 from riskframe.sources.batch_log import BatchLog
-from riskframe.sources.files import Files
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.records import from_records
-from riskframe.sources.tables import read_table, table_path
+from riskframe.sources.tables import read_table
 from riskframe.workspace import materialize
 
 _CONTEST_SCHEMA = (
@@ -55,51 +61,48 @@ def promote_better_model(
     recent_share: float = 0.25,
     min_gain: float = 0.002,
     min_rows_per_label: int = 30,
+    clip_to_limits: bool = False,
 ) -> DataFrame:
     """Tune a challenger, compare it with the live model on recent loans, and publish it only if it wins.
 
     The newest ``recent_share`` of the labelled applications, in whole days, is kept for the comparison.
-    The challenger learns from the applicant history and the older loans, as far as their numbers are
-    within ``lending.LIMITS``. It wins if the recent loans include enough of both labels and its AUC on
-    them is higher by more than ``min_gain``.
-
-    A winner is appended, with the next id, to the ``saved_models`` table in ``output_dir``; pass
-    ``data_dir`` there to release it to the scoring jobs. Later runs treat it as the live model, so
-    repeating a run publishes nothing new. Returns one row for each contender.
+    The challenger learns from every usable row of the applicant history and the older loans. With
+    ``clip_to_limits`` it sees their numbers clipped to ``lending.LIMITS``, so that one filler income
+    cannot flatten that feature's scale. It wins if the recent loans include enough of both labels and
+    its AUC on them beats by more than ``min_gain`` that of the model now in force, or one half without one.
+
+    A winner is committed, with the next id, to ``published_models`` in ``output_dir``; pass ``data_dir``
+    there to release it to the scoring jobs. It is in force at once, so repeating a run publishes
+    nothing new. Returns one row for each contender.
     """
-    output, registry = OutputFolder(spark, output_dir), model_registry(spark, data_dir)
+    published = published_models(spark, OutputFolder(spark, output_dir).root)
+    registry = _with_own_releases(model_registry(spark, data_dir), published)
+    incumbent = registry.in_force(now_in_utc())
     older, recent = _older_and_recent_loans(spark, data_dir, recent_share)
-    incumbent = _live_release(spark, data_dir, output.root)
-    training = _challenger_rows(spark, data_dir, older)
-    # A release lists its category values in one row, so the very rarest share a code.
-    features = replace(FEATURES, max_levels=encoding.MAX_INLINE_LEVELS)
+    training = read_table(spark, data_dir, "applicants").select(*older.columns).union(older)
+    training = _clipped(training) if clip_to_limits else training
     tuning, incumbent_quality = side_by_side(
         spark,
-        lambda: cross_validate(training, features, CANDIDATES, SPLIT.fold(), SPLIT.n_folds),
-        lambda: _quality(incumbent.model, recent),
+        lambda: cross_validate(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds),
+        lambda: incumbent and _quality(incumbent.model, recent),
     )
-    quality = _quality(tuning.model, recent)
+    quality, auc_to_beat = _quality(tuning.model, recent), incumbent_quality.auc if incumbent else 0.5
 
     is_conclusive = min(quality.n_good, quality.n_bad) >= max(min_rows_per_label, 1)
-    wins = is_conclusive and quality.auc > incumbent_quality.auc + min_gain
-    new_id = incumbent.model_id + 1 if wins else None
+    wins = is_conclusive and quality.auc > auc_to_beat + min_gain
+    new_id = registry.next_id() if wins else None
     if wins:
-        now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        released = registry.as_row(Release(new_id, tuning.model), live_from=now_in_utc)
-        released.write.mode("append").parquet(table_path(output.root, "saved_models"))
-    report("promotion", incumbent_auc=incumbent_quality.auc, challenger_auc=quality.auc, published=new_id)
-
-    contenders = [
-        ("incumbent", incumbent.model_id, None, None, *incumbent_quality, not wins),
-        ("challenger", new_id, CANDIDATES[tuning.best].penalty, max(tuning.mean_aucs), *quality, wins),
-    ]
+        registry.publish(Release(new_id, tuning.model), now_in_utc(), published)
+    report("promotion", auc_to_beat=auc_to_beat, challenger_auc=quality.auc, published=new_id)
+
+    contenders = [("incumbent", incumbent.model_id, None, None, *incumbent_quality, not wins)] if incumbent else []
+    contenders.append(("challenger", new_id, CANDIDATES[tuning.best].penalty, max(tuning.mean_aucs), *quality, wins))
     return from_records(spark, contenders, _CONTEST_SCHEMA)
 
 
-def _live_release(spark: SparkSession, data_dir: str, published_dir: str) -> Release:
-    has_published = Files(spark, published_dir).matching(f"{table_path(published_dir, 'saved_models')}/*.parquet")
-    folders = [data_dir, published_dir] if has_published else [data_dir]
-    return max((model_registry(spark, folder).newest() for folder in folders), key=lambda release: release.model_id)
+def _with_own_releases(registry: Registry, published: BatchLog) -> Registry:
+    """Add what earlier runs published, unless they did so where the registry reads anyway."""
+    return registry.with_published(published) if published.next_number() > registry.next_id() else registry
 
 
 def _older_and_recent_loans(spark: SparkSession, data_dir: str, recent_share: float) -> tuple[DataFrame, DataFrame]:
@@ -111,10 +114,13 @@ def _older_and_recent_loans(spark: SparkSession, data_dir: str, recent_share: fl
     return loans.where(~is_recent).drop("day"), loans.where(is_recent)
 
 
-def _challenger_rows(spark: SparkSession, data_dir: str, older_loans: DataFrame) -> DataFrame:
-    """History and older loans within the plausible limits; one filler income would flatten that feature's scale."""
-    rows = read_table(spark, data_dir, "applicants").select(*older_loans.columns).union(older_loans)
-    return reduce(DataFrame.where, (F.col(name).between(*limits) for name, limits in LIMITS.items()), rows)
+def _clipped(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            name: F.when(is_finite(name), F.least(F.greatest(name, F.lit(lowest)), F.lit(highest)))
+            for name, (lowest, highest) in LIMITS.items()
+        }
+    )
 
 
 def _quality(model: LogisticModel, loans: DataFrame) -> Row:
