@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import is_missing
+from riskframe.functions.numeric import is_missing, sigmoid
 from riskframe.operators.labelling import has_label
 from riskframe.operators.ordering import RANGE, ValueRanges
 from riskframe.workspace import materialize
@@ -60,3 +60,7 @@ class Scores:
         """Like ``ranked``, but computed once: for scores that are costly or feed several outputs."""
         counts = materialize(self.count_by("score"))
         return Scores(ValueRanges.balanced(counts, "score", self.by).assign(counts, "score"), self.by)
+
+    def as_probabilities(self) -> Scores:
+        """Log-odds as probabilities. Different ones may round to the same probability, so these are not ranked."""
+        return Scores(self.rows.select(*self.by, sigmoid("score").alias("score"), "good", "bad"), self.by)

@@ -22,16 +22,17 @@ def label_by_median(rows: DataFrame, score: str, by: Sequence[str] = ()) -> Data
     A null score takes no part in the median and gets a null label.
     """
     if not by:
-        return _label_above(rows, score, F.lit(exact_median(rows, score)))
+        return label_above(rows, score, F.lit(exact_median(rows, score)))
     with_medians = lookup_join(rows, exact_medians(rows, score, by), by, "left")
-    return _label_above(with_medians, score, F.col("median")).drop("median")
+    return label_above(with_medians, score, F.col("median")).drop("median")
 
 
 def label_by_approx_median(rows: DataFrame, score: str, rank_error: float = 0.0005) -> DataFrame:
     """Like ``label_by_median``, with a cutoff from one pass whose rank is off by at most ``rank_error``."""
     (cutoff,) = rows.approxQuantile(score, [0.5], rank_error) or [None]
-    return _label_above(rows, score, F.lit(cutoff))
+    return label_above(rows, score, F.lit(cutoff))
 
 
-def _label_above(rows: DataFrame, score: str, cutoff: Column) -> DataFrame:
+def label_above(rows: DataFrame, score: str, cutoff: Column) -> DataFrame:
+    """Add the ``cutoff``, and ``label`` 1 for a score strictly above it."""
     return rows.withColumns({"cutoff": cutoff.cast("double"), "label": (F.col(score) > cutoff).cast("int")})

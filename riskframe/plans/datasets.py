@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.concurrency import side_by_side
 from riskframe.functions.numeric import round_half_even
 from riskframe.lending import AGE_BANDS, FEATURES, SCORECARD
-from riskframe.operators.labelling import label_by_approx_median, label_by_median
+from riskframe.operators.labelling import label_above, label_by_approx_median, label_by_median
 from riskframe.operators.ordering import number_rows
 from riskframe.operators.profiling import class_totals
+from riskframe.operators.quantiles import exact_median
 from riskframe.reporting import report
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_as_stored, read_table
+from riskframe.workspace import materialize, scratch_scope
 
 
 def build_labelled_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,20 +58,22 @@ def sorted_class_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_profiles(profiles: DataFrame) -> DataFrame:
-    """Bring utilization to two decimals, then add ``age_group``, ``score`` and ``label``."""
+    """Bring utilization to two decimals, add ``age_group``, ``score`` and ``label``, and report the class counts.
+
+    One scan stores the scores. The median's passes and the counts read only those.
+    """
     derived = {"credit_utilization": round_half_even("credit_utilization", 2), "age_group": AGE_BANDS.of("age")}
-    return label_by_median(profiles.withColumns(derived).withColumn("score", SCORECARD.score("score_offset")), "score")
+    scored = profiles.withColumns(derived).withColumn("score", SCORECARD.score("score_offset"))
+    with scratch_scope(profiles.sparkSession):
+        scores = materialize(scored.select("score"))
+        median = F.lit(exact_median(scores, "score"))
+        report("labelled dataset", **label_above(scores, "score", median).agg(*class_totals()).first().asDict())
+    return label_above(scored, "score", median)
 
 
 def publish_dataset(labelled: DataFrame, output: OutputFolder) -> DataFrame:
     """Write labelled profiles as CSV and read them back. The score stays out: it would give the label away."""
-    stored, counts = side_by_side(
-        labelled.sparkSession,
-        lambda: output.write_csv("dataset", labelled.select("profile_id", *FEATURES.inputs, "label")),
-        lambda: labelled.agg(*class_totals()).first(),
-    )
-    report("labelled dataset", **counts.asDict())
-    return stored
+    return output.write_csv("dataset", labelled.select("profile_id", *FEATURES.inputs, "label"))
 
 
 def _scored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

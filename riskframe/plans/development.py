@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.concurrency import side_by_side
 from riskframe.evaluation.quality import decision_quality, summary_lines
 from riskframe.evaluation.roc import exact_auc
 from riskframe.evaluation.scores import Scores
-from riskframe.functions.metrics import direction, weighted_metrics
+from riskframe.functions.metrics import as_decimal_text, direction, weighted_metrics
 from riskframe.functions.numeric import sigmoid
 from riskframe.lending import CANDIDATES, FEATURES, SPLIT, split_labelled
 from riskframe.models.explain import feature_ranking
@@ -19,6 +20,7 @@ from riskframe.models.model import LogisticModel
 from riskframe.models.store import save_model
 from riskframe.models.training import train
 from riskframe.models.tuning import Tuning, cross_validate
+from riskframe.operators.labelling import has_label
 from riskframe.operators.lookup import settle
 from riskframe.reporting import report
 from riskframe.sources.outputs import OutputFolder
@@ -51,15 +53,19 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A poor grade is a result, not an error.
     """
-    training, holdout = split_labelled(read_table(spark, data_dir, "applicants"))
-    quality = holdout_quality(train(training, FEATURES).model, holdout)
+    quality = _train_and_measure(read_table(spark, data_dir, "applicants"))
     return quality.select(F.col("n_rows").alias("n_test"), "auc", "grade", *CLASS_METRICS)
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the model and give its held-out row count and five metrics as report lines with display text."""
-    training, holdout = split_labelled(read_table(spark, data_dir, "applicants"))
-    return summary_lines(holdout_quality(train(training, FEATURES).model, holdout))
+    """Train the model and give the dataset's size, the feature count and five held-out metrics as report lines.
+
+    ``Dataset`` counts all labelled applicants, and ``Records`` the held-out ones that were scored.
+    """
+    applicants = read_table(spark, data_dir, "applicants")
+    sizes = [("Dataset", applicants.where(has_label()).count()), ("Features", len(FEATURES.names))]
+    lines = from_records(spark, sizes, "metric string, value double").withColumn("display", as_decimal_text("value", 0))
+    return lines.union(summary_lines(_train_and_measure(applicants)))
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,29 +81,45 @@ def tune_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     Saves the winner as ``tuned_model`` and returns one row per candidate.
     """
-    tuning, holdout_auc = tune_and_confirm(*split_labelled(read_table(spark, data_dir, "applicants")))
-    save_model(spark, tuning.model, OutputFolder(spark, output_dir).path("tuned_model"))
+    training, holdout = split_labelled(read_table(spark, data_dir, "applicants"))
+    tuning, path = tune(training), OutputFolder(spark, output_dir).path("tuned_model")
+    auc, _ = side_by_side(
+        spark, lambda: holdout_auc(tuning.model, holdout), lambda: save_model(spark, tuning.model, path)
+    )
+    return candidate_table(tuning, auc, spark)
+
+
+def tune(training: DataFrame) -> Tuning:
+    """Cross-validate the lender's tuning grid."""
+    return cross_validate(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds)
+
+
+def candidate_table(tuning: Tuning, winner_auc: float | None, spark: SparkSession) -> DataFrame:
+    """Report the winner of a tuning, and give one row per candidate, with the held-out AUC on the winner's."""
+    report("tuning", **CANDIDATES[tuning.best]._asdict(), mean_auc=max(tuning.mean_aucs), holdout_auc=winner_auc)
     results = [
-        (number, *candidate, mean_auc, number == tuning.best, holdout_auc if number == tuning.best else None)
+        (number, *candidate, mean_auc, number == tuning.best, winner_auc if number == tuning.best else None)
         for number, (candidate, mean_auc) in enumerate(zip(CANDIDATES, tuning.mean_aucs))
     ]
     schema = "candidate int, penalty double, max_iter int, mean_auc double, is_best boolean, holdout_auc double"
     return from_records(spark, results, schema)
 
 
-def holdout_quality(model: LogisticModel, holdout: DataFrame) -> DataFrame:
+def holdout_auc(model: LogisticModel, holdout: DataFrame) -> float | None:
+    """The model's exact AUC on the held-out rows."""
+    return exact_auc(Scores.of_margins(model.score(holdout)).stored()).first().auc
+
+
+def holdout_quality(margins: Scores, threshold: float) -> DataFrame:
     """One computed row of ``decision_quality`` and the weighted metrics. Reports the confusion counts."""
-    margins = Scores.of_margins(model.score(holdout)).stored()
-    quality = settle(decision_quality(margins, sigmoid("score") > model.threshold))
+    quality = settle(decision_quality(margins, sigmoid("score") > threshold))
     row = quality.first()
     for label, prediction, n_rows in ((0, 0, row.tn), (0, 1, row.fp), (1, 0, row.fn), (1, 1, row.tp)):
         report("held-out rows", label=label, prediction=prediction, rows=n_rows)
     return quality.withColumns(weighted_metrics())
 
 
-def tune_and_confirm(training: DataFrame, holdout: DataFrame) -> tuple[Tuning, float | None]:
-    """Choose a candidate on the training rows, and only then measure its AUC on the held-out ones."""
-    tuning = cross_validate(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds)
-    holdout_auc = exact_auc(Scores.of_margins(tuning.model.score(holdout)).stored()).first().auc
-    report("tuning", **CANDIDATES[tuning.best]._asdict(), mean_auc=max(tuning.mean_aucs), holdout_auc=holdout_auc)
-    return tuning, holdout_auc
+def _train_and_measure(applicants: DataFrame) -> DataFrame:
+    training, holdout = split_labelled(applicants)
+    model = train(training, FEATURES).model
+    return holdout_quality(Scores.of_margins(model.score(holdout)).stored(), model.threshold)

@@ -29,7 +29,9 @@ def publish_evaluation_report(spark: SparkSession, data_dir: str, output_dir: st
 
     Writes ``summary``, ``roc_points``, ``confusion_matrix`` and ``histograms``, and returns the summary.
     """
-    return publish_report(_by_scorer(spark, data_dir), OutputFolder(spark, output_dir))
+    scores, output = _by_scorer(spark, data_dir).stored(), OutputFolder(spark, output_dir)
+    lines = summary_lines(decision_quality(scores, F.col("score") > THRESHOLD), scores.by)
+    return side_by_side(spark, lambda: output.write_table("summary", lines), lambda: publish_charts(scores, output))[0]
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,18 +147,14 @@ def scorer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_agreement(decided, "applicant_id").withColumnRenamed("n_subjects", "n_applicants")
 
 
-def publish_report(probabilities: Scores, output: OutputFolder) -> DataFrame:
-    """Write the four tables of an evaluation report from one scan of the scores, and return its summary."""
-    scores = probabilities.stored()
-    quality = decision_quality(scores, F.col("score") > THRESHOLD)
-    summary, *_ = side_by_side(
-        scores.rows.sparkSession,
-        lambda: output.write_table("summary", summary_lines(quality, scores.by)),
-        lambda: output.write_table("roc_points", roc.roc_points(scores)),
-        lambda: output.write_table("confusion_matrix", confusion.matrix(scores, CLASS_NAMES, THRESHOLD)),
-        lambda: output.write_table("histograms", distribution.histogram_by_class(scores)),
+def publish_charts(probabilities: Scores, output: OutputFolder) -> None:
+    """Write the data behind the three charts of an evaluation report, from scores that are cheap to read again."""
+    side_by_side(
+        probabilities.rows.sparkSession,
+        lambda: output.write_table("roc_points", roc.roc_points(probabilities)),
+        lambda: output.write_table("confusion_matrix", confusion.matrix(probabilities, CLASS_NAMES, THRESHOLD)),
+        lambda: output.write_table("histograms", distribution.histogram_by_class(probabilities)),
     )
-    return summary
 
 
 def _opinions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from riskframe.models.training import train
 from riskframe.operators.validation import ACCEPTED, QUARANTINE, ROUTE, on_route, with_route
 from riskframe.operators.versions import newest
 from riskframe.reporting import report
-from riskframe.sources.csv_files import read_csv
+from riskframe.sources.csv_files import read_csv, require_columns
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_table
 from riskframe.workspace import materialize
@@ -41,14 +41,18 @@ def deploy_and_score(spark: SparkSession, data_dir: str, output_dir: str | None
     return deploy(train(training, FEATURES).model, applications, OutputFolder(spark, output_dir))
 
 
-def score_csv(spark: SparkSession, model_path: str, csv_path: str, multi_line: bool = False) -> DataFrame:
+def score_csv(
+    spark: SparkSession, model_path: str, csv_path: str, multi_line: bool = False, null_marker: str = ""
+) -> DataFrame:
     """Score the applicants in a CSV file or folder with the model in a folder.
 
     Every row is returned, with null scores if a number is missing. Set ``multi_line`` if fields hold
-    line breaks.
+    line breaks, and ``null_marker`` if a text such as ``NA`` stands for a missing value.
     """
-    applicants = read_csv(spark, csv_path, multi_line=multi_line)
-    return load_model(spark, model_path).score_all(applicants).select(applicants["*"], "prob_good", "prediction")
+    model = load_model(spark, model_path)
+    as_read = read_csv(spark, csv_path, multi_line=multi_line, null_marker=null_marker)
+    applicants = require_columns(as_read, model.features.numbers, model.features.categories)
+    return model.score_all(applicants).select(applicants["*"], "prob_good", "prediction")
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,7 @@ def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each released model's features by the size of their coefficients, keeping the sign."""
-    return rank_features(read_table(spark, data_dir, "saved_models"), FEATURES.names, keep=["model_id"])
+    return rank_features(model_registry(spark, data_dir).table, FEATURES.names, keep=["model_id"])
 
 
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.concurrency import side_by_side
+from riskframe.evaluation.quality import summary_lines
 from riskframe.evaluation.scores import Scores
-from riskframe.lending import FEATURES, split_labelled
+from riskframe.lending import CANDIDATES, FEATURES, split_labelled
 from riskframe.models.explain import feature_ranking
 from riskframe.models.model import LogisticModel
 from riskframe.models.store import save_model
-from riskframe.models.training import train
+from riskframe.models.training import DEFAULT_MAX_ITER, DEFAULT_PENALTY
+from riskframe.operators.labelling import has_label
 from riskframe.plans.datasets import label_profiles, publish_dataset
-from riskframe.plans.development import CLASS_METRICS, holdout_quality, tune_and_confirm
+from riskframe.plans.development import CLASS_METRICS, candidate_table, holdout_auc, holdout_quality, tune
 from riskframe.plans.profiles import profile_table
-from riskframe.plans.scorer_reports import publish_report
+from riskframe.plans.scorer_reports import publish_charts
 from riskframe.plans.scoring import deploy
 from riskframe.reporting import report
-from riskframe.sources.csv_files import read_csv
+from riskframe.sources.csv_files import read_csv, require_columns
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_table
 from riskframe.workspace import materialize
@@ -30,7 +32,8 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Label raw profiles, then profile, train, evaluate, tune, save, score applications and report.
 
     Writes ``dataset`` (CSV), ``profile``, ``model``, ``application_scores``, ``feature_ranking``,
-    ``summary``, ``roc_points``, ``confusion_matrix`` and ``histograms``; a rerun replaces them all.
+    ``holdout_scores``, ``quality`` (with the AUC's grade), ``summary``, ``roc_points``, ``confusion_matrix``,
+    ``histograms`` and ``candidates`` (with the winner of the tuning); a rerun replaces them all.
     The model with the default penalty is the one that is saved and reported on. The returned row
     holds its held-out quality, and the AUC that tuning would reach.
     """
@@ -41,32 +44,45 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def run_on_csv(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, multi_line: bool = False
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, multi_line: bool = False, null_marker: str = ""
 ) -> DataFrame:
     """Profile, train, evaluate, tune, save and report, starting from a labelled CSV file or folder.
 
     The CSV needs a header, the eight attributes and ``label``; types are inferred. Set ``multi_line``
-    if fields hold line breaks. Without an ``applicant_id`` column, a hash of the attributes stands in
-    for it, so a person who was entered twice cannot land on both sides of the split.
+    if fields hold line breaks, and ``null_marker`` if a text such as ``NA`` stands for a missing value.
+    Without an ``applicant_id`` column, a hash of the attributes stands in for it, so a person who was
+    entered twice cannot land on both sides of the split.
 
     Outputs and result are those of ``end_to_end_run``, less ``dataset`` and ``application_scores``.
     """
-    output, applicants = OutputFolder(spark, output_dir), read_csv(spark, csv_path, multi_line=multi_line)
+    output = OutputFolder(spark, output_dir)
+    as_read = read_csv(spark, csv_path, multi_line=multi_line, null_marker=null_marker)
+    applicants = require_columns(as_read, [*FEATURES.numbers, "label"], FEATURES.categories)
+    whole_label = F.col("label").try_cast("int")
+    applicants = applicants.withColumn("label", F.when(whole_label == F.col("label"), whole_label))
     if "applicant_id" not in applicants.columns:
         applicants = applicants.withColumn("applicant_id", F.xxhash64(*FEATURES.inputs))
     return _develop(applicants, output, release=lambda model: save_model(spark, model, output.path("model")))
 
 
 def _develop(dataset: DataFrame, output: OutputFolder, release: Callable[[LogisticModel], object]) -> DataFrame:
+    spark = dataset.sparkSession
     # The CSV is parsed once, and every later pass reads only the columns that it needs.
     applicants = materialize(dataset)
     training, holdout = split_labelled(applicants)
-    n_records, quality, (tuning, tuned_auc) = side_by_side(
-        applicants.sparkSession,
-        lambda: _publish_profile(applicants, output),
-        lambda: _publish_model(train(training, FEATURES).model, holdout, output, release),
-        lambda: tune_and_confirm(training, holdout),
+    n_records, tuning = side_by_side(spark, lambda: _publish_profile(applicants, output), lambda: tune(training))
+
+    # The default setting is one of the candidates, so tuning has fitted it already.
+    model = tuning.refits[CANDIDATES.index((DEFAULT_PENALTY, DEFAULT_MAX_ITER))]
+    quality, rival_auc, *_ = side_by_side(
+        spark,
+        lambda: _publish_evaluation(model, holdout, output),
+        lambda: None if tuning.model == model else holdout_auc(tuning.model, holdout),
+        lambda: release(model),
+        lambda: output.write_table("feature_ranking", feature_ranking(spark, model)),
     )
+    tuned_auc = quality.first().auc if rival_auc is None else rival_auc
+    output.write_table("candidates", candidate_table(tuning, tuned_auc, spark))
     return quality.select(
         F.lit(n_records).cast("bigint").alias("n_records"),
         F.lit(len(FEATURES.names)).alias("n_features"),
@@ -81,21 +97,20 @@ def _publish_profile(applicants: DataFrame, output: OutputFolder) -> int:
     """Write and report the dataset's profile, and return its number of labelled rows."""
     profile = output.write_table("profile", profile_table(applicants))
     without_stray_labels = profile.where("column_name != 'label' OR statistic IN ('count_0', 'count_1', 'count_null')")
-    figures = {f"{column}.{statistic}": value for column, statistic, value in without_stray_labels.collect()}
-    report("profile", **figures)
-    return int(figures.get("label.count_0", 0) + figures.get("label.count_1", 0))
+    report("profile", **{f"{column}.{statistic}": value for column, statistic, value in without_stray_labels.collect()})
+    return applicants.where(has_label()).count()
 
 
-def _publish_model(
-    model: LogisticModel, holdout: DataFrame, output: OutputFolder, release: Callable[[LogisticModel], object]
-) -> DataFrame:
-    """Release the model, write its reports and return its held-out quality."""
-    spark = holdout.sparkSession
-    quality, *_ = side_by_side(
-        spark,
-        lambda: holdout_quality(model, holdout),
-        lambda: release(model),
-        lambda: publish_report(Scores.of(model.score(holdout), "prob_good"), output),
-        lambda: output.write_table("feature_ranking", feature_ranking(spark, model)),
-    )
-    return quality
+def _publish_evaluation(model: LogisticModel, holdout: DataFrame, output: OutputFolder) -> DataFrame:
+    """Score and tally the held-out rows once, write all that follows from that, and return their quality."""
+    scored = model.score(holdout).select("applicant_id", "label", "margin", "prob_good", "prediction")
+    margins = Scores.of_margins(output.write_table("holdout_scores", scored)).stored()
+
+    def publish_quality() -> DataFrame:
+        quality = holdout_quality(margins, model.threshold)
+        output.write_table("quality", quality)
+        output.write_table("summary", summary_lines(quality))
+        return quality
+
+    probabilities = margins.as_probabilities()
+    return side_by_side(holdout.sparkSession, publish_quality, lambda: publish_charts(probabilities, output))[0]

@@ -6,8 +6,11 @@ cannot tell empty text from null, so empty text comes back as null.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from riskframe.sources.files import replace_folder
 
@@ -31,12 +34,29 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool = True,
+    null_marker: str = "",
 ) -> DataFrame:
-    """Read a CSV file or folder, failing on a malformed record.
+    """Read a CSV file or folder, failing on a malformed record. Empty fields and ``null_marker`` are null.
 
     Without a schema the types are inferred, at the cost of one more pass over the files. Turn
     ``multi_line`` off if no field holds a line break; many tasks can then share one large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=null_marker, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+
+def require_columns(rows: DataFrame, numbers: Sequence[str], texts: Iterable[str]) -> DataFrame:
+    """Give columns whose types were inferred the types that they must have, or say which one cannot."""
+    casts = {name: F.col(name).cast("string") for name in texts}
+    if lacking := [name for name in (*numbers, *casts) if name not in rows.columns]:
+        raise ValueError(f"the CSV has no column {', '.join(lacking)}")
+    for name in numbers:
+        if not isinstance(rows.schema[name].dataType, NumericType):
+            casts[name] = F.col(name).cast("string").try_cast("double")
+            if stray := rows.where(F.isnotnull(name) & F.isnull(casts[name])).select(name).first():
+                raise ValueError(f"{name} holds {stray[0]!r}, which is no number; if it means none, set null_marker")
+    return rows.withColumns(casts)

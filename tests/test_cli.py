@@ -9,7 +9,7 @@ from riskframe.streaming.runner import Pace
 def test_jobs_are_found_but_helpers_are_not():
     jobs = cli.find_jobs()
     assert {"end_to_end_run", "run_on_csv", "roc_curve", "stream_join_outcomes"} <= jobs.keys()
-    assert not {"deploy", "run_stream", "read_table", "publish_report"} & jobs.keys()
+    assert not {"deploy", "run_stream", "read_table", "publish_charts", "candidate_table"} & jobs.keys()
 
 
 def test_every_job_has_help(capsys):
