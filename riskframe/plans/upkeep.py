@@ -16,7 +16,6 @@ from riskframe.operators.versions import newest
 from riskframe.sources.maintained import UpsertTable
 from riskframe.sources.outputs import OutputFolder
 from riskframe.sources.tables import read_table
-from riskframe.workspace import materialize
 
 
 def upsert_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def upsert_decisions(spark: SparkSession, data_dir: str, output_dir: str | None
     scored = model_registry(spark, data_dir).newest().score_all(read_table(spark, data_dir, "applications"))
     status = F.when(F.isnull("prob_good"), "unscorable").otherwise("scored").alias("status")
     month = month_start("received_at").alias("month")
-    batches = materialize(scored.select(*REVISION_KEY, status, "prob_good", "prediction", month), ["month"])
+    batches = scored.select(*REVISION_KEY, status, "prob_good", "prediction", month)
 
     path = OutputFolder(spark, output_dir).path("decisions")
     decisions = UpsertTable(spark, path, batches.drop("month").schema, key=["application_id"])
@@ -46,18 +45,18 @@ def merge_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None =
     usable = outcomes.where(has_label()).withColumn("month", month_start("reported_at"))
     last_of_month = newest(usable, ["application_id", "month"], OUTCOME_ORDER)
     applications = current_applications(spark, data_dir).select(*REVISION_KEY, *FEATURES.inputs)
-    batches = materialize(applications.join(last_of_month, "application_id", "right"), ["month"])
-    is_known = F.isnotnull("revision")
+    batches = applications.join(last_of_month, "application_id")
 
-    output.write_table("outcomes_set_aside", _set_aside(outcomes, batches.where(~is_known)))
+    output.write_table("outcomes_set_aside", _set_aside(outcomes, read_table(spark, data_dir, "applications")))
     path = output.path("labelled_applications")
     labelled = UpsertTable(spark, path, batches.drop("month").schema, key=["application_id"])
-    labelled.merge_by_period(batches.where(is_known), "month", version=[*OUTCOME_ORDER, "revision"])
+    labelled.merge_by_period(batches, "month", version=[*OUTCOME_ORDER, "revision"])
     return labelled.read().drop("reported_at")
 
 
-def _set_aside(outcomes: DataFrame, unmatched: DataFrame) -> DataFrame:
-    unknown = unmatched.select("application_id").distinct().withColumn("reason", F.lit("unknown_application"))
+def _set_aside(outcomes: DataFrame, applications: DataFrame) -> DataFrame:
+    named, known = (rows.select("application_id").distinct() for rows in (outcomes, applications))
+    unknown = named.join(known, "application_id", "left_anti").withColumn("reason", F.lit("unknown_application"))
     flagged = lookup_join(outcomes, unknown, ["application_id"], "left")
     reason = F.when(has_label(), F.col("reason")).otherwise("unusable_label")
     return flagged.withColumn("reason", reason).where(F.isnotnull("reason")).distinct()

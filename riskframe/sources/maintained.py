@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from riskframe.operators.versions import newest
 from riskframe.reporting import report
 from riskframe.sources.batch_log import BATCH, BatchLog
+from riskframe.workspace import materialize, scratch_scope
 
 
 class MaintainedTable(ABC):
@@ -105,18 +106,26 @@ class UpsertTable(MaintainedTable):
         """Merge the rows one calendar period after another, skipping periods that were merged as they are now.
 
         A run that was stopped thus resumes where it was, and a later run merges only the periods
-        that have gained rows. ``rows`` should be stored partitioned by the period.
+        that have gained rows. Those are found from keys and versions alone, and only they are computed in full.
         """
         # As text, even a period in a year that Python's dates cannot carry finds its rows again.
         name = F.col(period).cast("string")
         fingerprint = F.sum(F.xxhash64(*self._key, *version).cast("decimal(28)"))
         periods = rows.groupBy(name).agg(F.count("*"), fingerprint, F.min(self._key[0]), F.max(self._key[0]))
-        merged = self._changes.tags()
+        merged, due = self._changes.tags(), {}
         for value, n_rows, checksum, *key_range in sorted(periods.collect()):
             tag = f"{n_rows}-{int(checksum) % 2**64:016x}"
-            if tag not in merged:
-                self.merge(rows.where(name == value), version, tag, key_range)
-            report("batch", period=value, rows=n_rows, skipped=tag in merged)
+            if tag in merged:
+                report("batch", period=value, rows=n_rows, skipped=True)
+            else:
+                due[value] = n_rows, tag, key_range
+        if not due:
+            return
+        with scratch_scope(rows.sparkSession):
+            stored = materialize(rows.where(name.isin(list(due))), [period])
+            for value, (n_rows, tag, key_range) in due.items():
+                self.merge(stored.where(name == value), version, tag, key_range)
+                report("batch", period=value, rows=n_rows, skipped=False)
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         return newest(changes, self._key, [BATCH])
