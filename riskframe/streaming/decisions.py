@@ -10,14 +10,17 @@ from riskframe.lending import FEATURES, NUMBERS, REVISION_KEY, model_registry
 from riskframe.operators.labelling import has_label
 from riskframe.operators.validation import ACCEPTED, ROUTE, on_route, with_route
 from riskframe.sources.batch_log import BatchLog
+from riskframe.sources.files import Files
 from riskframe.sources.maintained import TotalsTable
 from riskframe.sources.outputs import OutputFolder
-from riskframe.sources.tables import read_stream
+from riskframe.sources.tables import read_stream, read_table
 from riskframe.streaming.deliveries import first_deliveries, signed_changes
 from riskframe.streaming.joins import join_feeds
 from riskframe.streaming.runner import CATCH_UP, Pace, run_stream
 
 _UNSCORABLE = -1
+_FIRST_ROWS_PER_BLOCK = 500
+_MIN_BLOCKS = 256
 
 
 def stream_score_applications(
@@ -42,12 +45,16 @@ def stream_score_applications(
 
 
 def stream_branch_approvals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, n_blocks: int = 0
 ) -> DataFrame:
     """Keep approval counts and approved loan sums per branch, as revisions overturn earlier decisions.
 
     An application counts once, under the branch of its highest revision. A new revision takes back
     what the replaced one added, so a batch costs what it changes. Returns the table ``branch_totals``.
+
+    Current decisions are kept in ``n_blocks`` blocks, by a hash of the id. Allow one for every few
+    thousand applications that the stream will see. The first run fixes the number; left at 0, it takes
+    one for every 500 rows that the feed then has, and at least 256.
     """
     output = OutputFolder(spark, output_dir)
     decisions = _scored_applications(spark, data_dir, pace).selectExpr(
@@ -57,7 +64,7 @@ def stream_branch_approvals(
         f"coalesce(prediction, {_UNSCORABLE}) AS decision",
         "if(prediction = 1, loan_amount, 0) AS approved_amount",
     )
-    changes = signed_changes(decisions, "application_id", "revision")
+    changes = signed_changes(decisions, "application_id", "revision", _fixed_blocks(spark, data_dir, output, n_blocks))
     totals = TotalsTable(spark, output.path("branch_totals"), _branch_deltas(changes).schema, key=["branch_id"])
     writer = changes.writeStream.foreachBatch(lambda batch, number: totals.apply(_branch_deltas(batch), number))
     run_stream(spark, writer, output.path("branch_totals_checkpoint"), pace)
@@ -78,11 +85,11 @@ def stream_join_outcomes(
     usable = read_stream(spark, data_dir, "loan_outcomes", pace.max_batch_bytes).where(has_label())
     outcomes = usable.select("outcome_id", "application_id", "label")
 
-    arrivals_dir = output.path("labelled_predictions_arrivals")
+    pairs = join_feeds(outcomes, scores, "application_id", ("outcome_id", "revision"))
     matches = BatchLog(spark, output.path("labelled_predictions"))
-    writer = join_feeds(outcomes, scores, "application_id", ("outcome_id", "revision"), arrivals_dir, matches)
+    writer = pairs.writeStream.foreachBatch(matches.append)
     run_stream(spark, writer, output.path("labelled_predictions_checkpoint"), pace)
-    stored = matches.read(outcomes.join(scores, "application_id").schema)
+    stored = matches.read(pairs.schema)
     return stored.select("outcome_id", "revision", "application_id", "label", "prob_good", "prediction")
 
 
@@ -91,6 +98,16 @@ def _scored_applications(spark: SparkSession, data_dir: str, pace: Pace) -> Data
     return model_registry(spark, data_dir).newest().score_all(applications)
 
 
+def _fixed_blocks(spark: SparkSession, data_dir: str, output: OutputFolder, wanted: int) -> int:
+    """The number of blocks that the stream's state was laid out for, which a marker file's name records."""
+    files, marker = Files(spark, output.root), output.path("branch_totals_blocks=")
+    if found := files.matching(f"{marker}*"):
+        return int(found[0].rpartition("=")[2])
+    n_blocks = wanted or max(read_table(spark, data_dir, "applications").count() // _FIRST_ROWS_PER_BLOCK, _MIN_BLOCKS)
+    files.touch(f"{marker}{n_blocks}")
+    return n_blocks
+
+
 def _branch_deltas(changes: DataFrame) -> DataFrame:
     decisions = {"n_approved": 1, "n_declined": 0, "n_unscorable": _UNSCORABLE}
     counts = (F.expr(f"sum(if(decision = {decision}, sign, 0)) AS {name}") for name, decision in decisions.items())

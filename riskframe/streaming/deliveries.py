@@ -11,24 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# One state entry covers 2**10 neighbouring keys.
-_BLOCK_BITS = 10
-
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass on each key once, ever, where rows with the same key are copies."""
     return _thin_out(stream, key).dropDuplicates(list(key))
 
 
-def signed_changes(stream: DataFrame, key: str, version: str) -> DataFrame:
+def signed_changes(stream: DataFrame, key: str, version: str, n_blocks: int) -> DataFrame:
     """Turn versions of rows into changes whose sums always describe the newest version of each key.
 
     A version that is the highest so far comes out with ``sign`` 1, and the one it replaces comes out
     again with ``sign`` -1. Copies and outdated versions give nothing. All columns must be whole
     numbers and never null.
 
-    State is kept for blocks of neighbouring keys. An entry's size is thus bounded, and Python is
-    called once per block rather than once per key.
+    State is kept in ``n_blocks`` blocks, by a hash of the key, so Python is called once per block however
+    the keys are spaced. That number must stay the same for as long as a checkpoint is used.
     """
     columns = [key, version, *(name for name in stream.columns if name not in (key, version))]
 
@@ -49,7 +46,8 @@ def signed_changes(stream: DataFrame, key: str, version: str) -> DataFrame:
             yield pd.DataFrame(np.column_stack([np.vstack([added, replaced]), signs]), columns=[*columns, "sign"])
 
     schema = ", ".join(f"`{name}` bigint" for name in (*columns, "sign"))
-    blocks = _thin_out(stream, [key], version).withColumn("_block", F.shiftright(key, _BLOCK_BITS)).groupBy("_block")
+    block = F.pmod(F.xxhash64(key), F.lit(n_blocks))
+    blocks = _thin_out(stream, [key], version).withColumn("_block", block).groupBy("_block")
     return blocks.applyInPandasWithState(revise_block, schema, "rows binary", "append", GroupStateTimeout.NoTimeout)
 
 

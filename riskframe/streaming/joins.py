@@ -4,47 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from riskframe.sources.batch_log import BatchLog
-from riskframe.sources.maintained import UpsertTable
+from riskframe.streaming.deliveries import first_deliveries
 
+# Part of the layout of a stream's state, so it cannot change while a checkpoint is in use.
+_N_SALTS = 4
 
-def join_feeds(
-    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], arrivals_dir: str, matches: BatchLog
-) -> DataStreamWriter:
-    """A stream that appends each pair of a left and a right row with the same key to ``matches``, once.
+
+def join_feeds(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:
+    """A stream with each pair of a left and a right row that have the same key, once.
 
     ``ids`` names the column of each side that tells the rows of one key apart; copies count once.
 
-    Spark's stream-stream join would keep every row in a state store for good, and all rows of a key
-    in one task. Here the rows wait as Parquet in ``arrivals_dir``, and each micro-batch is an ordinary
-    join, whose hot keys adaptive execution can split. The stored rows are sorted by key, so only
-    those in the micro-batch's range of keys are read.
+    Rows wait in the state of Spark's stream-stream join, which is looked up by key, so a micro-batch
+    costs what it brings. The left rows of a key are spread over a few salts, and the right rows wait
+    under each of them.
     """
-    sides = {"left": left, "right": right}
-    tagged_left, tagged_right = (
-        feed.withColumns({"side": F.lit(side), "row_id": F.col(row_id)})
-        for (side, feed), row_id in zip(sides.items(), ids)
-    )
-    both = tagged_left.unionByName(tagged_right, allowMissingColumns=True)
-    identity = [key, "side", "row_id"]
-    arrivals = UpsertTable(both.sparkSession, arrivals_dir, both.schema, identity)
-
-    def of_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.where(F.col("side") == side).select(*sides[side].columns)
-
-    def match(batch: DataFrame, number: int) -> None:
-        waiting = arrivals.changes_in(range(number))
-        if number > 0:
-            waiting = waiting.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
-
-        unseen = batch.dropDuplicates(identity).join(waiting, identity, "left_anti")
-        arrivals.apply(unseen.sortWithinPartitions(key), number)
-        new = arrivals.changes_in(range(number, number + 1))
-
-        with_new_left = of_side(new, "left").join(of_side(new.union(waiting), "right"), key)
-        with_old_left = of_side(waiting, "left").join(of_side(new, "right"), key)
-        matches.append(with_new_left.union(with_old_left), number)
-
-    return both.writeStream.foreachBatch(match)
+    left_id, right_id = ids
+    left = first_deliveries(left, [key, left_id]).withColumn("_salt", F.pmod(F.hash(left_id), F.lit(_N_SALTS)))
+    right = first_deliveries(right, [key, right_id]).withColumn("_salt", F.explode(F.lit(list(range(_N_SALTS)))))
+    return left.join(right, [key, "_salt"]).drop("_salt")

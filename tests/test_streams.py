@@ -1,16 +1,18 @@
 """Streams reach the same result whatever the batches, the arrival order and the restarts."""
 
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.plans import intake_sql
 from riskframe.sources.batch_log import BatchLog
-from riskframe.streaming import decisions, joins, loading, monitoring, results_sql
+from riskframe.streaming import decisions, loading, monitoring, results_sql
 from riskframe.streaming.runner import Pace
+from tests import brute_force as brute
 from tests import made_up
 from tests.made_up import application, outcome, saved_model
 from tests.support import assert_matches_sql, write_tables
@@ -103,11 +105,37 @@ def test_an_outcome_waits_for_its_application(spark, tmp_path):
         assert sorted(row[:2] for row in matches.collect()) == sorted(pairs)
 
 
-def test_waiting_rows_are_still_found_after_being_folded_into_digests(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "UpsertTable", partial(joins.UpsertTable, digest_every=2))
-    matches = decisions.stream_join_outcomes(spark, awkward_dir, str(tmp_path), FILE_BY_FILE)
-    assert_matches_sql(matches, results_sql.LABELLED_PREDICTIONS, awkward_dir)
-    assert list(tmp_path.glob("*/digests/batch=1"))
+@pytest.fixture
+def progress(monkeypatch):
+    """Spark's report on every micro-batch of the streams that have ended."""
+    reports, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: reports.extend(query.recentProgress) or stop(query))
+    return reports
+
+
+def test_a_batch_of_late_outcomes_costs_the_same_however_long_the_history(spark, small_dir, tmp_path, progress):
+    data_dir = write_tables(
+        tmp_path, **{name: brute.read_rows(small_dir, name) for name in ("applications", "saved_models")}
+    )
+    write_tables(data_dir, n_files=12, loan_outcomes=brute.read_rows(small_dir, "loan_outcomes"))
+    matches = decisions.stream_join_outcomes(spark, data_dir, pace=FILE_BY_FILE)
+    assert_matches_sql(matches, results_sql.LABELLED_PREDICTIONS, data_dir)
+
+    late = progress[1:]
+    lookups = [sum(state.customMetrics["rocksdbGetCount"] for state in batch.stateOperators) for batch in late]
+    assert len(late) == 11 and max(lookups) < 1.5 * min(lookups)
+    assert all(n_lookups <= 3 * batch.numInputRows for n_lookups, batch in zip(lookups, late))
+
+
+def test_sparse_ids_share_few_blocks_whose_number_survives_a_restart(spark, sample_dir, tmp_path, progress):
+    rows = brute.read_rows(sample_dir, "applications")
+    rows = [row | {"application_id": random.Random(row["application_id"]).getrandbits(64) - 2**63} for row in rows]
+    data_dir = write_tables(tmp_path / "data", saved_models=brute.read_rows(sample_dir, "saved_models"))
+    for half, n_blocks in enumerate((40, 7)):
+        write_tables(data_dir, applications=rows[half::2])
+        totals = decisions.stream_branch_approvals(spark, data_dir, str(tmp_path / "out"), n_blocks=n_blocks)
+    assert_matches_sql(totals, results_sql.BRANCH_TOTALS, sample_dir)
+    assert [batch.stateOperators[0].numRowsUpdated for batch in progress] == [40, 40]
 
 
 def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
