@@ -1,10 +1,15 @@
-"""Take over a model that was built as a Spark ML pipeline."""
+"""Take over a model that was built as a Spark ML pipeline, and hand one over as such a pipeline."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import StandardScalerModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.wrapper import JavaModel
+from pyspark.sql import SparkSession
 
 from riskframe.models.encoding import Encoder, InlineCodes
 from riskframe.models.features import FeatureSet
@@ -16,8 +21,8 @@ _LAST_STAGES = [VectorAssembler, StandardScalerModel, LogisticRegressionModel]
 def from_pipeline(pipeline: PipelineModel) -> LogisticModel:
     """The model that scores like a fitted pipeline, so that it can be stored, explained and released here.
 
-    The stages must be string indexers, an assembler that lists the numbers before the codes, a scaler
-    that divides without centring, and a binary logistic regression.
+    The stages must be string indexers that keep unseen values, an assembler that lists the numbers
+    before the codes, a scaler that divides without centring, and a binary logistic regression.
     """
     if [type(stage) for stage in pipeline.stages[-3:]] != _LAST_STAGES:
         raise ValueError("expected indexers, an assembler, a scaler and a logistic regression")
@@ -41,10 +46,43 @@ def from_pipeline(pipeline: PipelineModel) -> LogisticModel:
     return LogisticModel(encoder, Coefficients(deviations, weights, fit.intercept), fit.getThreshold())
 
 
+def to_pipeline(spark: SparkSession, model: LogisticModel) -> PipelineModel:
+    """A fitted pipeline of stock stages that scores raw attributes like the model. Nothing is refitted.
+
+    That format holds all of a text column's values in one list, so they must fit in memory.
+    """
+    features, coefficients, indexers = model.features, model.coefficients, []
+    for column, feature in features.categories.items():
+        levels = model.encoder.codes[column].as_table(spark).toArrow().sort_by("code")["category"].to_pylist()
+        indexers.append(StringIndexerModel.from_labels(levels, column, feature, handleInvalid="keep"))
+    assembler = VectorAssembler(inputCols=list(features.names), outputCol="unscaled", handleInvalid="skip")
+    scaler = _fitted(spark, StandardScalerModel, coefficients.deviations, [0.0] * len(features.names))
+    fit = _fitted(spark, LogisticRegressionModel, coefficients.weights, coefficients.intercept)
+    fit.setThreshold(min(max(model.threshold, 0.0), 1.0))
+    if model.threshold >= 0:
+        # Without this column, Spark ML compares the probability itself with the threshold, not its log-odds.
+        fit.setRawPredictionCol("")
+    return PipelineModel([*indexers, assembler, scaler.setInputCol("unscaled").setOutputCol("features"), fit])
+
+
+def _fitted(spark: SparkSession, stage: type[JavaModel], *state: Sequence[float] | float) -> JavaModel:
+    """A stage with the given vectors and numbers as its fitted state. Only its JVM class has such a constructor."""
+
+    def for_jvm(value: Sequence[float] | float) -> object:
+        if not isinstance(value, Sequence):
+            return float(value)
+        return spark._jvm.org.apache.spark.mllib.linalg.Vectors.parse(str([float(x) for x in value])).asML()
+
+    constructor = getattr(spark._jvm, f"{stage.__module__.replace('pyspark', 'org.apache.spark')}.{stage.__name__}")
+    return stage(constructor(f"{stage.__name__}_{uuid.uuid4().hex[:12]}", *map(for_jvm, state)))
+
+
 def _indexed_columns(indexer: StringIndexerModel) -> list[tuple[str, str, list[str]]]:
     """Each input column of an indexer, with its output column and its values in code order."""
     if not isinstance(indexer, StringIndexerModel):
         raise ValueError(f"unsupported stage: {type(indexer).__name__}")
+    if indexer.getHandleInvalid() != "keep":
+        raise ValueError(f"an indexer must keep unseen values, but its handleInvalid is {indexer.getHandleInvalid()!r}")
     if indexer.isSet("inputCols"):
         return list(zip(indexer.getInputCols(), indexer.getOutputCols(), indexer.labelsArray))
     return [(indexer.getInputCol(), indexer.getOutputCol(), indexer.labelsArray[0])]

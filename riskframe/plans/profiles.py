@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.dates import month_start
-from riskframe.lending import AGE_BANDS, MISSING_SEGMENT, NUMBERS, current_applications
+from riskframe.lending import AGE_BANDS, MISSING_SEGMENT, NUMBERS, OUTCOME_ORDER, current_applications
 from riskframe.operators import profiling
+from riskframe.operators.correlation import correlations
 from riskframe.operators.drift import population_stability
 from riskframe.operators.labelling import has_label
+from riskframe.operators.lookup import lookup_join
+from riskframe.operators.ordering import sum_so_far
+from riskframe.operators.versions import newest
 from riskframe.reporting import report
 from riskframe.sources.tables import read_as_stored, read_table
+from riskframe.workspace import materialize
 
 # The columns whose statistics the profile lists, and the percentiles that complement it.
 DESCRIBED = ("income", "loan_amount", "credit_utilization", "repayment_history")
@@ -70,6 +75,41 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_stability(read_table(spark, data_dir, "applicants"), new, NUMBERS, ["month_start"])
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how the numeric attributes of labelled applicants move with each other and with the outcome."""
+    return correlations(read_table(spark, data_dir, "applicants").where(has_label()), [*NUMBERS, "label"])
+
+
+def vintage_bad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's intake of applications through the months in which its outcomes are reported.
+
+    An application belongs to the month of its first receipt. At the end of a month it counts as good
+    or bad by its latest outcome so far, so a correction moves it without changing earlier months.
+    """
+    received = read_table(spark, data_dir, "applications").groupBy("application_id")
+    vintages = materialize(received.agg(F.min(month_start("received_at")).alias("vintage_start")))
+    sizes = vintages.groupBy("vintage_start").agg(F.count("*").alias("n_applications"))
+
+    outcomes = read_table(spark, data_dir, "loan_outcomes").where(has_label())
+    dated = outcomes.withColumn("month_start", month_start("reported_at"))
+    before = F.lag("label").over(Window.partitionBy("application_id").orderBy("month_start"))
+    moves = newest(dated, ["application_id", "month_start"], OUTCOME_ORDER).withColumn("before", before)
+    labels = {"n_good": 1, "n_bad": 0}
+    gains = (F.expr(f"count_if(label = {n}) - count_if(before = {n}) AS {name}") for name, n in labels.items())
+    per_month = moves.join(vintages, "application_id").groupBy("vintage_start", "month_start").agg(*gains)
+
+    months = Window.partitionBy("vintage_start").orderBy("month_start")
+    so_far = per_month.withColumns({name: sum_so_far(name, months) for name in labels})
+    return lookup_join(so_far, sizes, ["vintage_start"]).selectExpr(
+        "vintage_start",
+        "month_start",
+        "int(months_between(month_start, vintage_start)) AS months_on_book",
+        "n_applications",
+        *labels,
+        "n_bad / (n_good + n_bad) AS bad_rate",
+    )
+
+
 def profile_table(applicants: DataFrame) -> DataFrame:
     """Report the schema and five sample rows of an applicant table, and return its profile."""
     report("schema", columns=dict(applicants.dtypes))

@@ -1,6 +1,16 @@
 """The results of the profiling jobs in DuckDB SQL."""
 
-from riskframe.plans.shared_sql import AGE_BAND, CURRENT_APPLICATIONS, EACH_NUMBER, N_BAD, N_GOOD, NUMBER_NAMES
+from riskframe.plans.shared_sql import (
+    AGE_BAND,
+    ALL_FINITE,
+    CURRENT_APPLICATIONS,
+    EACH_NUMBER,
+    N_BAD,
+    N_GOOD,
+    NUMBER_NAMES,
+    NUMBERS,
+    with_midranks,
+)
 
 APPLICANT_PROFILE = f"""
 WITH columns AS (
@@ -75,3 +85,37 @@ WITH base AS (
 )
 SELECT month_start, column_name, n_base, n_new, sum((new_share - base_share) * ln(new_share / base_share)) AS psi
 FROM new_shares JOIN base_shares USING (column_name, bin) GROUP BY ALL"""
+
+_CORRELATED = [*NUMBER_NAMES, "label"]
+
+FEATURE_CORRELATIONS = f"""
+WITH names AS (SELECT unnest({_CORRELATED}) AS name, unnest(range(7)) AS place),
+cells AS (
+    SELECT applicant_id, unnest(range(7)) AS place, unnest([{NUMBERS}, label]::DOUBLE[]) AS value
+    FROM applicants WHERE label IN (0, 1) AND {ALL_FINITE}
+), ranked AS {with_midranks("cells", "value", "place")},
+measured AS (
+    SELECT a.place AS one, b.place AS other, corr(a.value, b.value) AS pearson, corr(a.midrank, b.midrank) AS spearman
+    FROM ranked a JOIN ranked b USING (applicant_id)
+    GROUP BY ALL HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+)
+SELECT a.name AS column_a, b.name AS column_b, (SELECT count(*) FROM cells WHERE place = 0) AS n_rows, pearson, spearman
+FROM names a JOIN names b ON a.place < b.place LEFT JOIN measured ON one = a.place AND other = b.place"""
+
+VINTAGE_BAD_RATES = f"""
+WITH vintages AS (
+    SELECT application_id, date_trunc('month', min(received_at))::DATE AS vintage_start,
+        count(*) OVER (PARTITION BY date_trunc('month', min(received_at))) AS n_applications
+    FROM applications GROUP BY application_id
+), outcomes AS (
+    SELECT *, date_trunc('month', reported_at)::DATE AS month
+    FROM loan_outcomes JOIN vintages USING (application_id) WHERE label IN (0, 1)
+), standing AS (
+    SELECT *
+    FROM (SELECT DISTINCT vintage_start, month AS month_start FROM outcomes) JOIN outcomes USING (vintage_start)
+    WHERE month <= month_start
+    QUALIFY row_number() OVER (PARTITION BY month_start, application_id ORDER BY reported_at DESC, outcome_id DESC) = 1
+)
+SELECT vintage_start, month_start, date_diff('month', vintage_start, month_start)::INT AS months_on_book,
+    n_applications, {N_GOOD} AS n_good, {N_BAD} AS n_bad, {N_BAD} / count(*) AS bad_rate
+FROM standing GROUP BY ALL"""

@@ -7,6 +7,8 @@ from riskframe.plans import (
     datasets_sql,
     diagnostics,
     diagnostics_sql,
+    handover,
+    handover_sql,
     intake,
     intake_sql,
     preparation,
@@ -38,6 +40,9 @@ STATEMENTS = {
     profiles.good_rate_by_segment: profiles_sql.GOOD_RATE_BY_SEGMENT,
     profiles.describe_by_class: profiles_sql.STATISTICS_BY_CLASS,
     profiles.feature_drift: profiles_sql.FEATURE_DRIFT,
+    profiles.feature_correlations: profiles_sql.FEATURE_CORRELATIONS,
+    profiles.vintage_bad_rates: profiles_sql.VINTAGE_BAD_RATES,
+    handover.export_portable_models: handover_sql.SCORES_OF_EVERY_MODEL,
     preparation.split_and_folds: preparation_sql.SPLIT_AND_FOLDS,
     preparation.category_codes: preparation_sql.CATEGORY_CODES,
     preparation.assemble_features: preparation_sql.RAW_FEATURES,

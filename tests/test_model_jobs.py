@@ -1,15 +1,17 @@
 """Jobs that fit models, against a brute-force fit of the same rows."""
 
 import csv
+import math
 import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskframe.models.store import load_model
 from riskframe.models.training import MissingClassError
-from riskframe.plans import datasets_sql, development, diagnostics, group_models, renewal, scoring, workflow
+from riskframe.plans import datasets_sql, development, diagnostics, group_models, handover, renewal, scoring, workflow
 from riskframe.sources.batch_log import BatchLog
 from riskframe.sources.csv_files import read_csv
 from tests import brute_force as brute
@@ -83,6 +85,8 @@ def test_model_report(spark, small_dir):
     auc, accuracy, precision, recall, f1 = holdout_measures(brute.fit(training), holdout)
     n_rows = len(brute.scorable(holdout))
     expected = [
+        ("Dataset", float(len(training + holdout)), str(len(training + holdout))),
+        ("Features", 8.0, "8"),
         ("Records", float(n_rows), str(n_rows)),
         ("AUC-ROC", auc, f"{auc:.4f}"),
         ("Accuracy", accuracy, f"{accuracy:.1%}"),
@@ -249,7 +253,7 @@ def test_end_to_end_run(spark, small_dir, tmp_path, reported):
     # The model learns from the CSV dataset, in which empty text has become null.
     training, holdout = brute.split(row | {"employment_type": row["employment_type"] or None} for row in applicants)
     model = brute.fit(training)
-    mean_aucs, _, _, tuned_auc = tuning_results(training, holdout)
+    mean_aucs, best, _, tuned_auc = tuning_results(training, holdout)
     expected = (len(training) + len(holdout), 8, *holdout_measures(model, holdout), max(mean_aucs), tuned_auc)
 
     (tmp_path / "notes.txt").write_text("not an output of the job")
@@ -262,6 +266,8 @@ def test_end_to_end_run(spark, small_dir, tmp_path, reported):
     sizes = {
         "application_scores/route=accepted": len(brute.scorable(brute.current_applications(small_dir))),
         "feature_ranking": 8,
+        "holdout_scores": len(brute.scorable(holdout)),
+        "candidates": 6,
         "summary": 6,
         "confusion_matrix": 2,
         "histograms": 60,
@@ -270,6 +276,9 @@ def test_end_to_end_run(spark, small_dir, tmp_path, reported):
     curve = spark.read.parquet(str(tmp_path / "roc_points")).orderBy("point_no").toPandas()
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(expected[2], abs=1e-3)
     assert reported("profile")[0]["*.rows"] == len(profiles)
+    winner = spark.read.parquet(str(tmp_path / "candidates")).where("is_best").select("penalty", "holdout_auc")
+    assert_close(winner, [(PENALTIES[best], tuned_auc)])
+    assert_close(spark.read.parquet(str(tmp_path / "quality")).select("auc", "grade"), [(expected[2], "excellent")])
 
 
 def test_run_on_a_keyless_csv_recovers_a_planted_signal(spark, tmp_path):
@@ -293,6 +302,51 @@ def test_run_on_a_keyless_csv_recovers_a_planted_signal(spark, tmp_path):
     assert [row.prediction for row in scored.collect()] == [0, 1, None]
 
 
+def test_a_csv_written_by_pandas_with_missing_values_counts_every_labelled_row(spark, tmp_path, reported):
+    draw, path = random.Random(5), str(tmp_path / "applicants.csv")
+    rows = [made_up.attributes(draw, dirt=0) for _ in range(300)]
+    table = pd.DataFrame(row | {"label": made_up.label_for(draw, row, dirt=0)} for row in rows)
+    table.loc[0, "label"] = table.loc[1, "income"] = math.nan
+    table.to_csv(path, index=False, na_rep="NA")
+
+    with pytest.raises(ValueError, match="income holds 'NA'"):
+        workflow.run_on_csv(spark, path)
+    assert workflow.run_on_csv(spark, path, str(tmp_path), null_marker="NA").first().n_records == 299
+    assert reported("profile")[0]["label.count_1"] == table.label.sum()
+    with pytest.raises(ValueError, match="income holds 'NA'"):
+        scoring.score_csv(spark, str(tmp_path / "model"), path)
+    scored = scoring.score_csv(spark, str(tmp_path / "model"), path, null_marker="NA")
+    assert scored.dropna(subset="prediction").count() == 299
+    table.drop(columns="age").to_csv(path, index=False)
+    with pytest.raises(ValueError, match="no column age"):
+        workflow.run_on_csv(spark, path)
+
+
+def test_build_points_scorecard(spark, data_dir):
+    training = brute.labelled(brute.read_rows(data_dir, "applicants"))
+    applications = brute.current_applications(data_dir)
+    labels, evidence = brute.labels_of(training), []
+    for name, plain in made_up.PLAIN_ATTRIBUTES.items():
+        bins = [row[name] for row in training + applications]
+        if not isinstance(plain, str):
+            bins = [value if value is not None and math.isfinite(value) else None for value in bins]
+            ordered = sorted(value for value in bins[: len(training)] if value is not None)
+            cuts = [ordered[-(-k * len(ordered) // 10) - 1] for k in range(1, 10)]
+            bins = [None if value is None else sum(cut < value for cut in cuts) for value in bins]
+        odds = {
+            key: (sum(label for _, label in rows) + 0.5) / (sum(1 - label for _, label in rows) + 0.5)
+            for key, rows in grouped(zip(bins, labels), lambda pair: pair[0]).items()
+        }
+        overall = labels.sum() / (1 - labels).sum()
+        evidence.append([math.log(odds.get(key, overall) / overall) for key in bins])
+
+    known, new = np.split(np.array(evidence).T, [len(training)])
+    weights, intercept = brute.descend(brute.scale(known, brute.deviations_of(known)), labels, ridge=0.01)
+    scores = 600 + 20 * (brute.scale(new, brute.deviations_of(known)) @ weights + intercept) / math.log(2)
+    expected = [(row["application_id"], row["revision"], float(score)) for row, score in zip(applications, scores)]
+    assert_same_rows(handover.build_points_scorecard(spark, data_dir).collect(), expected, absolute=1e-3)
+
+
 def test_deploying_without_applications_scores_nothing(spark, awkward_dir, tmp_path):
     data_dir = write_tables(tmp_path, applicants=brute.read_rows(awkward_dir, "applicants"), applications=[])
     assert scoring.deploy_and_score(spark, data_dir).count() == 0
@@ -312,7 +366,15 @@ def test_measures_are_null_without_held_out_rows(spark, awkward_dir, tmp_path):
     assert [row[1:] for row in diagnostics.drop_one_feature(spark, data_dir).collect()] == [(None, None)] * 9
 
 
-@pytest.mark.parametrize("job", [development.train_model, development.tune_model, diagnostics.out_of_time_validation])
+@pytest.mark.parametrize(
+    "job",
+    [
+        development.train_model,
+        development.tune_model,
+        diagnostics.out_of_time_validation,
+        handover.build_points_scorecard,
+    ],
+)
 def test_training_without_both_labels_is_rejected(spark, awkward_dir, empty_dir, tmp_path, job):
     only_good = [row | {"label": 1} for row in brute.read_rows(awkward_dir, "applicants")]
     for data_dir in (write_tables(tmp_path, applicants=only_good), empty_dir):

@@ -1,7 +1,6 @@
 """Encoding, fitting and storing models, also for feature sets other than the lender's."""
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 
 from riskframe.lending import FEATURES, SPLIT, model_registry, split_labelled
 from riskframe.models import newton
-from riskframe.models.encoding import Encoder, TableCodes, learn_encoder
+from riskframe.models.encoding import Encoder, InlineCodes, TableCodes, learn_encoder
 from riskframe.models.features import FeatureSet
 from riskframe.models.model import Coefficients, LogisticModel
-from riskframe.models.spark_ml import from_pipeline
+from riskframe.models.spark_ml import from_pipeline, to_pipeline
 from riskframe.models.store import load_model, save_model
 from riskframe.models.training import MissingClassError, train
 from riskframe.models.tuning import cross_validate, grid
@@ -58,8 +57,6 @@ def check_codes(spark):
     new = from_records(spark, zip(["z", "a", "b", "A", None]), "town string")
     encoded = learn_encoder(training, SHOP_FEATURES).encode(new)
     assert dict(encoded.collect()) == {"z": 0, "a": 1, "b": 2, "A": 3, None: 3}
-    pooled = learn_encoder(training, replace(SHOP_FEATURES, max_levels=2)).encode(new)
-    assert dict(pooled.collect()) == {"z": 0, "a": 1, "b": 2, "A": 2, None: 2}
 
 
 def test_codes_follow_frequency_then_text(spark):
@@ -115,6 +112,20 @@ def test_other_pipelines_are_rejected(spark):
         from_pipeline(PipelineModel([VectorAssembler()]))
 
 
+@pytest.mark.parametrize("handling", ["skip", "error"])
+def test_a_pipeline_that_does_not_keep_unseen_values_is_rejected(spark, handling):
+    encoder = Encoder(SHOP_FEATURES, {"town": InlineCodes(("b", "a"))})
+    model = LogisticModel(encoder, Coefficients((2.0, 0.0, 1e-7), (1.0, 0.0, -0.5), 0.25), threshold=0.3)
+    pipeline = to_pipeline(spark, model)
+    restored = from_pipeline(pipeline)
+    assert (
+        restored.encoder.codes, restored.coefficients, restored.threshold
+    ) == (encoder.codes, model.coefficients, 0.3)
+    pipeline.stages[0].setHandleInvalid(handling)
+    with pytest.raises(ValueError, match=handling):
+        from_pipeline(pipeline)
+
+
 def test_cross_validation_agrees_with_spark_ml(finite_sides):
     training, pipeline = finite_sides[0].withColumn("fold", SPLIT.fold()), spark_ml_pipeline()
     validator = CrossValidator(

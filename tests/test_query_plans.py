@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.models.encoding import encode_with_each, learn_encoders
+from riskframe.models.features import FeatureSet
 from riskframe.operators.lookup import lookup_join
 from riskframe.operators.salting import salted_left_join
 from riskframe.operators.versions import newest
@@ -27,7 +29,9 @@ JOBS_WITH_JOINS = [
     preparation.category_codes,
     preparation.prepare_features,
     profiles.describe_by_class,
+    profiles.feature_correlations,
     profiles.feature_drift,
+    profiles.vintage_bad_rates,
     scorer_reports.probability_histogram,
     scorer_reports.quality_by_segment,
     scoring.score_with_model_in_force,
@@ -111,3 +115,18 @@ def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, plan_
     joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
     assert Counter(row["count"] for row in joined.collect()) == {1: 6_000, 3_000: 3_000}
     assert "skew=true" in plan_of(joined)
+
+
+def test_all_folds_share_one_join_that_spreads_a_hot_category(spark, plan_of, session_settings, nothing_is_small):
+    session_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(0, 10_000, 1, 16).selectExpr("id", "if(id % 5 < 3, 'hot', string(id div 7)) AS job")
+    subsets = [F.col("id") % 3 != fold for fold in range(4)]
+    encoders = learn_encoders(rows, FeatureSet((), {"job": "code"}), subsets)
+    encoded = encode_with_each(rows, encoders).withColumn("task", F.spark_partition_id())
+    assert plan_of(encoded).count("Join ") == 1
+    found = encoded.collect()
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+    for fold, encoder in enumerate(encoders):
+        assert {row.id: row[f"code_{fold}"] for row in found} == dict(
+            encoder.encode(rows).select("id", "code").collect()
+        )

@@ -2,11 +2,19 @@
 
 from datetime import datetime
 
-import numpy as np
 import pytest
-
-from riskframe.lending import model_registry
-from riskframe.plans import datasets, intake, renewal, scorer_reports, scorer_reports_sql, upkeep, upkeep_sql
+from pyspark.ml import PipelineModel
+
+from riskframe.plans import (
+    datasets,
+    handover,
+    handover_sql,
+    intake,
+    scorer_reports,
+    scorer_reports_sql,
+    upkeep,
+    upkeep_sql,
+)
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.files import Files
 from tests import brute_force as brute
@@ -115,32 +123,26 @@ def test_outcomes_are_set_aside_until_they_can_be_used(spark, tmp_path):
     assert merged_and_set_aside() == ([(1, 2, 1), (5, 1, 0)], [(2, "unusable_label")])
 
 
-def with_live_model(data_dir, folder, model, **replaced):
-    tables = {name: brute.read_rows(data_dir, name) for name in ("applicants", "applications", "loan_outcomes")}
-    return write_tables(folder, saved_models=[model], **tables | replaced)
-
-
-def test_a_better_challenger_is_published_once(spark, sample_dir, tmp_path):
-    data_dir = with_live_model(sample_dir, tmp_path / "data", saved_model(4, weights=[1.0] + [0.0] * 7))
-    incumbent, challenger = renewal.promote_better_model(spark, data_dir, str(tmp_path)).collect()
-    assert (incumbent.model_id, incumbent.is_live, challenger.model_id, challenger.is_live) == (4, False, 5, True)
-
-    loans = brute.labelled_applications(data_dir)
-    last_older_day = np.quantile([loan["received_at"].toordinal() for loan in loans], 0.75)
-    recent = brute.scorable(loan for loan in loans if loan["received_at"].toordinal() > last_older_day)
-    assert incumbent.auc == pytest.approx(brute.auc([loan["age"] for loan in recent], brute.labels_of(recent)))
-    assert challenger.auc > 0.8
-
-    incumbent_now, challenger_now = renewal.promote_better_model(spark, data_dir, str(tmp_path)).collect()
-    assert (incumbent_now.model_id, incumbent_now.is_live, challenger_now.model_id) == (5, True, None)
-    assert incumbent_now.auc == pytest.approx(challenger.auc, abs=1e-12)
-    published = model_registry(spark, str(tmp_path)).table
-    assert published.count() == published.dropna().count() == 1
+def test_quarantined_and_accepted_revisions_keep_their_remarks(spark, tmp_path):
+    rows = [application(1, remarks="fine"), application(2, age=None, remarks="no age")]
+    intake.validate_applications(
+        spark, write_tables(tmp_path, applications=rows, saved_models=[saved_model(1)]), str(tmp_path)
+    )
+    stored = spark.read.parquet(str(tmp_path / "checked_applications"))
+    assert dict(stored.select("route", "remarks").collect()) == {"accepted": "fine", "quarantine": "no age"}
 
 
-def test_nothing_is_published_without_recent_outcomes(spark, awkward_dir, tmp_path):
-    data_dir = with_live_model(awkward_dir, tmp_path / "data", saved_model(4), loan_outcomes=[])
-    contenders = renewal.promote_better_model(spark, data_dir, str(tmp_path / "out")).collect()
-    verdicts = [(row.role, row.auc, row.is_live) for row in contenders]
-    assert verdicts == [("incumbent", None, True), ("challenger", None, False)]
-    assert not (tmp_path / "out").exists()
+def test_an_export_replaces_the_earlier_one_and_loads_as_a_stock_pipeline(spark, tmp_path):
+    rows = [application(1), application(2, employment_type=None, income=10**9), application(3, income=-(10**9))]
+    edges = [
+        saved_model(7, threshold=0.0, employment_levels=[]),
+        saved_model(8, threshold=-1.0),
+        saved_model(9, threshold=1.0),
+    ]
+    for models in ([saved_model(1)], edges):
+        data_dir = write_tables(tmp_path / str(len(models)), applications=rows, saved_models=models)
+        scores = handover.export_portable_models(spark, data_dir, str(tmp_path))
+        assert_matches_sql(scores, handover_sql.SCORES_OF_EVERY_MODEL, data_dir)
+    folder = tmp_path / "portable_models" / "pipelines"
+    assert sorted(path.name for path in folder.iterdir()) == ["7", "8", "9"]
+    assert all(type(stage).__module__.startswith("pyspark.") for stage in PipelineModel.load(str(folder / "7")).stages)
