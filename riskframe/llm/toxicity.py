@@ -32,6 +32,7 @@ CATEGORY_WORDS = {
 
 _STEM_LETTERS = 5
 _MIN_EVIDENCE = 2.0
+_MIN_ODDS_RATIO = 2.0
 _RIDGE, _LASSO = 0.01, 0.2
 
 
@@ -165,6 +166,7 @@ def _telling_terms(examples: DataFrame, n_categories: int, n_folds: int, max_ter
     """The best terms for each ``category`` with each fold ``held_out``; the number of folds stands for none.
 
     A term's evidence is by how many standard deviations its positive rows exceed what chance would give.
+    It must also raise the odds markedly, which the common words of merely longer texts do not.
     """
 
     def per_model(cells: DataFrame, *by: str) -> DataFrame:
@@ -183,5 +185,6 @@ def _telling_terms(examples: DataFrame, n_categories: int, n_folds: int, max_ter
     evidence = F.try_divide(F.col("positives") - expected, F.sqrt(expected * (1 - F.col("rate"))))
     rated = counted.join(F.broadcast(rates), ["held_out", "category"]).withColumn("evidence", evidence)
     rank = F.row_number().over(Window.partitionBy("held_out", "category").orderBy(F.desc("evidence"), "term"))
-    ranked = rated.where(F.col("evidence") >= _MIN_EVIDENCE).withColumn("rank", rank)
+    raises_odds = F.expr(f"positives * (1 - rate) >= {_MIN_ODDS_RATIO} * (n - positives) * rate")
+    ranked = rated.where(raises_odds & (F.col("evidence") >= _MIN_EVIDENCE)).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= max_terms).select("held_out", "category", "term")
