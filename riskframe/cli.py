@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,23 +17,32 @@ from riskframe.session import session_builder
 from riskframe.streaming.runner import Pace
 from riskframe.workspace import scratch_scope
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the two job packages that take a session and return a DataFrame."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session and return a DataFrame."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
+def find_jobs() -> Jobs:
+    """The jobs of the two job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="riskframe", description="Credit-risk jobs on Spark.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A subcommand for each job, by default those of ``find_jobs``, whose options are the job's own parameters."""
+    parser = argparse.ArgumentParser(prog="riskframe", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -48,9 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, print or save its result, and remove its scratch tables."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_path, n_shown = options.pop("job"), options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)

@@ -1,7 +1,6 @@
 """Write small tables, and compare results with expected rows."""
 
 import math
-import os
 import uuid
 from pathlib import Path
 
@@ -28,10 +27,8 @@ def write_tables(folder, n_files=1, **tables):
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = table_path(data_dir, name)
-            if os.path.exists(path):
-                connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
