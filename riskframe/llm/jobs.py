@@ -81,18 +81,18 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences of 2,048."""
-    return plan_sequences(read_as_stored(spark, data_dir, "documents"))
+    """Place every document's tokens in training sequences of 2,048, keeping only a checksum of each piece."""
+    return pack_best_fit(token_pieces(read_as_stored(spark, data_dir, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
-def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece's place in a sequence, with a CRC-32 instead of its ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a training sequence, with a CRC-32 of each one's ids.
 
     The tokenizer lies in ``tokenizer_dir``, by default the folder named by the variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_into_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID, word_by_word=True)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

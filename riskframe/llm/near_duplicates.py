@@ -69,8 +69,8 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Keep one row of each class, that with the lowest id, with all its columns. Rows without an id go."""
     classes = near_duplicate_classes(docs, method)
-    firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("class_id")
+    return docs.join(firsts, docs["doc_id"] == firsts["class_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:

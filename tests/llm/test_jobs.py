@@ -1,17 +1,15 @@
 """Every corpus job is right on the stored tables."""
 
 import hashlib
-import os
 import re
 import zlib
 
-import duckdb
 import pytest
 
 from riskframe.llm import jobs, jobs_sql
 from tests.llm import test_archive, test_near_duplicates, test_packing, test_personal_data
 from tests.llm.corpus import stored_rows
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 STATEMENTS = {
     jobs.nearest_embeddings: jobs_sql.NEAREST_EMBEDDINGS,
@@ -25,13 +23,7 @@ def documents(data_dir):
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, sample_dir, job):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(os.path.join(sample_dir, f"{name}.parquet")).create(name)
-        expected = connection.sql(STATEMENTS[job]).to_arrow_table()
-    actual = job(spark, sample_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_same_rows(*(zip(*rows.to_pydict().values()) for rows in (actual, expected)))
+    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
 
 
 def test_personal_data_report_counts_and_lists_the_base_spans(spark, sample_dir):
