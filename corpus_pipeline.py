@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.decontamination import drop_contaminated
-from riskframe.llm.jobs import plan_sequences
+from riskframe.llm.jobs import SEQUENCE_LENGTH, token_pieces
 from riskframe.llm.language import UNDETERMINED, identify_languages, learn_languages
 from riskframe.llm.near_duplicates import drop_near_duplicates
+from riskframe.llm.packing import pack_best_fit
 from riskframe.llm.personal_data import fit_span_model, mask_personal_data
 from riskframe.llm.staging import working_space
 from riskframe.sources.tables import read_as_stored
-from riskframe.workspace import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -49,8 +49,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
-    return plan_sequences(docs)
+    """Tokenize the documents, and give each piece of ``ids`` its place in a training sequence."""
+    packed = pack_best_fit(token_pieces(docs), SEQUENCE_LENGTH)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -63,9 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and reread by the next."""
-    docs = read_as_stored(spark, sf_dir, "documents")
-    with working_space(spark) as keep:
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(docs)
+    """Apply the stages to ``documents``.
+
+    Each stage's result is written as Parquet, reread by the next, and removed once that one is done.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_as_stored(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        with working_space(spark) as keep:
+            return keep(stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
