@@ -85,8 +85,12 @@ def _count_by_size(rows: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _sequences_lacking(gaps: np.ndarray, waiting: np.ndarray) -> int:
-    """A lower bound on the new sequences that the pieces of each size and above need, by volume and by number."""
-    sizes, capacity = np.arange(len(gaps)), len(gaps) - 1
+    """A lower bound on the new sequences that the larger pieces need, by their volume and by their number.
+
+    Much smaller pieces are not provided for yet: they are wanted for the gaps that the larger ones leave.
+    """
+    sizes, capacity, largest = np.arange(len(gaps)), len(gaps) - 1, np.flatnonzero(waiting)[-1]
+    waiting = waiting * (sizes > (capacity // 2 if largest > capacity // 2 else largest // 3))
     by_volume = -(-np.cumsum(((waiting - gaps) * sizes)[::-1]).max() // capacity)
     at_least = np.cumsum(waiting[::-1])[::-1]
     by_number = (-((gaps @ (sizes // size) - at_least[size]) // (capacity // size)) for size in np.flatnonzero(waiting))
