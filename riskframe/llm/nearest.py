@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import bounds_of, from_lists, to_lists
+from riskframe.llm.sampling import bounded_sample
 from riskframe.llm.staging import working_space
 from riskframe.operators.lookup import lookup_join
 from riskframe.workspace import materialize
@@ -136,7 +137,7 @@ def _slices(batches: Iterator[pa.RecordBatch], cells_per_row: int) -> Iterator[p
 
 def _fit_pivots(data: DataFrame, sphere: _Sphere, n_pivots: int) -> np.ndarray:
     """The k-means centres of a bounded sample, each followed by the nearest of the remaining ones."""
-    sample = data.orderBy(F.xxhash64("vec_id")).limit(n_pivots * _SAMPLE_ROWS_PER_PIVOT).toArrow()
+    sample = bounded_sample(data, n_pivots * _SAMPLE_ROWS_PER_PIVOT, "vec_id").toArrow()
     if not len(sample):
         return np.zeros((1, sphere.width + 1))
     points = sphere.data_points(sample)

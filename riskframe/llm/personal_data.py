@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.expressions import double_array, let, running
 from riskframe.llm.logistic import SparseRows, fit_logistic, sigmoid
 from riskframe.llm.personal_data_rules import FINDERS, KINDS, LABELERS, Finder, is_valid_base, is_worth_a_vote
+from riskframe.llm.sampling import bounded_sample
 from riskframe.llm.staging import working_space
 from riskframe.workspace import materialize
 
@@ -60,7 +61,7 @@ def fit_span_model(docs: DataFrame, personal_share: float = 0.3, max_examples: i
     with working_space(docs.sparkSession):
         examples = materialize(described.groupBy("votes", "features").count())
         patterns = examples.groupBy("votes").agg(F.sum("count").alias("n")).orderBy("votes").collect()
-        sample = examples.orderBy(F.xxhash64("votes", "features")).limit(max_examples).collect()
+        sample = bounded_sample(examples, max_examples, "votes", "features").collect()
 
     reliabilities = estimate_reliabilities(_vote_matrix(patterns), np.array([row.n for row in patterns]))
     features = [row.features for row in sample]

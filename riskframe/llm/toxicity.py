@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import from_lists, owners, run_heads, to_lists
 from riskframe.llm.logistic import SparseRows, fit_logistic, sigmoid
+from riskframe.llm.sampling import bounded_sample
 from riskframe.llm.staging import working_space
 from riskframe.llm.words import Words, ids_and_texts, text_chunks, utf8_text
 from riskframe.workspace import materialize
@@ -153,7 +154,7 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: list[Column], max_row
             listed = to_lists(*_distinct(values, owners(bounds), len(chunk)))
             yield chunk.drop_columns("text").append_column("terms", listed)
 
-    sample = labels.drop("text").where(F.isnotnull("doc_id")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    sample = bounded_sample(labels.drop("text").where(F.isnotnull("doc_id")), max_rows, "doc_id")
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     flags = sum(target.cast("long") * (1 << bit) for bit, target in enumerate(targets))
     complete = labelled.select("text", flags.alias("flags")).dropna()
