@@ -50,10 +50,10 @@ def top_k_join(
     Both sides have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. The result has
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, and ties go to the smaller ``vec_id``.
 
-    Rows take no part if their id, their vector or a component is null, or if their score with
-    themselves would not fit 63 bits. Rows that share an id count once, with the greatest vector.
-    Shorter vectors are padded with zeros. At most ``max_pivots`` pivots are fitted to a sample of 16
-    rows each, and a task holds about ``slice_values`` components of the data.
+    Rows take no part if their id, their vector or a component is null. Rows that share an id count
+    once, with the greatest vector. Shorter vectors are padded with zeros, and a score beyond 64 bits
+    becomes the nearest that fits. At most ``max_pivots`` pivots are fitted to a sample of 16 rows each,
+    and a task holds about ``slice_values`` components of the data.
     """
     with working_space(data.sparkSession) as keep:
         queries, data = materialize(_usable(queries)), materialize(_usable(data))
@@ -93,7 +93,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     """One row per id, with the ``square`` of its vector's length."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    valid = typed.where(F.isnotnull("vec_id") & (square < 0.999 * 2.0**63))
+    valid = typed.where(F.isnotnull("vec_id") & square.isNotNull())
     return valid.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("square", square)
 
 
@@ -208,14 +208,17 @@ def _solve(queries: pa.Table, data: pa.Table, sphere: _Sphere, k: int) -> pa.Tab
     """Each query's best rows in one slice of the data: one more than ``k``, less the query's own."""
     data = data.sort_by("vec_id")
     ids, vectors, asked = data["vec_id"].to_numpy(), sphere.matrix(data), sphere.matrix(queries)
-    if _squares(asked.astype(float)).max(initial=0) * sphere.longest_square < 2.0**104:
-        # Doubles hold every partial sum exactly, and multiply much faster than integers.
-        vectors, asked = vectors.astype(float), asked.astype(float)
+    # The fastest type that holds every partial sum exactly.
+    bound = math.prod(math.sqrt(_squares(side.astype(float)).max(initial=0)) for side in (asked, vectors))
+    exact_type = float if bound < 2**52 else np.int64 if bound < 2**62 else object
+    vectors, asked = vectors.astype(exact_type), asked.astype(exact_type)
 
     n_best, step = min(k + 1, len(ids)), _CELLS_PER_PRODUCT // max(len(ids), 1) + 1
     query_ids, found = queries["vec_id"].to_numpy(), [np.empty((3, 0), np.int64)]
     for first in range(0, len(asked) if n_best else 0, step):
         scores = asked[first : first + step] @ vectors.T
+        if exact_type is object:
+            scores = scores.clip(-(2**63), 2**63 - 1).astype(np.int64)
         least = np.partition(scores, -n_best)[:, [-n_best]]
         above, tied = scores > least, scores == least
         room = n_best - above.sum(axis=1, keepdims=True)

@@ -1,7 +1,6 @@
 """The Voronoi join gives what comparing every query with every row gives."""
 
 import math
-from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -16,7 +15,8 @@ SCHEMA = "vec_id long, vector array<long>"
 def brute_force(queries, data, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(x * y for x, y in zip_longest(query, row, fillvalue=0)), i) for i, row in data if i != query_id]
+        products = {i: sum(x * y for x, y in zip(query, row)) for i, row in data if i != query_id}
+        scores = [(-min(max(product, -(2**63)), 2**63 - 1), i) for i, product in products.items()]
         found += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -42,10 +42,10 @@ def test_clustered_rows_are_replicated_only_where_needed_and_none_is_missed(spar
 def test_ties_a_hot_vector_and_odd_rows(spark):
     draw = np.random.default_rng(1)
     vectors = [*draw.integers(-2, 3, (150, 4)).tolist(), *[[2, 2, 2, 2]] * 100, [0, 0, 0, 0], [], [5], [1, 0, 0, 0, 9]]
-    rows = list(enumerate([*vectors, [2**31, 1, 0, 0], [2**31, 2, 0, 0]]))
-    unusable = [(900, None), (901, [1, None, 1, 1]), (None, [9, 9, 9, 9]), (902, [2**62, 0, 0, 0]), rows[3]]
+    rows = list(enumerate([*vectors, [2**53 + 1, 1, 0, 0], [2**62, 2, 0, 0]]))
+    unusable = [(900, None), (901, [1, None, 1, 1]), (None, [9, 9, 9, 9]), rows[3]]
     queries = [*rows[:-6:7], *rows[-6:], (1000, [1, 1, 1, 1, 1, 1, 1])]
-    found = top_k_join(table(spark, queries + unusable[:4], SCHEMA), table(spark, rows + unusable, SCHEMA), 10, 5, 200)
+    found = top_k_join(table(spark, queries + unusable[:3], SCHEMA), table(spark, rows + unusable, SCHEMA), 10, 5, 200)
     assert sorted(found.collect()) == brute_force(queries, rows, 10)
 
 
