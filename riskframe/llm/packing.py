@@ -14,6 +14,7 @@ therefore small, and does not grow with the number of pieces.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -91,10 +92,9 @@ def _sequences_lacking(gaps: np.ndarray, waiting: np.ndarray) -> int:
     """
     sizes, capacity, largest = np.arange(len(gaps)), len(gaps) - 1, np.flatnonzero(waiting)[-1]
     waiting = waiting * (sizes > (capacity // 2 if largest > capacity // 2 else largest // 3))
-    by_volume = -(-np.cumsum(((waiting - gaps) * sizes)[::-1]).max() // capacity)
-    at_least = np.cumsum(waiting[::-1])[::-1]
-    by_number = (-((gaps @ (sizes // size) - at_least[size]) // (capacity // size)) for size in np.flatnonzero(waiting))
-    return int(max(0, by_volume, *by_number))
+    lacking_volume, n_pieces, n_gaps = (np.cumsum(of[::-1])[::-1] for of in ((waiting - gaps) * sizes, waiting, gaps))
+    by_number = ((n_pieces[size] - n_gaps[size::size].sum()) / (capacity // size) for size in np.flatnonzero(waiting))
+    return math.ceil(max(0, lacking_volume.max() / capacity, *by_number))
 
 
 def _sweep(rows: DataFrame, gaps: np.ndarray, waiting: np.ndarray, range_rows: int) -> DataFrame:
