@@ -54,7 +54,7 @@ class LeakRules:
     min_seeds: int = 4
     min_similarity: float = 0.4
     min_words: int = 8
-    sure_words: int = 25
+    sure_words: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

@@ -24,12 +24,12 @@ def test_matches_aligning_every_item_with_every_document(spark, monkeypatch, fil
     texts = [prose(100 + n, 20) + edited(ITEMS[n], n, n) + prose(200 + n, 20) for n in range(14)]
     texts += [prose(300 + n, 5) + ITEMS[15][6:28] for n in range(40)]
     texts += [TEMPLATE + prose(400 + n, 30) for n in range(20)]
-    texts += [ITEMS[16][10:15], ITEMS[17] + prose(500, 300) + ITEMS[18]]
+    texts += [ITEMS[16][10:22], ITEMS[19][10:23], ITEMS[17] + prose(500, 300) + ITEMS[18]]
     scores = {(n, item): local_score(ITEMS[item], text) for n, text in enumerate(texts) for item in range(len(ITEMS))}
 
     leaks = find_leaks(table(spark, with_odd_rows(map(" ".join, texts))), benchmark(spark)).collect()
-    assert {row[:2]: row.score for row in leaks} == {pair: score for pair, score in scores.items() if score >= 0.4 * 72}
-    assert len(leaks) == 14 + 40 + 2
+    assert {row[:2]: row.score for row in leaks} == {pair: score for pair, score in scores.items() if score >= 2 * 13}
+    assert len(leaks) == 14 + 40 + 3
 
 
 def test_span_is_in_code_points_also_at_the_end_of_a_very_long_text(spark):
