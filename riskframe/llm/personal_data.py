@@ -26,7 +26,8 @@ from riskframe.llm.staging import working_space
 from riskframe.workspace import materialize
 
 _CONTEXT_CHARACTERS = 40
-_FEATURE_SLOTS = 8192
+_SLOTS_PER_KIND = 1024
+_FEATURE_SLOTS = 1 + _SLOTS_PER_KIND * len(KINDS)
 _RIDGE, _RIGID = 3.0, 1e12
 
 # Before any data, a labeler counts as having been right in this share of this many votes.
@@ -123,16 +124,20 @@ def _fit_classifier(votes: np.ndarray, features: list[list[int]], reliabilities:
     if not features:
         return prior
     families = np.array([labeler.family for labeler in LABELERS])
-    views = [votes, *(votes * (families != family) for family in np.unique(families))]
+    views = np.stack([votes, *(votes * (families != family) for family in np.unique(families))])
+    # An example counts once with all its votes, and once more shared among the views that lack some of them.
+    lacks_votes = (views != votes).any(axis=2)
+    shares = lacks_votes / np.maximum(lacks_votes.sum(axis=0), 1)
+    shares[0] = 1
+    view, example = np.nonzero(shares)
+
     silent_slots = _FEATURE_SLOTS + 3 * np.arange(len(LABELERS)) + 1
-    slots = np.vstack([np.hstack((features, silent_slots + view)) for view in views])
+    slots = np.hstack((np.array(features)[example], silent_slots + views[view, example]))
     rows = SparseRows.of_indicators(slots.ravel(), np.arange(len(slots) + 1) * slots.shape[1], len(prior))
     # The constant and silence keep their weights, or a kind that is mostly personal would tip all others.
     ridge = np.where(np.isin(np.arange(len(prior)), [0, *silent_slots]), _RIGID, _RIDGE)
-
-    targets = np.tile(sigmoid(bias + votes @ _log_odds(reliabilities)), len(views))
-    counts = np.repeat([1.0] + [1 / (len(views) - 1)] * (len(views) - 1), len(votes))
-    return fit_logistic(rows, targets, counts, ridge, prior=prior, steps=150)
+    targets = sigmoid(bias + votes @ _log_odds(reliabilities))
+    return fit_logistic(rows, targets[example], shares[view, example], ridge, prior=prior, steps=150)
 
 
 def _candidates(text: Column) -> Column:
@@ -176,14 +181,15 @@ def _votes(candidate: Column) -> Column:
 
 
 def _features(candidate: Column) -> Column:
-    """The slots of a constant, and of the kind alone and with the shape, outer words and neighbours."""
+    """The slot of a constant and, among its kind's own, those of a span's shape, outer words and neighbours."""
     text = candidate["text"]
     shape = F.regexp_replace(F.regexp_replace(text, r"\p{L}++", "a"), "[0-9]", "9")
     first, last = r"^\P{L}*+(\p{L}++)", r"(?<!\p{L})(\p{L}++)\P{L}*+$"
     sources = (text, first), (text, last), (candidate["before"], last), (candidate["after"], first)
     traits = [F.lit(""), shape, *(F.lower(F.regexp_extract(source, pattern, 1)) for source, pattern in sources)]
-    hashes = (F.hash(F.lit(number), candidate["kind"], trait) for number, trait in enumerate(traits))
-    return F.array(F.lit(0), *(1 + F.pmod(hashed, F.lit(_FEATURE_SLOTS - 1)) for hashed in hashes))
+    last_slot = _SLOTS_PER_KIND * F.array_position(F.lit(list(KINDS)), candidate["kind"]).cast("int")
+    hashes = (F.hash(F.lit(number), trait) for number, trait in enumerate(traits))
+    return F.array(F.lit(0), *(last_slot - F.pmod(hashed, F.lit(_SLOTS_PER_KIND)) for hashed in hashes))
 
 
 def _spans(text: Column, model: SpanModel) -> Column:
