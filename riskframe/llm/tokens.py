@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ ID_TYPE = np.dtype("<u4")
 _MAX_KNOWN_WORDS = 1_300_000
 _MAX_KNOWN_WORD_BYTES = 40
 _WORDS_PER_CALL = 256
+# A long text is split into words one such stretch at a time.
+_STRETCH = re.compile(rb"(?s).{1,200000}\S*")
 
 
 def cut_into_pieces(
@@ -53,6 +56,13 @@ def _encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
 
 
 def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], texts: list[bytes]) -> list[bytes]:
+    """The ids of a chunk's texts, of which only the last can be long."""
+    first, *further = _STRETCH.findall(texts[-1]) or [b""]
+    *encoded, opening = _look_up(tokenizer, known, [*texts[:-1], first])
+    return [*encoded, b"".join([opening, *(_look_up(tokenizer, known, [stretch])[0] for stretch in further)])]
+
+
+def _look_up(tokenizer: Tokenizer, known: dict[bytes, bytes], texts: list[bytes]) -> list[bytes]:
     encoded, blanks = [], []
     for text in texts:
         words = text.split()

@@ -48,17 +48,17 @@ def count_valid_sequences(rows, capacity):
 
 @pytest.mark.parametrize("name, word_by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, word_by_word):
-    texts = [" ".join(prose(1, 3000)), "It's <|endoftext|>x ΟΔΟΣ ́a  1,23 's\x85b c", "a " * 63, "a " * 64]
+    texts = [" ".join(prose(1, 40_000)), "It's <|endoftext|>x ΟΔΟΣ ́a  1,23 's\x85b c", "a " * 63, "a " * 64]
     rows, path = with_odd_rows(texts), tokenizer_path(name)
     pieces = cut_into_pieces(table(spark, rows), path, 64, 0, word_by_word)
     assert_same_rows(pieces.collect(), expected_pieces(rows, path, 64))
 
 
-@pytest.mark.parametrize("hot_length, range_rows", [(1, 1_000_000), (170, 100)])
-def test_packing_is_within_a_percent_of_best_fit_decreasing(spark, hot_length, range_rows):
+@pytest.mark.parametrize("hot_length, stripe_rows", [(1, 1_000_000), (170, 100)])
+def test_packing_is_within_a_percent_of_best_fit_decreasing(spark, hot_length, stripe_rows):
     draw = random.Random(hot_length)
     lengths = [min(int(draw.lognormvariate(5, 0.9)) + 1, 512) for _ in range(3000)] + [hot_length] * 1500
-    packed = pack_best_fit(table(spark, enumerate(lengths), "number long, length int"), 512, range_rows).collect()
+    packed = pack_best_fit(table(spark, enumerate(lengths), "number long, length int"), 512, stripe_rows).collect()
     assert sorted((row.number, row.length) for row in packed) == list(enumerate(lengths))
     assert count_valid_sequences(packed, 512) <= 1.01 * best_fit_decreasing(lengths, 512)
 
