@@ -47,8 +47,9 @@ def save_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> LogisticModel:
     """Read a model that ``save_model`` wrote, or a saved Spark ML pipeline that ``from_pipeline`` accepts."""
-    path = current_folder(spark, path)
-    if Files(spark, path).exists(posixpath.join(path, "stages")):
+    files = Files(spark, path)
+    path = current_folder(files, path)
+    if files.exists(posixpath.join(path, "stages")):
         return from_pipeline(PipelineModel.load(path))
     table = spark.read.schema(f"{_PARAMETERS_SCHEMA}, {_CODES_SCHEMA}").parquet(path)
     found = table.where("intercept IS NOT NULL").take(2)

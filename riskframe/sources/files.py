@@ -51,26 +51,24 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     stays until the new one is complete, and is then kept as a hidden ``.replaced-*`` sibling.
     """
     files, draft = Files(spark, path), hidden_sibling(path, "draft")
-    recover_folder(spark, path)
+    recover_folder(files, path)
     write(draft)
     try:
         if files.exists(path):
             files.rename(path, _outgoing(path))
         files.rename(draft, path)
     finally:
-        recover_folder(spark, path)
+        recover_folder(files, path)
 
 
-def recover_folder(spark: SparkSession, path: str) -> None:
+def recover_folder(files: Files, path: str) -> None:
     """Finish a replacement that was stopped halfway. If the new folder did not arrive, the earlier one returns."""
-    files = Files(spark, path)
     if files.exists(_outgoing(path)):
         files.rename(_outgoing(path), hidden_sibling(path, "replaced") if files.exists(path) else path)
 
 
-def current_folder(spark: SparkSession, path: str) -> str:
+def current_folder(files: Files, path: str) -> str:
     """Where a reader finds the output: at ``path``, unless a replacement has got only halfway."""
-    files = Files(spark, path)
     return _outgoing(path) if not files.exists(path) and files.exists(_outgoing(path)) else path
 
 

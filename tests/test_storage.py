@@ -66,8 +66,8 @@ def test_an_output_survives_a_stop_between_the_two_renames(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
         patch.setattr(Files, "rename", rename_until_stopped)
         write_csv(spark.range(5), path)
-    assert Path(path).exists() != is_killed and read_csv(spark, current_folder(spark, path)).count() == 2
-    recover_folder(spark, path)
+    assert Path(path).exists() != is_killed and read_csv(spark, current_folder(Files(spark, path), path)).count() == 2
+    recover_folder(Files(spark, path), path)
     assert read_csv(spark, path).count() == 2
 
 
