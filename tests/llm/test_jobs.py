@@ -34,7 +34,7 @@ def test_personal_data_report_counts_and_lists_the_base_spans(spark, sample_dir)
         counts = [[span[0] for span in spans].count(kind) for kind in test_personal_data.BASE]
         assert row[1:6] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
         assert [span for span in row.spans.split(",") if span in listed] == listed
-        assert spans or re.search("[0-9]{12}", text) or row.spans == ""
+        assert spans or re.search("[0-9]{12}", text or "") or row.spans == ""
     assert not report
 
 
