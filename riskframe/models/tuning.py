@@ -26,9 +26,9 @@ from riskframe.models.newton import Design
 from riskframe.models.training import require_both_labels
 from riskframe.operators.labelling import has_label
 from riskframe.operators.reshape import as_rows
-from riskframe.workspace import materialize, scratch_scope
+from riskframe.workspace import materialize
 
-_FOLD = "_fold"
+_FOLD = "validation_fold"
 
 
 class Candidate(NamedTuple):
@@ -61,6 +61,19 @@ class Tuning:
         return self.refits[self.best]
 
 
+@dataclass(frozen=True)
+class FoldFits:
+    """Encoded rows, and each candidate's fit without each fold and to all rows. The latter can be used at once."""
+
+    rows: DataFrame
+    without_folds: tuple[tuple[Coefficients, ...], ...]
+    refits: tuple[LogisticModel, ...]
+
+    def validate(self) -> Tuning:
+        """Measure every fit on the fold that it left out."""
+        return Tuning(_mean_aucs(self.rows, self.refits[0].features, self.without_folds), self.refits)
+
+
 def cross_validate(
     rows: DataFrame, features: FeatureSet, candidates: Sequence[Candidate], fold: Column, n_folds: int
 ) -> Tuning:
@@ -68,17 +81,23 @@ def cross_validate(
 
     Raises ``MissingClassError`` if a fold lacks one of the labels.
     """
+    return fit_folds(rows, features, candidates, fold, n_folds).validate()
+
+
+def fit_folds(
+    rows: DataFrame, features: FeatureSet, candidates: Sequence[Candidate], fold: Column, n_folds: int
+) -> FoldFits:
+    """The first half of ``cross_validate``."""
     labelled = rows.where(has_label(features.label)).withColumn(_FOLD, fold)
     # Training set k leaves out fold k. There is no fold n_folds, so the last set holds every row.
     encoders = learn_encoders(labelled, features, [F.col(_FOLD) != left_out for left_out in range(n_folds + 1)])
     encoded = encode_with_each(labelled.where(features.is_scorable()), encoders)
     columns = dict.fromkeys(name for left_out in range(n_folds + 1) for name in _columns(features, left_out))
 
-    with scratch_scope(rows.sparkSession):
-        usable = materialize(encoded.select(_FOLD, *map(as_double, (*columns, features.label))))
-        fits = _fit_candidates(usable, _designs(usable, features, n_folds), candidates, features.label)
-        mean_aucs = _mean_aucs(usable, features, [per_set[:-1] for per_set in fits])
-    return Tuning(mean_aucs, tuple(LogisticModel(encoders[-1], per_set[-1]) for per_set in fits))
+    usable = materialize(encoded.select(_FOLD, *map(as_double, (*columns, features.label))), [_FOLD])
+    fits = _fit_candidates(usable, _designs(usable, features, n_folds), candidates, features.label)
+    refits = tuple(LogisticModel(encoders[-1], per_set[-1]) for per_set in fits)
+    return FoldFits(usable, tuple(per_set[:-1] for per_set in fits), refits)
 
 
 def _columns(features: FeatureSet, left_out: int) -> tuple[str, ...]:

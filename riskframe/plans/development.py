@@ -19,7 +19,7 @@ from riskframe.models.explain import feature_ranking
 from riskframe.models.model import LogisticModel
 from riskframe.models.store import save_model
 from riskframe.models.training import train
-from riskframe.models.tuning import Tuning, cross_validate
+from riskframe.models.tuning import FoldFits, Tuning, fit_folds
 from riskframe.operators.labelling import has_label
 from riskframe.operators.lookup import settle
 from riskframe.reporting import report
@@ -82,16 +82,16 @@ def tune_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Saves the winner as ``tuned_model`` and returns one row per candidate.
     """
     training, holdout = split_labelled(read_table(spark, data_dir, "applicants"))
-    tuning, path = tune(training), OutputFolder(spark, output_dir).path("tuned_model")
+    tuning, path = fit_grid(training).validate(), OutputFolder(spark, output_dir).path("tuned_model")
     auc, _ = side_by_side(
         spark, lambda: holdout_auc(tuning.model, holdout), lambda: save_model(spark, tuning.model, path)
     )
     return candidate_table(tuning, auc, spark)
 
 
-def tune(training: DataFrame) -> Tuning:
-    """Cross-validate the lender's tuning grid."""
-    return cross_validate(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds)
+def fit_grid(training: DataFrame) -> FoldFits:
+    """Fit the lender's tuning grid in the lender's folds."""
+    return fit_folds(training, FEATURES, CANDIDATES, SPLIT.fold(), SPLIT.n_folds)
 
 
 def candidate_table(tuning: Tuning, winner_auc: float | None, spark: SparkSession) -> DataFrame:

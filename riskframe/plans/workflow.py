@@ -15,9 +15,10 @@ from riskframe.models.explain import feature_ranking
 from riskframe.models.model import LogisticModel
 from riskframe.models.store import save_model
 from riskframe.models.training import DEFAULT_MAX_ITER, DEFAULT_PENALTY
+from riskframe.models.tuning import Tuning
 from riskframe.operators.labelling import has_label
 from riskframe.plans.datasets import label_profiles, publish_dataset
-from riskframe.plans.development import CLASS_METRICS, candidate_table, holdout_auc, holdout_quality, tune
+from riskframe.plans.development import CLASS_METRICS, candidate_table, fit_grid, holdout_auc, holdout_quality
 from riskframe.plans.profiles import profile_table
 from riskframe.plans.scorer_reports import publish_charts
 from riskframe.plans.scoring import deploy
@@ -70,14 +71,18 @@ def _develop(dataset: DataFrame, output: OutputFolder, release: Callable[[Logist
     # The CSV is parsed once, and every later pass reads only the columns that it needs.
     applicants = materialize(dataset)
     training, holdout = split_labelled(applicants)
-    n_records, tuning = side_by_side(spark, lambda: _publish_profile(applicants, output), lambda: tune(training))
+    n_records, fits = side_by_side(spark, lambda: _publish_profile(applicants, output), lambda: fit_grid(training))
+    # The default setting is one of the candidates, so it needs no fit of its own.
+    model = fits.refits[CANDIDATES.index((DEFAULT_PENALTY, DEFAULT_MAX_ITER))]
 
-    # The default setting is one of the candidates, so tuning has fitted it already.
-    model = tuning.refits[CANDIDATES.index((DEFAULT_PENALTY, DEFAULT_MAX_ITER))]
-    quality, rival_auc, *_ = side_by_side(
+    def choose_winner() -> tuple[Tuning, float | None]:
+        tuning = fits.validate()
+        return tuning, None if tuning.model == model else holdout_auc(tuning.model, holdout)
+
+    quality, (tuning, rival_auc), *_ = side_by_side(
         spark,
         lambda: _publish_evaluation(model, holdout, output),
-        lambda: None if tuning.model == model else holdout_auc(tuning.model, holdout),
+        choose_winner,
         lambda: release(model),
         lambda: output.write_table("feature_ranking", feature_ranking(spark, model)),
     )
