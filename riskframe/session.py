@@ -10,8 +10,9 @@ def session_builder(name: str) -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
-        # A job plans dozens of wide queries. These three cut the cost of building and compiling each.
+        # A job plans dozens of wide queries. These cut the cost of building, describing and compiling each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
     )
