@@ -101,7 +101,7 @@ def promote_better_model(
 
 
 def _with_own_releases(registry: Registry, published: BatchLog) -> Registry:
-    """Add what earlier runs published, unless they did so where the registry reads anyway."""
+    """Add what earlier runs published, unless the registry has it already, or something newer."""
     return registry.with_published(published) if published.next_number() > registry.next_id() else registry
 
 
