@@ -29,17 +29,16 @@ from riskframe.workspace import materialize
 _RUN = ["size", "is_piece"]
 _RANGE = [*_RUN, "stripe"]
 
-# Ranges grow beyond ``range_rows`` if that keeps their number, besides one per size, below this.
-_MAX_STRIPES = 200_000
+_STRIPES_PER_PARTITION = 2
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int, range_rows: int = 1_000_000) -> DataFrame:
+def pack_best_fit(pieces: DataFrame, capacity: int, min_stripe_rows: int = 500) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset`` there, by its ``length``.
 
     Sequences are filled without holes from offset 0 and hold at most ``capacity``. Other columns are
     carried along; ones with these two names are replaced. Repeated rows are each placed, and ties go
     by position in the input. Rows whose length is null, below 1 or above the capacity get nulls.
-    Rows of one size are ranked in stripes of about ``range_rows``, however many they are.
+    A frequent size is ranked in stripes of half a shuffle partition's share, or of ``min_stripe_rows``.
     """
     spark = pieces.sparkSession
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
@@ -58,7 +57,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int, range_rows: int = 1_000_000)
             gaps[capacity] += n_new
 
             usable = rows.union(opened).where(F.col("size") >= int(np.flatnonzero(waiting)[0]))
-            outcome = materialize(_fill_gaps(usable, _sweep(usable, gaps, waiting, range_rows), capacity))
+            outcome = materialize(_fill_gaps(usable, _sweep(usable, gaps, waiting, min_stripe_rows), capacity))
             placed.append(outcome.where(F.isnotnull("offset")).select("id", "sequence_id", "offset"))
             rows = outcome.where(F.isnull("offset")).select("id", "size", "is_piece")
         places = keep(reduce(lambda some, more: some.union(more), placed))
@@ -97,9 +96,9 @@ def _sequences_lacking(gaps: np.ndarray, waiting: np.ndarray) -> int:
     return math.ceil(max(0, lacking_volume.max() / capacity, *by_number))
 
 
-def _sweep(rows: DataFrame, gaps: np.ndarray, waiting: np.ndarray, range_rows: int) -> DataFrame:
+def _sweep(rows: DataFrame, gaps: np.ndarray, waiting: np.ndarray, min_stripe_rows: int) -> DataFrame:
     """Each piece with the ``sequence_id`` of its best gap, or null if all gaps that hold it are taken."""
-    striped, ranges = _cut_into_ranges(rows, np.stack((gaps, waiting)), range_rows)
+    striped, ranges = _cut_into_ranges(rows, np.stack((gaps, waiting)), min_stripe_rows)
     depths = rows.sparkSession.createDataFrame(_stack_depths(ranges, waiting))
     rank = F.row_number().over(Window.partitionBy(*_RANGE).orderBy("id")) - 1
     ranked = striped.withColumn("rank", rank).join(F.broadcast(depths), _RANGE)
@@ -113,11 +112,12 @@ def _sweep(rows: DataFrame, gaps: np.ndarray, waiting: np.ndarray, range_rows: i
     return events.select("id", *_RUN, gap_before.alias("sequence_id")).where("is_piece")
 
 
-def _cut_into_ranges(rows: DataFrame, counts: np.ndarray, range_rows: int) -> tuple[DataFrame, pa.Table]:
+def _cut_into_ranges(rows: DataFrame, counts: np.ndarray, min_stripe_rows: int) -> tuple[DataFrame, pa.Table]:
     """The rows with a ``stripe`` that splits long runs of one size, and the ``count`` of each range."""
     kinds, sizes = np.nonzero(counts)
     runs = {"size": sizes, "is_piece": kinds == 1}
-    n_stripes = -(-counts[kinds, sizes] // max(range_rows, counts.sum() // _MAX_STRIPES))
+    n_shares = _STRIPES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_stripes = -(-counts[kinds, sizes] // max(min_stripe_rows, counts.sum() // n_shares))
     if n_stripes.max() == 1:
         ranges = pa.table(runs | {"stripe": np.zeros_like(sizes), "count": counts[kinds, sizes]})
         return rows.withColumn("stripe", F.lit(0)), ranges
