@@ -69,8 +69,12 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Keep one row of each class, that with the lowest id, with all its columns. Rows without an id go."""
     classes = near_duplicate_classes(docs, method)
-    firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("class_id")
-    return docs.join(firsts, docs["doc_id"] == firsts["class_id"], "left_semi").dropDuplicates(["doc_id"])
+    # Naming the rows that go, which are the fewer, leaves the texts unshuffled while they are few enough.
+    later = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    whole_rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
+    kept = lookup_join(whole_rows, later, ["doc_id"], "left_anti")
+    has_repeats = not classes.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    return (kept.dropDuplicates(["doc_id"]) if has_repeats else kept).select("row.*")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
