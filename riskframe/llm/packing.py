@@ -43,9 +43,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int, min_stripe_rows: int = 500)
     spark = pieces.sparkSession
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     whole_rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), length.alias("size"))
-    numbered = materialize(whole_rows.withColumn("id", F.monotonically_increasing_id()))
-
     with working_space(spark) as keep:
+        numbered = keep(whole_rows.withColumn("id", F.monotonically_increasing_id()))
         rows = numbered.where(F.isnotnull("size")).select("id", "size", F.lit(True).alias("is_piece"))
         placed = [spark.range(0).select("id", F.col("id").alias("sequence_id"), F.col("id").alias("offset"))]
         n_sequences = 0
@@ -61,7 +60,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int, min_stripe_rows: int = 500)
             placed.append(outcome.where(F.isnotnull("offset")).select("id", "sequence_id", "offset"))
             rows = outcome.where(F.isnull("offset")).select("id", "size", "is_piece")
         places = keep(reduce(lambda some, more: some.union(more), placed))
-    return numbered.join(places, "id", "left").select("row.*", "sequence_id", "offset")
+    # Hashing the narrow side spares sorting whatever the pieces carry.
+    return numbered.join(places.hint("shuffle_hash"), "id", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

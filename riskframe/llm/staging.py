@@ -1,4 +1,4 @@
-"""Keep the disk use of an operator with many steps near that of its largest step."""
+"""Keep the disk and memory use of an operator with many steps low."""
 
 from __future__ import annotations
 
@@ -9,19 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.workspace import scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Steps hand on their results as tables in the shared folder, so nothing reads their shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on small chunks of text, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``scratch_scope`` in which every action also frees its shuffle files as soon as it has ended.
-
-    Steps hand on their results as tables in the shared folder, so nothing reads those files again.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A ``scratch_scope`` whose actions send Python small batches, and free their shuffle files as they end."""
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
     try:
+        _configure(spark, _SETTINGS)
         with scratch_scope(spark) as keep:
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
