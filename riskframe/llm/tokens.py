@@ -15,8 +15,8 @@ from riskframe.llm.words import ids_and_texts, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
-# What a Python worker remembers takes about 130 bytes a word.
-_MAX_KNOWN_WORDS = 1_300_000
+# What a Python worker remembers takes about 140 bytes a word, so at most about 90 MB.
+_MAX_KNOWN_WORDS = 620_000
 _MAX_KNOWN_WORD_BYTES = 40
 _WORDS_PER_CALL = 256
 # A long text is split into words one such stretch at a time.
