@@ -7,18 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from riskframe.llm.arrays import bounds_of, owners
+from riskframe.llm.arrays import bounds_of, from_lists, owners, to_lists
+from riskframe.llm.word_cache import WordCache
 from riskframe.llm.words import ids_and_texts, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
-# What a Python worker remembers takes about 140 bytes a word, so at most about 90 MB.
-_MAX_KNOWN_WORDS = 620_000
-_MAX_KNOWN_WORD_BYTES = 40
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 # A long text is split into words one such stretch at a time.
 _STRETCH = re.compile(rb"(?s).{1,200000}\S*")
 
@@ -34,10 +33,11 @@ def cut_into_pieces(
 
     ``tokenizer_file`` is read here and sent to the executors. Set ``word_by_word`` if that tokenizer
     drops white space and never joins across it. Workers then remember the ids of the words that they
-    have met, which gives the same ids several times faster.
+    have met, in 64 MB each, which gives the same ids several times faster.
     """
+    loaded = Tokenizer.from_file(tokenizer_file)
     # A worker keeps its copy of a broadcast value between tasks, and with it the words that it knows.
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((loaded, WordCache(max(loaded.get_vocab().values()) + 1)))
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,37 +55,38 @@ def _encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
     return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], texts: list[bytes]) -> list[bytes]:
+def _encode_by_word(tokenizer: Tokenizer, known: WordCache, texts: list[bytes]) -> list[bytes]:
     """The ids of a chunk's texts, of which only the last can be long."""
     first, *further = _STRETCH.findall(texts[-1]) or [b""]
     *encoded, opening = _look_up(tokenizer, known, [*texts[:-1], first])
     return [*encoded, b"".join([opening, *(_look_up(tokenizer, known, [stretch])[0] for stretch in further)])]
 
 
-def _look_up(tokenizer: Tokenizer, known: dict[bytes, bytes], texts: list[bytes]) -> list[bytes]:
-    encoded, blanks = [], []
-    for text in texts:
-        words = text.split()
-        parts = list(map(known.get, words))
-        blanks += [(parts, place, words[place]) for place, ids in enumerate(parts) if ids is None]
-        encoded.append(parts)
-
-    learned = dict(_encode_words(tokenizer, list({word for _, _, word in blanks})))
-    for parts, place, word in blanks:
-        parts[place] = learned[word]
-    if len(known) < _MAX_KNOWN_WORDS:
-        known.update(entry for entry in learned.items() if len(entry[0]) <= _MAX_KNOWN_WORD_BYTES)
-    return [b"".join(parts) for parts in encoded]
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        spelled = [word.decode(errors="replace") for word in some]
-        encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize).tolist()
-        yield from zip(some, [ids[start:end] for start, end in zip(cuts, cuts[1:])])
+def _look_up(tokenizer: Tokenizer, known: WordCache, texts: list[bytes]) -> list[bytes]:
+    """The ids of each text. The tokenizer sees only the distinct words that are not known yet."""
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    words = split.flatten().dictionary_encode()
+    is_known, known_ids = known.find(words.dictionary)
+    new_words = words.dictionary.filter(~is_known)
+    new_ids = _encode_words(tokenizer, new_words)
+    known.remember(new_words, new_ids)
+
+    places = np.where(is_known, np.cumsum(is_known), len(known_ids) + np.cumsum(~is_known)) - 1
+    ids, bounds = from_lists(pa.concat_arrays([known_ids, new_ids]).take(places[words.indices.to_numpy()]))
+    return [part.tobytes() for part in np.split(ids.astype(ID_TYPE), bounds[split.offsets.to_numpy()[1:-1]])]
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
+    """The ids of each word. Many are passed as one text, which is faster, and told apart by the tokens' places."""
+    spelled = [word.decode(errors="replace") for word in words.view(pa.binary()).to_numpy(zero_copy_only=False)]
+    origins = bounds_of([len(word) + 1 for word in spelled])
+    ids, places = [], []
+    for first in range(0, len(spelled), _WORDS_PER_CALL):
+        encoding = tokenizer.encode(" ".join(spelled[first : first + _WORDS_PER_CALL]), add_special_tokens=False)
+        origin = int(origins[first])
+        ids += encoding.ids
+        places += [origin + start for start, _ in encoding.offsets]
+    return to_lists(np.array(ids, np.uint32), np.searchsorted(places, origins))
 
 
 def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_length: int) -> pa.RecordBatch:

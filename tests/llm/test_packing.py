@@ -3,15 +3,18 @@
 import bisect
 import os
 import random
+from functools import partial
 from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from riskframe.llm import tokens
 from riskframe.llm.jobs import TOKENIZER_FILE
 from riskframe.llm.packing import assemble_sequences, pack_best_fit
 from riskframe.llm.tokens import ID_TYPE, cut_into_pieces
+from riskframe.llm.word_cache import WordCache
 from tests.llm.corpus import prose, table, with_odd_rows
 from tests.support import assert_same_rows
 
@@ -54,6 +57,27 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, word_by_word):
     assert_same_rows(pieces.collect(), expected_pieces(rows, path, 64))
 
 
+@pytest.mark.parametrize("n_pairs", [1, 64])
+def test_a_crowded_word_cache_never_confuses_words(spark, monkeypatch, n_pairs):
+    # Made-up words that differ only in trailing zero bytes or beyond a slot's width, or have too many ids or none.
+    words = ["a", "a\0", "\0" * 16, "!", "\xa0", "123456789", "thethethethethet", "thethethethethethe", "é" * 8]
+    draw, others = random.Random(n_pairs), prose(2, 300)
+    texts = [" ".join(draw.choices(words * 20 + others, k=20_000)) for _ in range(8)]
+    rows = list(enumerate([*texts, "\xa0", " ", ""]))
+    monkeypatch.setattr(tokens, "WordCache", partial(WordCache, n_pairs=n_pairs))
+    pieces = cut_into_pieces(table(spark, rows).coalesce(1), tokenizer_path(), 2048, 0, word_by_word=True)
+    assert_same_rows(pieces.collect(), expected_pieces(rows, tokenizer_path(), 2048))
+
+
+def test_words_keep_their_ids_when_normalising_changes_their_length(spark):
+    # Made-up noise of characters that compose, decompose, change places, grow in lower case or count as white space.
+    signs = [*"ae'sİẞΣ각😀   \t\x1c\x85", *map(chr, (0x301, 0x323, 0x344, 0x958, 0xF73, 0x1100, 0x1161, 0x2000, 0xFB2C))]
+    draw = random.Random(3)
+    rows = [(number, "".join(draw.choices([*signs, "<|endoftext|>"], k=number))) for number in range(300)]
+    pieces = cut_into_pieces(table(spark, rows), tokenizer_path(), 2048, 0, word_by_word=True)
+    assert_same_rows(pieces.collect(), expected_pieces(rows, tokenizer_path(), 2048))
+
+
 @pytest.mark.parametrize("hot_length, stripe_rows", [(1, 1_000_000), (170, 100)])
 def test_packing_is_within_a_percent_of_best_fit_decreasing(spark, hot_length, stripe_rows):
     draw = random.Random(hot_length)
