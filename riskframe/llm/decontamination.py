@@ -1,9 +1,10 @@
 """Find test items in training documents, also where they were edited or reworded: seed, then align.
 
 Seeds are the word n-grams of an item that are rare: its words are so infrequent in the corpus that
-chance hardly lines them up, and few other items have it. Rarity is deliberately not the n-gram's own
-count, which is highest for the items that have leaked most. The passages around seeds are joined to
-the items that own them, and each such pair is scored by Smith-Waterman alignment of its words.
+chance hardly lines them up. Rarity is deliberately not the n-gram's own count, which is highest for the
+items that have leaked most, nor the number of items that have it, since many may share one passage.
+The passages around seeds are joined to all items that own them, and each such pair is scored by
+Smith-Waterman alignment of its words.
 
 The corpus is scanned twice and never shuffled. The benchmark may have any size: only Bloom filters
 of its words and seeds are broadcast.
@@ -30,6 +31,8 @@ from riskframe.workspace import materialize
 
 # A copy is looked for within this many times its item's length on either side of its seeds.
 _REACH = 1.5
+# The items that share a seed are dealt into as many blocks as it takes for each to hold about this many.
+_BLOCK_ITEMS = 16
 
 _PASSAGES = "doc_id long, words array<long>, starts array<int>, ends array<int>, seeds array<long>, places array<long>"
 
@@ -38,10 +41,9 @@ _PASSAGES = "doc_id long, words array<long>, starts array<int>, ends array<int>,
 class LeakRules:
     """What counts as a seed, and what as a leak.
 
-    A seed has ``seed_words`` words and occurs in at most ``max_items`` items. Its words' corpus
-    frequencies multiply to at most ``max_chance``, or else it is the rarest in some stretch of
-    ``min_words`` words, so that every such stretch has one. Each item's ``min_seeds`` rarest n-grams are
-    seeds regardless.
+    A seed has ``seed_words`` words. Their corpus frequencies multiply to at most ``max_chance``, or else
+    it is the rarest in some stretch of ``min_words`` words, so that every such stretch has one. Each item's
+    ``min_seeds`` rarest n-grams are seeds regardless. An item's seeds do not depend on the other items.
 
     Aligned words score 2 if equal; a changed, added or dropped word costs 1. A leak scores at least
     ``min_similarity`` of what its item would score against itself. It must also score as much as
@@ -50,7 +52,6 @@ class LeakRules:
 
     seed_words: int = 3
     max_chance: float = 1e-8
-    max_items: int = 16
     min_seeds: int = 4
     min_similarity: float = 0.4
     min_words: int = 8
@@ -76,9 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         found = texts.mapInArrow(lambda batches: _passages(batches, seed_filter, rules.seed_words, reach), _PASSAGES)
         passages = materialize(found.withColumn("passage", F.monotonically_increasing_id()))
 
-        hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
-        pairs = hits.join(seeds, "seed").groupBy("passage", "item")
-        pairs = pairs.agg(F.min("place").alias("first_hit"), F.max("place").alias("last_hit"))
+        pairs = _pairs_with_a_seed(passages, seeds)
         loaded = pairs.join(passages.drop("seeds", "places"), "passage").join(items.drop("ngrams"), "item")
         aligned = loaded.mapInArrow(_align, "doc_id long, item_id long, full long, score long, start long, end long")
 
@@ -122,18 +121,37 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFra
     in_item, stretch = Window.partitionBy("item").orderBy("pos"), max(rules.min_words - rules.seed_words, 0)
     log_frequency = F.log((F.coalesce("n", F.lit(0)) + 1) / (total + 1))
     log_chance = F.sum(log_frequency).over(in_item.rowsBetween(0, rules.seed_words - 1)).alias("log_chance")
-    rated = materialize(places.join(counts, "word", "left").select("item", "pos", "seed", log_chance).dropna())
-    spread = materialize(rated.groupBy("seed").agg(F.count_distinct("item").alias("n_items")))
+    rated = places.join(counts, "word", "left").select("item", "pos", "seed", log_chance).dropna()
 
-    own = F.when(F.col("n_items") <= rules.max_items, F.col("log_chance"))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("n_items", "log_chance", "pos"))
+    own = F.col("log_chance")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("log_chance", "pos"))
     least_ahead = F.min(own).over(in_item.rowsBetween(0, stretch))
     leads_a_stretch = own == F.max("least_ahead").over(in_item.rowsBetween(-stretch, 0))
     is_seed = (own <= math.log(rules.max_chance)) | leads_a_stretch | (rank <= rules.min_seeds)
-    judged = rated.join(spread, "seed").withColumn("least_ahead", least_ahead).withColumn("is_seed", is_seed)
+    judged = rated.withColumn("least_ahead", least_ahead).withColumn("is_seed", is_seed)
     return judged.where("is_seed").select("seed", "item").distinct()
 
 
+def _pairs_with_a_seed(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every ``passage`` and ``item`` that share a seed, with the places of the ``first_hit`` and the ``last_hit``.
+
+    Seeds that belong to the same items form a group, which a passage meets once however many of them it
+    holds. A group's items come in blocks, each with a join key of its own, so no row fans out by more than
+    a block, and the work for a seed of very many items is spread over the tasks.
+    """
+    n_blocks = F.ceil(F.count("*") / _BLOCK_ITEMS).alias("n_blocks")
+    groups = materialize(seeds.groupBy("seed").agg(F.bit_xor("item").alias("group"), n_blocks))
+    members = seeds.join(groups, "seed").withColumn("block", F.pmod("item", "n_blocks"))
+    blocks = materialize(members.groupBy("group", "block").agg(F.collect_set("item").alias("items")))
+
+    hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
+    met = hits.join(groups, "seed").groupBy("passage", "group", "n_blocks")
+    met = met.agg(F.min("place").alias("first_hit"), F.max("place").alias("last_hit"))
+    dealt = met.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    pairs = dealt.join(blocks, ["group", "block"]).withColumn("item", F.explode("items")).groupBy("passage", "item")
+    return pairs.agg(F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit"))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch], wanted: BloomFilter) -> Iterator[pa.RecordBatch]:
     """Partial counts of the wanted words, and under a null word that of all words."""
     for batch in batches:

@@ -32,6 +32,21 @@ def test_matches_aligning_every_item_with_every_document(spark, monkeypatch, fil
     assert len(leaks) == 14 + 40 + 3
 
 
+@pytest.mark.parametrize("n_items", [20, 150])
+def test_a_passage_that_many_items_share_leaks_for_each_of_them(spark, nothing_is_small, n_items):
+    # The passage, its questions and the edited copies are made up for the test.
+    passage = prose(600, 50)
+    items = [passage + prose(700 + n, 10) for n in range(n_items)]
+    texts = [passage, prose(601, 20) + passage + prose(602, 10), edited(passage, 8, 0), passage[20:33], items[7]]
+    texts += [passage[20:32], prose(603, 60)]
+    scores = {(n, item): local_score(items[item], text) for n, text in enumerate(texts) for item in range(n_items)}
+
+    docs = table(spark, list(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, table(spark, list(enumerate(map(" ".join, items))), ITEM_SCHEMA)).collect()
+    assert len(leaks) == 5 * n_items
+    assert {row[:2]: row.score for row in leaks} == {pair: score for pair, score in scores.items() if score >= 2 * 13}
+
+
 def test_span_is_in_code_points_also_at_the_end_of_a_very_long_text(spark):
     before, copy = "😀 é " + " ".join(prose(1000, 50_000)) + " «", ", ".join(ITEMS[3]).title()
     (leak,) = find_leaks(table(spark, [(1, f"{before}{copy}».")]), benchmark(spark)).collect()
