@@ -3,6 +3,9 @@
 A word that some language has is scored by its log frequency in each language. Any other word is
 scored by the mean over those of its longest n-grams that some language has, or failing these its
 next shorter ones. A text's score in a language is the sum over its words.
+
+The model keeps every word and n-gram. A small one is broadcast whole. Of a large one only the most
+frequent words are, and all other words are scored by joins against the full table, with the same result.
 """
 
 from __future__ import annotations
@@ -10,18 +13,18 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import bounds_of, find_all, owners, ranges, scramble, window_hashes, window_starts
+from riskframe.llm.arrays import bounds_of, find_all, owners, ranges, scramble, to_lists, window_hashes, window_starts
 from riskframe.llm.staging import working_space
 from riskframe.llm.words import CHUNK_BYTES, Words, text_chunks, utf8_text
 from riskframe.operators.lookup import lookup_join
-from riskframe.operators.ordering import sum_of_all, sum_so_far
 from riskframe.workspace import materialize
 
 UNDETERMINED = "und"
@@ -33,38 +36,46 @@ _UNSEEN_SHARE = 0.1
 _MAX_COUNTED_WORDS = 500_000
 _MAX_SCORES_PER_CHUNK = 1 << 23
 
+_TALLIES = "digest binary, n_words long, sums array<double>, rare array<binary>"
+
 # Sorted hashes of words or n-grams, the number of a language for each, and its log frequency above "unseen".
 Table = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in alphabetical order, the table of words, and a table of n-grams for each n from 1."""
+    """The languages in alphabetical order, the table of words, and a table of n-grams for each n from 1.
+
+    If that is too much to broadcast, ``tables`` has only the most frequent words, and ``entries`` has everything.
+    """
 
     languages: list[str]
     tables: list[Table]
+    entries: DataFrame | None = None
 
 
 def learn_languages(docs: DataFrame, longest_ngram: int = 4, max_entries: int = 1_000_000) -> LanguageModel:
     """Count the words and n-grams of all rows that have a ``lang``; repeated rows each count.
 
-    Words are runs of letters, in lower case. The model holds at most ``max_entries`` entries of 16
-    bytes: for each language and table an equal share, filled with the most frequent ones. Entries
-    that tie at the end of a share are all left to the backoff.
+    Words are runs of letters, in lower case. At most ``max_entries`` entries of 16 bytes are held in
+    memory, which changes no prediction: a larger model is stored as a table in the shared folder, and
+    lasts as long as the enclosing ``scratch_scope``.
     """
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), utf8_text())
-    with working_space(docs.sparkSession):
+    with working_space(docs.sparkSession) as keep:
         counted = labelled.mapInArrow(_count_words, "lang string, text binary, count long")
         vocabulary = counted.groupBy("lang", "text").agg(F.sum("count").alias("count"))
         parts = vocabulary.mapInArrow(
             lambda batches: _count_parts(batches, longest_ngram), "lang string, n long, key long, count long"
         )
         counts = materialize(parts.groupBy("lang", "n", "key").agg(F.sum("count").alias("count")))
-        entries = _most_frequent(counts, max_entries).toArrow()
+        languages, n_entries, entries = _entries(counts)
+        stored = keep(entries) if n_entries > max_entries else None
+        held = entries if stored is None else _most_frequent_words(stored, max_entries)
+        flat = held.select("n", "key", F.explode("gains").alias("number", "gain")).toArrow()
 
-    languages = sorted(entries["lang"].unique().to_pylist())
-    tables = [_table(entries.filter(pc.field("n") == n), languages) for n in range(longest_ngram + 1)]
-    return LanguageModel(languages, tables)
+    tables = [_table(flat.filter(pc.field("n") == n)) for n in range(longest_ngram + 1)]
+    return LanguageModel(languages, tables, stored)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, name: str = "language") -> DataFrame:
@@ -75,21 +86,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel, name: str = "langu
     language in the alphabet. A text that is null or has no letter gets ``und`` and 0, as do all texts
     if the model knows no language.
     """
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    is_decidable = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
+    if model.entries is not None:
+        digest = F.unhex(F.sha2(utf8_text(), 256))
+        verdicts = _judge_by_joins(docs.where(is_decidable).select(digest.alias("digest"), utf8_text()), model)
+        keyed = docs.withColumn("_text_digest", digest)
+        joined = lookup_join(keyed, verdicts.toDF("_text_digest", "_text_verdict"), ["_text_digest"], "left")
+        return joined.withColumn(name, F.coalesce("_text_verdict", undetermined)).drop("_text_digest", "_text_verdict")
+
     shared = docs.sparkSession.sparkContext.broadcast(model.tables)
     names, n_languages = [*model.languages, UNDETERMINED], max(len(model.languages), 1)
-    chunk_bytes = max(min(CHUNK_BYTES, _MAX_SCORES_PER_CHUNK // n_languages), 1)
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})], chunk_bytes)
+        chunks = text_chunks([pa.record_batch({"text": texts})], _chunk_bytes(n_languages))
         judged = [_judge(chunk["text"].to_pylist(), shared.value, n_languages) for chunk in chunks]
         winners, scores = map(np.concatenate, zip(*judged))
         return pa.StructArray.from_arrays([pa.array(names).take(winners), scores], ["lang", "score"])
 
-    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     # Marked like this, the prediction is not computed a second time for a filter on it.
     prediction = predict.asNondeterministic()(utf8_text())
-    is_decidable = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
     return docs.withColumn(name, F.when(is_decidable, prediction).otherwise(undetermined))
 
 
@@ -142,25 +159,108 @@ def _ngrams(words: Words, chosen: np.ndarray, n: int) -> tuple[np.ndarray, np.nd
     return window_hashes(scramble(letters), n)[starts], owners(bounds)
 
 
-def _most_frequent(counts: DataFrame, max_entries: int) -> DataFrame:
-    """The entries of the model with their ``frequency``. A histogram of the counts spares sorting them."""
-    histogram = materialize(counts.groupBy("lang", "n", "count").agg(F.count("*").alias("entries")))
-    share = max_entries // max(histogram.select("lang", "n").distinct().count(), 1)
-    falling = Window.partitionBy("lang", "n").orderBy(F.desc("count"))
-    running = histogram.withColumn("mass", F.col("count") * F.col("entries")).withColumns(
-        {"so_far": sum_so_far("entries", falling), "total": sum_of_all("mass", falling)}
-    )
-    limits = running.where(F.col("so_far") <= share).groupBy("lang", "n", "total").agg(F.min("count").alias("least"))
-    kept = lookup_join(counts, limits, ["lang", "n"]).where(F.col("count") >= F.col("least"))
-    return kept.select("lang", "n", "key", (F.col("count") / F.col("total")).alias("frequency"))
+def _entries(counts: DataFrame) -> tuple[list[str], int, DataFrame]:
+    """The languages, the number of entries, and for each ``n`` and ``key`` its ``count`` and its languages' gains."""
+    total = F.sum("count")
+    figures = total.alias("total"), (F.min("count") / total).alias("lowest"), F.count("*").alias("size")
+    totals = counts.groupBy("lang", "n").agg(*figures).toArrow()
+    languages = sorted(totals["lang"].unique().to_pylist())
+    totals = totals.append_column("number", pc.index_in(totals["lang"], pa.array(languages, pa.string())))
+    floors = totals.group_by("n").aggregate([("lowest", "min")])
+    totals = totals.append_column("floor", floors["lowest_min"].take(pc.index_in(totals["n"], floors["n"])))
+
+    gain = F.log(F.col("count") / F.col("total") / (_UNSEEN_SHARE * F.col("floor"))).cast("float").alias("gain")
+    by_key = counts.join(F.broadcast(counts.sparkSession.createDataFrame(totals)), ["lang", "n"]).groupBy("n", "key")
+    gains = F.map_from_entries(F.collect_list(F.struct("number", gain))).alias("gains")
+    return languages, sum(totals["size"].to_pylist()), by_key.agg(total.alias("count"), gains)
+
 
+def _most_frequent_words(entries: DataFrame, max_entries: int) -> DataFrame:
+    """The words that fit in ``max_entries``, each with all its languages. A histogram spares sorting them."""
+    words = entries.where(F.col("n") == _WHOLE_WORD)
+    histogram = words.groupBy("count").agg(F.sum(F.size("gains")).alias("size")).toArrow()
+    falling = histogram.sort_by([("count", "descending")])
+    too_rare = falling["count"].to_numpy()[np.cumsum(falling["size"].to_numpy()) > max_entries]
+    return words.where(F.col("count") > int(too_rare.max(initial=0)))
 
-def _table(entries: pa.Table, languages: list[str]) -> Table:
-    keys, frequencies = entries["key"].to_numpy().view(np.uint64), entries["frequency"].to_numpy()
-    numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    gains = np.log(frequencies / (_UNSEEN_SHARE * frequencies.min(initial=1.0))).astype(np.float32)
+
+def _table(entries: pa.Table) -> Table:
+    keys, numbers = entries["key"].to_numpy().view(np.uint64), entries["number"].to_numpy()
     order = np.lexsort((numbers, keys))
-    return keys[order], numbers[order], gains[order]
+    return keys[order], numbers[order], entries["gain"].to_numpy()[order]
+
+
+def _chunk_bytes(n_languages: int) -> int:
+    return max(min(CHUNK_BYTES, _MAX_SCORES_PER_CHUNK // n_languages), 1)
+
+
+def _judge_by_joins(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``verdict`` on each distinct ``digest``. Of the texts, only words that are not broadcast are shuffled."""
+    shared, n_languages = texts.sparkSession.sparkContext.broadcast(model.tables[_WHOLE_WORD]), len(model.languages)
+    with working_space(texts.sparkSession) as keep:
+        tallied = texts.mapInArrow(lambda batches: _tally(batches, shared.value, n_languages), _TALLIES)
+        tallies = materialize(tallied.withColumn("tally", F.monotonically_increasing_id()))
+        rare = tallies.select("tally", F.explode("rare").alias("text"))
+        word = F.xxhash64("text").alias("word")
+        gains = _word_gains(rare.select("text").distinct().select(word, "text"), model)
+
+        added = F.array(*(F.sum(F.col("gains")[number]) for number in range(n_languages))).alias("added")
+        additions = rare.select("tally", word).join(gains, "word").groupBy("tally").agg(added)
+        whole = tallies.drop("rare").join(additions, "tally", "left")
+        sums = F.coalesce(F.zip_with("sums", "added", lambda one, other: one + other), "sums")
+        weighed = whole.withColumn("evidence", F.transform(sums, lambda x: x / F.sqrt(F.greatest("n_words", F.lit(1)))))
+        best = F.array_max("evidence")
+        lang = F.lit(model.languages)[F.array_position("evidence", best).cast("int") - 1]
+        score = 1 / F.aggregate("evidence", F.lit(0.0), lambda so_far, x: so_far + F.exp(x - best))
+        verdict = F.min(F.struct(lang.alias("lang"), score.alias("score"))).alias("verdict")
+        return keep(weighed.groupBy("digest").agg(verdict))
+
+
+def _tally(batches: Iterator[pa.RecordBatch], frequent: Table, n_languages: int) -> Iterator[pa.RecordBatch]:
+    """For each text, the languages' sums over its frequent words, and its other words spelled out."""
+    for chunk in text_chunks(batches, _chunk_bytes(n_languages)):
+        words = Words.folded(chunk["text"].to_pylist(), _LETTERS_AND_MARKS)
+        keys, kinds = np.unique(words.hashes(), return_inverse=True)
+        gains = _mean_gains(frequent, keys, np.arange(len(keys)), (n_languages, len(keys)))
+        rare = np.flatnonzero(~gains.any(axis=0)[kinds])
+        units = words.units[ranges(words.starts[rare], words.ends[rare] - words.starts[rare] + 1)]
+        spelled = pa.array(units.tobytes().decode("utf-32-le").split("\0")[:-1], pa.binary())
+        yield pa.record_batch(
+            {
+                "digest": chunk["digest"],
+                "n_words": np.diff(words.bounds),
+                "sums": to_lists(_sums(words, gains, kinds).T.ravel(), np.arange(len(chunk) + 1) * n_languages),
+                "rare": to_lists(spelled, np.searchsorted(rare, words.bounds)),
+            }
+        )
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each ``word`` with its ``gains`` in all languages: its own, or else the means over its longest known n-grams."""
+    of_language = [F.try_element_at("gains", F.lit(number)) for number in range(len(model.languages))]
+    means = F.array(*(F.avg(F.coalesce(gain, F.lit(0.0))).cast("float") for gain in of_language)).alias("gains")
+    gains = words.select("word", F.array().cast("array<float>").alias("gains")).limit(0)
+    for n in _backoff_order(model.tables):
+        words = materialize(words)
+        if words.isEmpty():
+            break
+        parts = words.mapInArrow(partial(_list_parts, n=n), "word long, key long")
+        scored = materialize(parts.join(model.entries.where(F.col("n") == n), "key").groupBy("word").agg(means))
+        gains, words = gains.union(scored), words.join(scored, "word", "left_anti")
+    return gains
+
+
+def _list_parts(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """The hash of each word, or those of its n-grams."""
+    for chunk in text_chunks(batches):
+        words = Words.folded(chunk["text"].to_pylist(), _LETTERS_AND_MARKS)
+        every_word = np.arange(len(words.starts))
+        hashes, sources = (words.hashes(), every_word) if n == _WHOLE_WORD else _ngrams(words, every_word, n)
+        yield pa.record_batch({"word": chunk["word"].take(owners(words.bounds)[sources]), "key": hashes.view(np.int64)})
+
+
+def _backoff_order(tables: list[Table]) -> list[int]:
+    return [_WHOLE_WORD, *range(len(tables) - 1, 0, -1)]
 
 
 def _judge(texts: list[bytes], tables: list[Table], n_languages: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,18 +271,22 @@ def _judge(texts: list[bytes], tables: list[Table], n_languages: int) -> tuple[n
     examples[kinds] = np.arange(len(kinds))
 
     gains, unscored = np.zeros((n_languages, len(keys))), np.arange(len(keys))
-    for n in (_WHOLE_WORD, *range(len(tables) - 1, 0, -1)):
+    for n in _backoff_order(tables):
         hashes, sources = (keys, unscored) if n == _WHOLE_WORD else _ngrams(words, examples[unscored], n)
         means = _mean_gains(tables[n], hashes, sources, (n_languages, len(unscored)))
         gains[:, unscored] = means
         unscored = unscored[~means.any(axis=0)]
 
-    text_of_word = owners(words.bounds)
-    sums = np.stack([np.bincount(text_of_word, row.take(kinds), len(texts)) for row in gains])
-    evidence = sums / np.sqrt(np.maximum(np.diff(words.bounds), 1))
+    evidence = _sums(words, gains, kinds) / np.sqrt(np.maximum(np.diff(words.bounds), 1))
     return evidence.argmax(axis=0), 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
 
 
+def _sums(words: Words, gains: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Per language and text, the sum of its words' gains. ``kinds`` has each word's column in ``gains``."""
+    text_of_word, n_texts = owners(words.bounds), len(words.bounds) - 1
+    return np.stack([np.bincount(text_of_word, row.take(kinds), n_texts) for row in gains], dtype=np.float64)
+
+
 def _mean_gains(table: Table, hashes: np.ndarray, sources: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """Per language and word, the mean gain of those of the word's hashes that the table has; else 0."""
     keys, numbers, gains = table

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from riskframe.llm.language import identify_languages, learn_languages
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import ODD_TEXTS, prose, table
 
 SCHEMA = "lang string, text string"
 SYLLABLES = {"aa": "ka lo mi nu pe ra".split(), "bb": "sch ung ei ä keit ra".split(), "cc": "да не по ст ов".split()}
@@ -46,6 +46,23 @@ def test_a_known_word_outweighs_its_letters_and_ties_go_to_the_first_language(sp
     assert (by_ngrams[0], by_letters[0], tie) == ("aa", "bb", ("aa", 0.5))
 
 
+@pytest.mark.parametrize("max_entries", [0, 300])
+def test_predictions_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, nothing_is_small, max_entries):
+    training = [row for lang in SYLLABLES for row in texts_of(lang, range(20), 50)]
+    # A rare word with the letters of another language, and a word that is frequent in one language and rare in another.
+    training += [("bb", "kalominupe"), ("aa", "both " * 40), ("cc", "both")]
+    texts = ["kalominupe", "both", "both kalominupe kalominupe", "kalominupe", "kakakakakasch", "qkalq", "qkaq", "qäq"]
+    texts += [text for lang in SYLLABLES for _, text in texts_of(lang, range(100, 120), 2)] + ODD_TEXTS
+    docs = table(spark, training, SCHEMA)
+    expected = predict(spark, learn_languages(docs), texts)
+
+    model = learn_languages(docs, max_entries=max_entries)
+    found = predict(spark, model, texts)
+    assert found[0][0] == "bb"
+    assert found == [(lang, pytest.approx(score, rel=1e-6)) for lang, score in expected]
+    assert identify_languages(docs, model).columns == docs.columns
+
+
 def test_empty_tables(spark):
     model = learn_languages(table(spark, [], SCHEMA))
     assert predict(spark, model, ["some words"]) == [("und", 0.0)] and predict(spark, model, []) == []
