@@ -1,9 +1,13 @@
 """Each stage's decisions take effect, and clean documents pass through untouched."""
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from riskframe.llm.language import learn_languages
 from riskframe.workspace import materialize
 from tests.llm.corpus import edited, prose, table
 from tests.llm.test_packing import count_valid_sequences, expected_pieces, tokenizer_path
@@ -41,6 +45,20 @@ def test_stage_by_stage(spark, tmp_path):
     assert sorted(row[:4] for row in plan) == [piece[:4] for piece in pieces] and count_valid_sequences(plan, 2048)
 
 
+def test_a_large_language_model_leaves_clear_texts_unshuffled(spark, monkeypatch, nothing_is_small, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(corpus_pipeline, "learn_languages", partial(learn_languages, max_entries=2))
+    frequent = {"aa": "kalo ", "bb": "schung "}
+    clear = [(n, frequent[lang] * 300 + prose(n, 1)[0], lang) for n, lang in enumerate(["aa", "bb"] * 10)]
+    others = [(20, "schung keit", None), (21, "12 34", "aa"), (22, None, None)]
+    docs = materialize(table(spark, clear + others, "doc_id long, text string, lang string").coalesce(1))
+
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    rows = kept.withColumn("task", F.spark_partition_id()).collect()
+    assert kept.dtypes == docs.dtypes and sorted(row[:3] for row in rows) == [*clear, (20, "schung keit", "bb")]
+    assert len({row.task for row in rows if row.doc_id < len(clear)}) == 1
+
+
 def test_empty_table_runs_through(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, write_benchmark(tmp_path)).collect() == []
