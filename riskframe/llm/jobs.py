@@ -111,7 +111,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of every document."""
     is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
     docs = read_as_stored(spark, data_dir, "documents").select("doc_id", "text", "lang", is_held_out)
-    predicted = identify_languages(docs, learn_languages(docs.where(~F.col("held_out"))))
+    predicted = identify_languages(docs, learn_languages(docs.where(~F.col("held_out"))), keep_text=False)
     return predicted.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
 
 

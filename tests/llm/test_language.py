@@ -4,8 +4,9 @@ import math
 
 import pytest
 
+from riskframe.llm import language
 from riskframe.llm.language import identify_languages, learn_languages
-from tests.llm.corpus import ODD_TEXTS, prose, table
+from tests.llm.corpus import ODD_TEXTS, prose, table, with_odd_rows
 
 SCHEMA = "lang string, text string"
 SYLLABLES = {"aa": "ka lo mi nu pe ra".split(), "bb": "sch ung ei ä keit ra".split(), "cc": "да не по ст ов".split()}
@@ -63,6 +64,37 @@ def test_predictions_do_not_depend_on_how_much_of_the_model_is_broadcast(spark,
     assert identify_languages(docs, model).columns == docs.columns
 
 
+def test_rare_words_are_looked_up_only_where_they_could_change_the_result(spark, monkeypatch):
+    looked_up, word_gains = set(), language._word_gains
+
+    def recording(words, model):
+        looked_up.update(row.text.decode() for row in words.collect())
+        return word_gains(words, model)
+
+    monkeypatch.setattr(language, "_word_gains", recording)
+    docs = table(spark, [("aa", "kalo " * 50 + "minu"), ("bb", "schung " * 50 + "keit eiung äsch")], SCHEMA)
+    texts = ["kalo " * 200 + "keit minu unseen", "kalo kalo eiung", "kalo " * 200 + "äsch " * 600]
+    expected = predict(spark, learn_languages(docs), texts)
+    clear, short, outvoted = found = predict(spark, learn_languages(docs, max_entries=2), texts)
+    assert found == [(lang, pytest.approx(score, rel=1e-12)) for lang, score in expected]
+    assert clear == expected[0] == ("aa", 1.0) and short[1] < 1 and outvoted[0] == "bb"
+    assert looked_up == {"eiung", "äsch"}
+
+
+@pytest.mark.parametrize("max_entries", [1_000_000, 2])
+def test_leaving_out_the_text_changes_no_prediction_at_any_lead(spark, max_entries):
+    training = table(spark, [("aa", "kalo " * 50 + "minu"), ("bb", "schung " * 50 + "keit")], SCHEMA)
+    texts = ["kalo " * n + "schungschung " * n_unseen for n in range(0, 150, 5) for n_unseen in (0, 1, 5, 20, 80)]
+    docs = table(spark, with_odd_rows(texts))
+    expected = identify_languages(docs, learn_languages(training)).drop("text")
+    found = identify_languages(docs, learn_languages(training, max_entries=max_entries), keep_text=False)
+    assert found.dtypes == expected.dtypes and found.count() == docs.count()
+    assert {row.doc_id: (*row.language, row.language.score == 1) for row in found.collect()} == {
+        row.doc_id: (row.language.lang, pytest.approx(row.language.score, rel=1e-5), row.language.score == 1)
+        for row in expected.collect()
+    }
+
+
 def test_empty_tables(spark):
     model = learn_languages(table(spark, [], SCHEMA))
     assert predict(spark, model, ["some words"]) == [("und", 0.0)] and predict(spark, model, []) == []
